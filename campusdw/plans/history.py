@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from campusdw.functions import day_to_date
 from campusdw.operators.history import HISTORY_COLUMNS, OPEN_END, build_versions, merge_history, versions_as_of
-from campusdw.operators.relational import broadcast_if_small, pick_smallest_row
+from campusdw.operators.relational import broadcast_if_small
 from campusdw.plans.loads import cleaned
 from campusdw.sources.sinks import overwrite_partitions, stage
 from campusdw.sources.tables import RawTables
@@ -32,8 +32,7 @@ def day_deltas(payments: DataFrame, tiers: DataFrame) -> DataFrame:
 
     Returns ``uid, dn, amount, vip_level, start_time`` ready to merge.
     """
-    one_tier = pick_smallest_row(tiers, ["vip_id", "dn"])
-    rows = tiered_payments(payments, one_tier)
+    rows = tiered_payments(payments, tiers)
     return rows.groupBy("uid", "dn", "dt").agg(
         F.sum(F.coalesce(F.col("paymoney"), F.lit(0))).cast("decimal(20,4)").alias("amount"),
         F.max("vip_level").alias("vip_level"),

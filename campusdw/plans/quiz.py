@@ -43,19 +43,19 @@ CATALOG_BROADCAST_ROWS = 2_000_000
 
 
 def _catalog_side(catalog: DataFrame, name: str, keys: list[str]) -> DataFrame:
-    """A catalog cut to the columns the detail needs, exact repeated rows once."""
+    """A deduplicated catalog cut to the columns the detail needs."""
     id_col, cols, renames = CATALOGS[name]
-    side = catalog.distinct().select(id_col, *keys, *[F.col(c).alias(renames.get(c, c)) for c in cols])
+    side = catalog.select(id_col, *keys, *[F.col(c).alias(renames.get(c, c)) for c in cols])
     return broadcast_if_small(side, CATALOG_BROADCAST_ROWS)
 
 
-def answer_detail(answers: DataFrame, catalogs: dict[str, DataFrame], by_day: bool = True) -> DataFrame:
-    """Star-join cleaned answers to the five cleaned catalogs on id + dn (+ dt for several days).
+def answer_detail(answers: DataFrame, catalogs: dict[str, DataFrame]) -> DataFrame:
+    """Star-join cleaned answers to the five deduplicated catalogs on id + dn + dt.
 
     An answer without a match in any catalog is dropped; a match to several
     distinct rows yields one row per combination.
     """
-    keys = ["dn", "dt"] if by_day else ["dn"]
+    keys = ["dn", "dt"]
     detail = answers.select(
         "userid", "paperviewid", "chapterid", "sitecourseid", "questionid", "majorid", "useranswer", "istrue",
         F.col("question_answer").alias("user_question_answer"), "score", "spendtime", "lasttime", "dt", "dn")
@@ -65,9 +65,12 @@ def answer_detail(answers: DataFrame, catalogs: dict[str, DataFrame], by_day: bo
 
 
 def quiz_day_inputs(spark: SparkSession, root: str, day: str | None) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Cleaned answers and catalogs, each cut to ``day`` at the scan (or every day)."""
+    """Cleaned answers and catalogs, each cut to ``day`` at the scan (or every day).
+
+    Exact repeated catalog rows are dropped before cleaning, so they count once.
+    """
     answers = cleaned(spark, root, "answers", day)
-    catalogs = {name: cleaned(spark, root, name, day) for name in CATALOGS}
+    catalogs = {name: cleaned(spark, root, name, day, distinct=True) for name in CATALOGS}
     return answers, catalogs
 
 
@@ -214,7 +217,7 @@ def answer_detail_daily(spark: SparkSession, root: str, day: str | None = None)
 def answer_detail_backfill(spark: SparkSession, root: str) -> DataFrame:
     """The answer detail of every load day, each day joined to its own catalog dump."""
     answers, catalogs = quiz_day_inputs(spark, root, None)
-    return answer_detail(answers, catalogs, by_day=True)
+    return answer_detail(answers, catalogs)
 
 
 def _report(fn):
