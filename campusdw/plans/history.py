@@ -15,7 +15,6 @@ from campusdw.functions import day_to_date
 from campusdw.operators.history import HISTORY_COLUMNS, OPEN_END, build_versions, merge_history, versions_as_of
 from campusdw.operators.relational import broadcast_if_small
 from campusdw.plans.loads import cleaned
-from campusdw.sources.sinks import overwrite_partitions, stage
 from campusdw.sources.tables import RawTables
 
 
@@ -158,26 +157,3 @@ def vip_tier_population_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def _iso(day: str) -> str:
     return f"{day[:4]}-{day[4:6]}-{day[6:]}"
-
-
-# ---------------------------------------------------------------- writer
-
-def merge_history_day(spark: SparkSession, warehouse: str, staging_root: str, day: str) -> DataFrame:
-    """Merge one load day of the warehouse payments into the stored history.
-
-    The new history is written to a staging copy first and then replaces the
-    history's ``dn`` partitions, so the table is never read while being
-    overwritten.  Untouched keys are written back unchanged.
-    """
-    path = f"{warehouse}/payment_history"
-    payments = spark.read.parquet(f"{warehouse}/payment").where(F.col("dt") == day)
-    tiers = spark.read.parquet(f"{warehouse}/vip_level")
-    try:
-        history = spark.read.parquet(path)
-    except Exception:  # first run: no history table yet
-        history = spark.createDataFrame([], "uid bigint, paymoney decimal(20,4), vip_level string, "
-                                            "start_time date, end_time date, dn string")
-    merged = stage(spark, merge_history(history.select(*HISTORY_COLUMNS), day_deltas(payments, tiers)),
-                   staging_root)
-    overwrite_partitions(merged, path, ["dn"])
-    return spark.read.parquet(path)
