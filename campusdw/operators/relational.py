@@ -14,18 +14,27 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                       bounded_by: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap however
-    large the table turns out to be; a table over the bound is left to a
-    shuffle join.
+    The check reads at most ``max_rows + 1`` rows of ``bounded_by`` (default
+    ``df``), a frame with at least as many rows as ``df`` -- typically the
+    scan that ``df`` deduplicates or filters -- so it needs no shuffle and
+    stays cheap however large the table turns out to be.  A table over the
+    bound is left to a shuffle join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    probe = df if bounded_by is None else bounded_by
+    if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
 
+def small_lookup(df: DataFrame, keys: Sequence[str], max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """One row per key (smallest row as text), broadcast when the source has at most ``max_rows`` rows."""
+    return broadcast_if_small(pick_smallest_row(df, keys), max_rows, bounded_by=df)
+
+
 def text_order(columns: Iterable[str]) -> list[Column]:
     """Ordering that compares whole rows column by column as text, NULL first."""
     return [F.col(c).cast("string").asc_nulls_first() for c in columns]

@@ -66,7 +66,7 @@ def latest_registrations(registrations: DataFrame) -> DataFrame:
 def _tier_lookup(tiers: DataFrame) -> DataFrame:
     """One tier row per (vip_id, dn), columns prefixed ``vip_``; checked small before broadcast."""
     one = pick_smallest_row(tiers, ["vip_id", "dn"])
-    return broadcast_if_small(one.select(
+    return broadcast_if_small(bounded_by=tiers, df=one.select(
         F.col("vip_id").alias("tier_id"), F.col("dn").alias("tier_dn"), "vip_level",
         F.col("start_time").alias("vip_start_time"), F.col("end_time").alias("vip_end_time"),
         F.col("last_modify_time").alias("vip_last_modify_time"), F.col("max_free").alias("vip_max_free"),
@@ -106,11 +106,12 @@ def member_profiles(inputs: MemberInputs, day: str | None = None) -> DataFrame:
     reg = latest_registrations(inputs.registrations).select(
         "uid", "dn", "appkey", "appregurl", "bdp_uuid", F.col("createtime").alias("reg_createtime"),
         "domain", "isranreg", "regsource", "regsourcename", "websiteid")
-    ads = broadcast_if_small(pick_smallest_row(inputs.ads, ["adid", "dn"]).select(
-        "adid", F.col("dn").alias("ad_dn"), "adname"))
-    sites = broadcast_if_small(pick_smallest_row(inputs.websites, ["siteid", "dn"]).select(
+    one_ad = pick_smallest_row(inputs.ads, ["adid", "dn"]).select("adid", F.col("dn").alias("ad_dn"), "adname")
+    ads = broadcast_if_small(one_ad, bounded_by=inputs.ads)
+    one_site = pick_smallest_row(inputs.websites, ["siteid", "dn"]).select(
         "siteid", F.col("dn").alias("site_dn"), "sitename", "siteurl", F.col("delete").alias("site_delete"),
-        F.col("createtime").alias("site_createtime"), F.col("creator").alias("site_creator")))
+        F.col("createtime").alias("site_createtime"), F.col("creator").alias("site_creator"))
+    sites = broadcast_if_small(one_site, bounded_by=inputs.websites)
     pay = payment_summary(inputs.payments, inputs.tiers)
     profile = (
         members.join(reg, ["uid", "dn"], "left")

@@ -21,9 +21,9 @@ def _flag_count(flag: Column) -> Column:
     return F.sum(F.when(flag, F.col("_n")).otherwise(F.lit(0))).cast("long")
 
 
-def _key_flag(keys: DataFrame, left_cols: list[str], name: str) -> DataFrame:
-    """Distinct lookup keys with a marker column, checked small before broadcast."""
-    return broadcast_if_small(keys.distinct().withColumn(name, F.lit(True)))
+def _key_flag(keys: DataFrame, name: str) -> DataFrame:
+    """Distinct lookup keys with a marker column, checked small (on the keys' scan) before broadcast."""
+    return broadcast_if_small(keys.distinct().withColumn(name, F.lit(True)), bounded_by=keys)
 
 
 def member_quality(members: DataFrame, ads: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def member_quality(members: DataFrame, ads: DataFrame) -> DataFrame:
     counted from one pass over distinct rows with their multiplicity.
     """
     distinct_rows = members.groupBy(*members.columns).agg(F.count(F.lit(1)).alias("_n"))
-    known = _key_flag(ads.select(F.col("adid").alias("ad_id"), "dn"), ["ad_id", "dn"], "_known_ad")
+    known = _key_flag(ads.select(F.col("adid").alias("ad_id"), "dn"), "_known_ad")
     flagged = distinct_rows.join(known, ["ad_id", "dn"], "left")
     return flagged.groupBy("dt", "dn").agg(
         F.sum("_n").cast("long").alias("rows"),
@@ -60,7 +60,7 @@ def answer_quality(answers: DataFrame) -> DataFrame:
 
 def payment_quarantine(payments: DataFrame, tiers: DataFrame, members: DataFrame) -> DataFrame:
     """Payment rows failing any check, with the sorted list of failed checks."""
-    tier_keys = _key_flag(tiers.select("vip_id", "dn"), ["vip_id", "dn"], "_tier")
+    tier_keys = _key_flag(tiers.select("vip_id", "dn"), "_tier")
     member_keys = members.select("uid", "dn").distinct().withColumn("_member", F.lit(True))
     amount = parse_decimal(F.col("paymoney"), 10, 4)
     checked = payments.join(tier_keys, ["vip_id", "dn"], "left").join(member_keys, ["uid", "dn"], "left")
@@ -87,7 +87,7 @@ def orphans(answers: DataFrame, catalogs: dict[str, DataFrame]) -> DataFrame:
     flags = []
     for label, raw, id_col in ORPHAN_CHECKS:
         keys = catalogs[raw].select(id_col, "dn").distinct().withColumn(f"_has_{label}", F.lit(True))
-        out = out.join(broadcast_if_small(keys, 2_000_000), [id_col, "dn"], "left")
+        out = out.join(broadcast_if_small(keys, 2_000_000, bounded_by=catalogs[raw]), [id_col, "dn"], "left")
         flags.append(F.when(F.col(f"_has_{label}").isNull(), F.lit(label)))
     missing = F.array_compact(F.array(*flags))
     result = out.select("userid", "paperviewid", "questionid", "sitecourseid", "chapterid", "majorid",

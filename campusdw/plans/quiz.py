@@ -42,14 +42,15 @@ CATALOGS = {
 CATALOG_BROADCAST_ROWS = 2_000_000
 
 
-def _catalog_side(catalog: DataFrame, name: str, keys: list[str]) -> DataFrame:
+def _catalog_side(catalog: DataFrame, name: str, keys: list[str], bound: DataFrame | None = None) -> DataFrame:
     """A deduplicated catalog cut to the columns the detail needs."""
     id_col, cols, renames = CATALOGS[name]
     side = catalog.select(id_col, *keys, *[F.col(c).alias(renames.get(c, c)) for c in cols])
-    return broadcast_if_small(side, CATALOG_BROADCAST_ROWS)
+    return broadcast_if_small(side, CATALOG_BROADCAST_ROWS, bounded_by=bound or catalog)
 
 
-def answer_detail(answers: DataFrame, catalogs: dict[str, DataFrame]) -> DataFrame:
+def answer_detail(answers: DataFrame, catalogs: dict[str, DataFrame],
+                  bounds: dict[str, DataFrame] | None = None) -> DataFrame:
     """Star-join cleaned answers to the five deduplicated catalogs on id + dn + dt.
 
     An answer without a match in any catalog is dropped; a match to several
@@ -60,7 +61,8 @@ def answer_detail(answers: DataFrame, catalogs: dict[str, DataFrame]) -> DataFra
         "userid", "paperviewid", "chapterid", "sitecourseid", "questionid", "majorid", "useranswer", "istrue",
         F.col("question_answer").alias("user_question_answer"), "score", "spendtime", "lasttime", "dt", "dn")
     for name, (id_col, _, _) in CATALOGS.items():
-        detail = detail.join(_catalog_side(catalogs[name], name, keys), [id_col, *keys], "inner")
+        bound = (bounds or {}).get(name)
+        detail = detail.join(_catalog_side(catalogs[name], name, keys, bound), [id_col, *keys], "inner")
     return detail.select(*DETAIL_COLUMNS)
 
 
@@ -74,6 +76,11 @@ def quiz_day_inputs(spark: SparkSession, root: str, day: str | None) -> tuple[Da
     return answers, catalogs
 
 
+def catalog_scans(spark: SparkSession, root: str, day: str | None) -> dict[str, DataFrame]:
+    """The raw catalog scans behind ``quiz_day_inputs``: row-count bounds for broadcast checks."""
+    return {name: cleaned(spark, root, name, day) for name in CATALOGS}
+
+
 def paper_stats(detail: DataFrame, by: list[str]) -> DataFrame:
     """Means (exact, half away from zero), extremes and counts of score per group."""
     return detail.groupBy(*by).agg(
@@ -206,7 +213,7 @@ def _day(spark: SparkSession, root: str, day: str | None) -> str:
 def _detail(spark: SparkSession, root: str, day: str | None) -> tuple[DataFrame, str]:
     d = _day(spark, root, day)
     answers, catalogs = quiz_day_inputs(spark, root, d)
-    return answer_detail(answers, catalogs), d
+    return answer_detail(answers, catalogs, catalog_scans(spark, root, d)), d
 
 
 def answer_detail_daily(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
@@ -217,7 +224,7 @@ def answer_detail_daily(spark: SparkSession, root: str, day: str | None = None)
 def answer_detail_backfill(spark: SparkSession, root: str) -> DataFrame:
     """The answer detail of every load day, each day joined to its own catalog dump."""
     answers, catalogs = quiz_day_inputs(spark, root, None)
-    return answer_detail(answers, catalogs)
+    return answer_detail(answers, catalogs, catalog_scans(spark, root, None))
 
 
 def _report(fn):
