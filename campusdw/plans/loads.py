@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from campusdw.functions import decode_regsource, mask_name, mask_phone, parse_decimal, redact
 from campusdw.sources.sinks import write_table
 from campusdw.sources.specs import CLEAN_TABLES
-from campusdw.sources.tables import read_raw
+from campusdw.sources.tables import read_json_log, read_raw
 
 PLACEHOLDER = "-"
 
@@ -140,6 +140,18 @@ def load_log(spark: SparkSession, root: str, warehouse: str, log: str, day: str
     write_table(cleaned(spark, root, log, day), f"{warehouse}/{table.name}", table.partition_by, table.mode)
 
 
+def load_json_log(spark: SparkSession, path: str, log: str, warehouse: str, quarantine: str) -> DataFrame:
+    """Load a JSON-lines log into its warehouse table; malformed lines go to ``quarantine``.
+
+    Returns the malformed lines that were set aside.
+    """
+    good, bad = read_json_log(spark, path, log)
+    table = CLEAN_TABLES[LOADS[log][0]]
+    write_table(LOADS[log][1](good), f"{warehouse}/{table.name}", table.partition_by, table.mode)
+    bad.write.mode("append").parquet(f"{quarantine}/{table.name}")
+    return spark.read.parquet(f"{quarantine}/{table.name}")
+
+
 def member_log_load(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned member rows of every day: name, phone and password masked."""
     return cleaned(spark, root, "members")

@@ -39,11 +39,11 @@ def read_json_log(spark: SparkSession, path: str, name: str) -> tuple[DataFrame,
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
         .json(path)
     )
-    # Materialise once so the corrupt column can be filtered on (Spark refuses
-    # queries that reference only the corrupt column of an unparsed scan).
-    parsed = parsed.cache()
     good = parsed.where(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
-    bad = parsed.where(F.col(CORRUPT_COLUMN).isNotNull()).select(CORRUPT_COLUMN)
+    # Spark refuses scans that reference only the corrupt-record column, so the
+    # set-aside rows keep whatever load day and site could still be parsed.
+    bad = parsed.where(F.col(CORRUPT_COLUMN).isNotNull()).select(
+        *[c for c in ("dt", "dn") if c in schema.fieldNames()], CORRUPT_COLUMN)
     return good, bad
 
 
