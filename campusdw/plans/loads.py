@@ -82,22 +82,58 @@ def clean_site_courses(site_courses: DataFrame) -> DataFrame:
     return site_courses.withColumnRenamed("helpparperstatus", "helppaperstatus")
 
 
-def clean_paper_views(paper_views: DataFrame) -> DataFrame:
-    """Add '-' placeholders: contest start and end after ``contesttime``, ``status`` after ``dayiid``."""
+def with_placeholders(df: DataFrame, after: dict[str, list[str]]) -> DataFrame:
+    """Insert '-' placeholder columns right after the named columns, replacing any logged value."""
+    placed = {name for names in after.values() for name in names}
     cols = []
-    for c in paper_views.columns:
+    for c in df.columns:
+        if c in placed:
+            continue
         cols.append(F.col(c))
-        if c == "contesttime":
-            cols += [F.lit(PLACEHOLDER).alias("conteststarttime"), F.lit(PLACEHOLDER).alias("contestendtime")]
-        elif c == "dayiid":
-            cols.append(F.lit(PLACEHOLDER).alias("status"))
-    return paper_views.select(*cols)
+        cols += [F.lit(PLACEHOLDER).alias(name) for name in after.get(c, [])]
+    return df.select(*cols)
+
+
+def with_marks(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Type mark columns as decimal(10,1), rounded half away from zero, in place."""
+    return df.select(*[parse_decimal(F.col(c), 10, 1).alias(c) if c in columns else F.col(c)
+                       for c in df.columns])
+
+
+def clean_paper_views(paper_views: DataFrame) -> DataFrame:
+    """Add '-' placeholders: contest start and end after ``contesttime``, ``status`` after ``dayiid``."""
+    return with_placeholders(paper_views, {"contesttime": ["conteststarttime", "contestendtime"],
+                                           "dayiid": ["status"]})
 
 
 def clean_majors(majors: DataFrame) -> DataFrame:
     return majors
 
 
+def clean_points(points: DataFrame) -> DataFrame:
+    """Knowledge points: ``score`` as decimal(10,1) and a '-' ``typelistids`` after ``pointnamelist``."""
+    return with_placeholders(with_marks(points, ["score"]), {"pointnamelist": ["typelistids"]})
+
+
+def clean_papers(papers: DataFrame) -> DataFrame:
+    """Exam papers: ``totalscore`` as decimal(10,1)."""
+    return with_marks(papers, ["totalscore"])
+
+
+def clean_chapter_lists(chapter_lists: DataFrame) -> DataFrame:
+    """Chapter lists: a '-' ``sequence`` after ``chapterallnum``."""
+    return with_placeholders(chapter_lists, {"chapterallnum": ["sequence"]})
+
+
+def clean_courses(courses: DataFrame) -> DataFrame:
+    """Courses: a '-' ``coursechapter`` after ``coursename``."""
+    return with_placeholders(courses, {"coursename": ["coursechapter"]})
+
+
+def unchanged(df: DataFrame) -> DataFrame:
+    return df
+
+
 # Raw log -> (cleaned table, cleaning step).
 LOADS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
     "members": ("member", clean_members),
@@ -112,9 +148,25 @@ LOADS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
     "site_courses": ("site_course", clean_site_courses),
     "paper_views": ("paper_view", clean_paper_views),
     "majors": ("major", clean_majors),
+    "points": ("point", clean_points),
+    "papers": ("paper", clean_papers),
+    "chapter_lists": ("chapter_list", clean_chapter_lists),
+    "point_questions": ("point_question", unchanged),
+    "courses": ("course", clean_courses),
+    "course_subjects": ("course_subject", unchanged),
+    "quiz_websites": ("quiz_website", unchanged),
+    "businesses": ("business", unchanged),
+    "center_papers": ("center_paper", unchanged),
+    "centers": ("center", unchanged),
+    "question_types": ("question_type", unchanged),
 }
 
 
+def clean(log: str, raw: DataFrame) -> DataFrame:
+    """Apply the cleaning step of ``log`` to raw rows of that log."""
+    return LOADS[log][1](raw)
+
+
 def cleaned(spark: SparkSession, root: str, log: str, day: str | None = None,
             distinct: bool = False) -> DataFrame:
     """A raw log cleaned, optionally cut to one load day (the cut reaches the scan).
@@ -136,8 +188,13 @@ def load_log(spark: SparkSession, root: str, warehouse: str, log: str, day: str
     the load (or append, for the member and advert tables); lookups replace
     the ``dn`` partitions present.
     """
+    write_clean(cleaned(spark, root, log, day), warehouse, log)
+
+
+def write_clean(cleaned_rows: DataFrame, warehouse: str, log: str) -> None:
+    """Write cleaned rows of ``log`` into its warehouse table by the table's partitioning and mode."""
     table = CLEAN_TABLES[LOADS[log][0]]
-    write_table(cleaned(spark, root, log, day), f"{warehouse}/{table.name}", table.partition_by, table.mode)
+    write_table(cleaned_rows, f"{warehouse}/{table.name}", table.partition_by, table.mode)
 
 
 def load_json_log(spark: SparkSession, path: str, log: str, warehouse: str, quarantine: str) -> DataFrame:

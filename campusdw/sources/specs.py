@@ -70,8 +70,62 @@ RAW_DDL: dict[str, str] = {
         "majorid bigint, businessid bigint, siteid bigint, majorname string, shortname string, status string, "
         "sequence string, creator string, createtime string, columm_sitetype string, dt string, dn string"
     ),
+    # Quiz lookups that complete the five dimensions; each is a full dump per load day.
+    "points": (
+        "pointid bigint, courseid bigint, pointname string, pointyear string, chapter string, creator string, "
+        "createtime string, status string, modifystatus string, excisenum string, pointlistid bigint, "
+        "chapterid bigint, sequece string, pointdescribe string, pointlevel string, typelist string, "
+        "score string, thought string, remid string, pointnamelist string, pointlist string, dt string, dn string"
+    ),
+    "papers": (
+        "paperid bigint, papercatid bigint, courseid bigint, paperyear string, chapter string, suitnum string, "
+        "papername string, status string, creator string, createtime string, totalscore string, "
+        "chapterid bigint, chapterlistid bigint, dt string, dn string"
+    ),
+    "chapter_lists": (
+        "chapterlistid bigint, chapterlistname string, courseid bigint, chapterallnum string, status string, "
+        "creator string, createtime string, dt string, dn string"
+    ),
+    "point_questions": (
+        "pointid bigint, questionid bigint, questype string, creator string, createtime string, dt string, dn string"
+    ),
+    "courses": (
+        "courseid bigint, majorid bigint, coursename string, sequence string, isadvc string, creator string, "
+        "createtime string, status string, chapterlistid bigint, pointlistid bigint, dt string, dn string"
+    ),
+    "course_subjects": (
+        "courseeduid bigint, edusubjectid bigint, courseid bigint, creator string, createtime string, "
+        "majorid bigint, dt string, dn string"
+    ),
+    "quiz_websites": (
+        "siteid bigint, sitename string, domain string, sequence string, multicastserver string, "
+        "templateserver string, status string, creator string, createtime string, multicastgateway string, "
+        "multicastport string, dt string, dn string"
+    ),
+    "businesses": (
+        "businessid bigint, businessname string, sequence string, status string, creator string, "
+        "createtime string, siteid bigint, dt string, dn string"
+    ),
+    "center_papers": (
+        "paperviewid bigint, centerid bigint, openstatus string, sequence string, creator string, "
+        "createtime string, dt string, dn string"
+    ),
+    "centers": (
+        "centerid bigint, centername string, centeryear string, centertype string, openstatus string, "
+        "centerparam string, description string, creator string, createtime string, sequence string, "
+        "provideuser string, centerviewtype string, stage string, dt string, dn string"
+    ),
+    "question_types": (
+        "quesviewtype string, viewtypename string, questypeid bigint, description string, status string, "
+        "creator string, createtime string, papertypename string, sequence string, remark string, "
+        "splitscoretype string, dt string, dn string"
+    ),
 }
 
+# The quiz lookup logs, in the order their loads run.
+LOOKUP_LOGS = ("points", "papers", "chapter_lists", "point_questions", "courses", "course_subjects",
+               "quiz_websites", "businesses", "center_papers", "centers", "question_types")
+
 
 def raw_schema(name: str) -> T.StructType:
     """Declared schema of one raw log."""
@@ -102,7 +156,24 @@ CLEAN_TABLES: dict[str, TableSpec] = {
     "site_course": TableSpec("site_course", ("dt", "dn")),
     "paper_view": TableSpec("paper_view", ("dt", "dn")),
     "major": TableSpec("major", ("dt", "dn")),
+    "point": TableSpec("point", ("dt", "dn")),
+    "paper": TableSpec("paper", ("dt", "dn")),
+    "chapter_list": TableSpec("chapter_list", ("dt", "dn")),
+    "point_question": TableSpec("point_question", ("dt", "dn")),
+    "course": TableSpec("course", ("dt", "dn")),
+    "course_subject": TableSpec("course_subject", ("dt", "dn")),
+    "quiz_website": TableSpec("quiz_website", ("dt", "dn")),
+    "business": TableSpec("business", ("dt", "dn")),
+    "center_paper": TableSpec("center_paper", ("dt", "dn")),
+    "center": TableSpec("center", ("dt", "dn")),
+    "question_type": TableSpec("question_type", ("dt", "dn")),
     "member_profile": TableSpec("member_profile", ("dt", "dn")),
     "payment_history": TableSpec("payment_history", ("dn",)),
     "answer_detail": TableSpec("answer_detail", ("dt", "dn")),
+    "chapter_dimension": TableSpec("chapter_dimension", ("dt", "dn")),
+    "course_dimension": TableSpec("course_dimension", ("dt", "dn")),
+    "major_dimension": TableSpec("major_dimension", ("dt", "dn")),
+    "paper_dimension": TableSpec("paper_dimension", ("dt", "dn")),
+    "question_dimension": TableSpec("question_dimension", ("dt", "dn")),
+    "answer_detail_wide": TableSpec("answer_detail_wide", ("dt", "dn")),
 }
