@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from campusdw.operators.history import HISTORY_COLUMNS, merge_history
 from campusdw.plans import history, member, quiz
-from campusdw.plans.loads import LOADS, load_log
+from campusdw.plans.loads import LOADS, load_log, write_clean
 from campusdw.session import work_folder
 from campusdw.sources.sinks import overwrite_partitions, stage, write_sorted
 from campusdw.sources.specs import raw_schema
@@ -36,6 +36,24 @@ def read_clean(spark: SparkSession, warehouse: str, log: str) -> DataFrame:
     return spark.read.schema(clean_schema(spark, log)).parquet(f"{warehouse}/{LOADS[log][0]}")
 
 
+def load_frames(spark: SparkSession, raws: dict[str, DataFrame], warehouse: str) -> DataFrame:
+    """Clean and write raw rows of several logs (keyed by log name) into their warehouse tables.
+
+    Each write replaces only the (dt, dn) partitions present in its rows.
+    Returns the rows each written table holds per load day and site, read
+    back from the warehouse: ``table, dt, dn, rows``.
+    """
+    out = None
+    for log, raw in raws.items():
+        write_clean(LOADS[log][1](raw), warehouse, log)
+        days = {r.dt for r in raw.select("dt").distinct().collect()}
+        written = (read_clean(spark, warehouse, log).where(F.col("dt").isin(sorted(days)))
+                   .groupBy("dt", "dn").agg(F.count(F.lit(1)).alias("rows"))
+                   .select(F.lit(LOADS[log][0]).alias("table"), "dt", "dn", "rows"))
+        out = written if out is None else out.unionByName(written)
+    return out
+
+
 def load_logs(spark: SparkSession, raw_root: str, warehouse: str, logs: list[str], day: str | None) -> None:
     """Run the loads of ``logs`` for one day (or every day when ``day`` is None)."""
     for log in logs:
