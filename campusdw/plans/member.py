@@ -102,6 +102,8 @@ def payment_summary(payments: DataFrame, tiers: DataFrame) -> DataFrame:
 def member_profiles(inputs: MemberInputs, day: str | None = None) -> DataFrame:
     """Wide profile rows: one per (uid, dn, dt) of the members, or of one day when ``day`` is given."""
     members = inputs.members if day is None else inputs.members.where(F.col("dt") == day)
+    # One shuffle by (uid, dn) serves both the per-day dedup window and the joins on (uid, dn) below.
+    members = members.repartition("uid", "dn")
     members = pick_one(members, ["uid", "dn", "dt"], text_order(members.columns)).drop("birthday", "email", "paymoney")
     reg = latest_registrations(inputs.registrations).select(
         "uid", "dn", "appkey", "appregurl", "bdp_uuid", F.col("createtime").alias("reg_createtime"),
