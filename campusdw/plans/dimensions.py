@@ -20,10 +20,13 @@ chapter dimension is joined on the chapter alone, so an answer repeats once
 per point-question link of its chapter, and again per course subject and
 per paper center; reports over the wide detail count these rows.
 
-Small lookups are broadcast after a bounded row check; dimensions that grow
-with the catalogs are left to AQE, which broadcasts them when they turn out
-small and splits hot keys in a shuffle join otherwise.  The joins that can
-fan out run last, so fewer rows travel through the earlier ones.
+Small lookups are broadcast after a bounded row check.  The star join
+expects materialised dimensions (the day's dimension tables as written by
+``runs.write_quiz_dimensions``), so its bounded row probe of each
+dimension is a cheap scan: a dimension within the bound is broadcast and
+the fact is never shuffled for it, and a larger one is left to a shuffle
+join in which AQE splits the hot paper view.  The joins that can fan out
+run last, so fewer rows travel through the earlier ones.
 """
 
 from __future__ import annotations
@@ -38,6 +41,9 @@ DAY_KEYS = ["dn", "dt"]
 # Lookups with at most this many rows per scan are broadcast.
 LOOKUP_BROADCAST_ROWS = 200_000
 
+# A materialised dimension (up to 40 columns) with at most this many rows is broadcast into the star join.
+DIMENSION_BROADCAST_ROWS = 500_000
+
 CHAPTER_DIMENSION_COLUMNS = [
     "chapterid", "chapterlistid", "chaptername", "sequence", "showstatus", "status", "chapter_creator",
     "chapter_createtime", "chapter_courseid", "chapternum", "chapterallnum", "outchapterid", "chapterlistname",
@@ -102,6 +108,29 @@ def _pick(df: DataFrame, columns: list[str], renames: dict[str, str] | None = No
     return df.select(*[F.col(c).alias(renames.get(c, c)) for c in columns], *DAY_KEYS)
 
 
+def _dimension_side(df: DataFrame) -> DataFrame:
+    """A dimension, broadcast if a bounded probe of its rows finds it within bound."""
+    return broadcast_if_small(df, DIMENSION_BROADCAST_ROWS)
+
+
+DIMENSION_NAMES = ("chapter", "course", "major", "paper", "question")
+
+
+def spread_before_fan_out(fact: DataFrame) -> DataFrame:
+    """Spread the (narrow) fact over at least ``spark.sql.shuffle.partitions`` tasks.
+
+    The broadcast star join multiplies each answer by its chapter's
+    point-question links, subjects and centers, all inside the tasks that
+    read the fact.  A round-robin shuffle of the narrow fact rows, taken
+    only when the scan gives fewer tasks than a shuffle stage, keeps the
+    multiplied output spread evenly, whatever key is hot.
+    """
+    target = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if fact.rdd.getNumPartitions() < target:
+        return fact.repartition(target)
+    return fact
+
+
 def _lookup(df: DataFrame, columns: list[str], renames: dict[str, str] | None = None) -> DataFrame:
     """A lookup side, broadcast only after a bounded row check on its own rows."""
     side = _pick(df, columns, renames)
@@ -195,6 +224,9 @@ def quiz_dimensions(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def answer_detail_wide(answers: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
     """Cleaned answers star-joined to the five dimensions on id + dn + dt (all inner joins).
 
+    ``dimensions`` should be materialised tables (scans), since each one is
+    probed for its size before it is joined.
+
     The fact's ``paperid`` gives way to the paper dimension's, its
     ``question_answer`` flag becomes ``user_question_answer``, and
     ``question_answer`` is the question's model answer.  ``courseid`` and
@@ -240,9 +272,9 @@ def answer_detail_wide(answers: DataFrame, dimensions: dict[str, DataFrame]) ->
                      "chapterlistname", "pointid", "questype", "pointname", "pointyear", "chapter", "excisenum",
                      "pointlistid", "pointdescribe", "pointlevel", "typelist", "point_score", "thought", "remid",
                      "pointnamelist", "typelistids", "pointlist"])
-    return (fact.join(question, ["questionid", *DAY_KEYS])
-            .join(major, ["majorid", *DAY_KEYS])
-            .join(paper, ["paperviewid", *DAY_KEYS])
-            .join(course, ["sitecourseid", *DAY_KEYS])
-            .join(chapter, ["chapterid", *DAY_KEYS])
-            .select(*WIDE_DETAIL_COLUMNS))
+    sides = [(question, "questionid"), (major, "majorid"), (paper, "paperviewid"), (course, "sitecourseid"),
+             (chapter, "chapterid")]
+    wide = spread_before_fan_out(fact)
+    for side, key in sides:
+        wide = wide.join(_dimension_side(side), [key, *DAY_KEYS])
+    return wide.select(*WIDE_DETAIL_COLUMNS)

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campusdw.operators.history import HISTORY_COLUMNS, merge_history
-from campusdw.plans import history, member, quiz
+from campusdw.plans import dimensions, history, member, quiz
 from campusdw.plans.loads import LOADS, load_log, write_clean
 from campusdw.session import work_folder
 from campusdw.sources.sinks import overwrite_partitions, stage, write_sorted
-from campusdw.sources.specs import raw_schema
+from campusdw.sources.specs import CLEAN_TABLES, raw_schema
 from campusdw.sources.tables import RawTables
 
 MEMBER_LOGS = ["members", "registrations", "payments", "vip_levels", "base_ads", "base_websites"]
@@ -54,6 +54,32 @@ def load_frames(spark: SparkSession, raws: dict[str, DataFrame], warehouse: str)
     return out
 
 
+def write_quiz_dimensions(spark: SparkSession, dims: dict[str, DataFrame], warehouse: str,
+                          day: str) -> dict[str, DataFrame]:
+    """Write one day's dimensions into their warehouse tables; return them read back, cut to the day.
+
+    Each write replaces only that day's (dt, dn) partitions.  The returned
+    frames are scans of the written tables, ready for ``answer_detail_wide``.
+    """
+    written = {}
+    for name, dim in dims.items():
+        path = f"{warehouse}/{CLEAN_TABLES[name + '_dimension'].name}"
+        overwrite_partitions(dim, path, ["dt", "dn"])
+        written[name] = spark.read.schema(dim.schema).parquet(path).where(F.col("dt") == day)
+    return written
+
+
+def run_quiz_dimension_day(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str, day: str) -> None:
+    """Dimension side of one load day: the five dimensions, then the wide answer detail.
+
+    ``tables`` holds the day's cleaned answers, catalogs and lookups keyed by
+    raw log name (exact repeated catalog rows removed).
+    """
+    dims = write_quiz_dimensions(spark, dimensions.quiz_dimensions(tables), warehouse, day)
+    wide = dimensions.answer_detail_wide(tables["answers"], dims)
+    overwrite_partitions(wide, f"{warehouse}/{CLEAN_TABLES['answer_detail_wide'].name}", ["dt", "dn"])
+
+
 def load_logs(spark: SparkSession, raw_root: str, warehouse: str, logs: list[str], day: str | None) -> None:
     """Run the loads of ``logs`` for one day (or every day when ``day`` is None)."""
     for log in logs:

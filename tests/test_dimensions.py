@@ -161,3 +161,18 @@ def test_wide_detail_repeats_per_point_question_link_and_subject(quiz_tables):
         "site_courses.sequence")
     assert (r.course_creator, r.chapterlistid, r.pointid, r.questype) == (
         "site_courses.creator", 1, 3, "point_questions.questype")
+
+
+def test_dimension_day_run_writes_tables_and_reruns_idempotently(spark, quiz_tables):
+    from campusdw.plans import runs
+    from campusdw.session import work_folder
+
+    warehouse = work_folder(spark, "dimension-run-test")
+    runs.run_quiz_dimension_day(spark, quiz_tables, warehouse, DAY)
+    runs.run_quiz_dimension_day(spark, quiz_tables, warehouse, DAY)
+    wide = spark.read.parquet(f"{warehouse}/answer_detail_wide")
+    assert wide.count() == 6
+    counts = {name: spark.read.parquet(f"{warehouse}/{name}_dimension").count()
+              for name in dimensions.DIMENSION_NAMES}
+    # chapter rows of both site-days; the other tables hold the run day only
+    assert counts == {"chapter": 6, "course": 2, "major": 1, "paper": 2, "question": 1}
