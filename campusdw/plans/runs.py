@@ -19,7 +19,7 @@ from campusdw.plans import dimensions, history, member, quiz
 from campusdw.plans.loads import LOADS, load_log, write_clean
 from campusdw.session import work_folder
 from campusdw.sources.sinks import overwrite_partitions, stage, write_sorted
-from campusdw.sources.specs import CLEAN_TABLES, raw_schema
+from campusdw.sources.specs import CLEAN_TABLES, LOOKUP_LOGS, raw_schema
 from campusdw.sources.tables import RawTables
 
 MEMBER_LOGS = ["members", "registrations", "payments", "vip_levels", "base_ads", "base_websites"]
@@ -133,8 +133,13 @@ def registration_counts_of_day(spark: SparkSession, warehouse: str, day: str) ->
     return out
 
 
-def run_quiz_day(spark: SparkSession, raw_root: str, warehouse: str, day: str) -> None:
-    """Quiz side of one load day: six loads, the answer detail and the seven exam reports."""
+def run_quiz_day(spark: SparkSession, raw_root: str, warehouse: str, day: str, with_lookups: bool = False) -> None:
+    """Quiz side of one load day: six loads, the answer detail and the seven exam reports.
+
+    With ``with_lookups`` the eleven lookup logs of the day are loaded too,
+    and the five dimensions and the wide answer detail are written after
+    the reports.
+    """
     load_logs(spark, raw_root, warehouse, QUIZ_LOGS, day)
     answers = read_clean(spark, warehouse, "answers").where(F.col("dt") == day)
     catalogs = {name: read_clean(spark, warehouse, name).where(F.col("dt") == day).distinct()
@@ -143,6 +148,12 @@ def run_quiz_day(spark: SparkSession, raw_root: str, warehouse: str, day: str) -
     detail_schema = quiz.answer_detail(answers, catalogs).schema
     detail = spark.read.schema(detail_schema).parquet(f"{warehouse}/answer_detail").where(F.col("dt") == day)
     write_exam_reports(detail, day, f"{warehouse}/reports")
+    if with_lookups:
+        load_logs(spark, raw_root, warehouse, list(LOOKUP_LOGS), day)
+        tables = {log: read_clean(spark, warehouse, log).where(F.col("dt") == day).distinct()
+                  for log in [*quiz.CATALOGS, *LOOKUP_LOGS]}
+        tables["answers"] = answers
+        run_quiz_dimension_day(spark, tables, warehouse, day)
 
 
 def write_exam_reports(detail: DataFrame, day: str, out: str) -> None:
