@@ -40,14 +40,14 @@ def load_frames(spark: SparkSession, raws: dict[str, DataFrame], warehouse: str)
     """Clean and write raw rows of several logs (keyed by log name) into their warehouse tables.
 
     Each write replaces only the (dt, dn) partitions present in its rows.
-    Returns the rows each written table holds per load day and site, read
-    back from the warehouse: ``table, dt, dn, rows``.
+    Returns the rows each written table holds per load day and site after
+    the load (days loaded earlier included), read back from the warehouse:
+    ``table, dt, dn, rows``.
     """
     out = None
     for log, raw in raws.items():
         write_clean(LOADS[log][1](raw), warehouse, log)
-        days = {r.dt for r in raw.select("dt").distinct().collect()}
-        written = (read_clean(spark, warehouse, log).where(F.col("dt").isin(sorted(days)))
+        written = (read_clean(spark, warehouse, log)
                    .groupBy("dt", "dn").agg(F.count(F.lit(1)).alias("rows"))
                    .select(F.lit(LOADS[log][0]).alias("table"), "dt", "dn", "rows"))
         out = written if out is None else out.unionByName(written)
