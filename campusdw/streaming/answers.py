@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from campusdw.plans.loads import clean_answers
 from campusdw.session import work_folder
-from campusdw.streaming.common import VersionedTable, log_stream, run_until_caught_up
+from campusdw.streaming.common import DayPartitionedTable, VersionedTable, log_stream, run_until_caught_up
 
 ANSWER_TABLE_DDL = (
     "userid bigint, paperviewid bigint, chapterid bigint, sitecourseid bigint, questionid bigint, majorid bigint, "
@@ -77,7 +77,7 @@ def hourly_user_activity(spark: SparkSession, source: str, result: str, checkpoi
     hours = answers.withWatermark("event_time", LATE_ALLOWANCE).groupBy(
         F.window("event_time", "1 hour"), F.date_trunc("hour", "lasttime").alias("window_start"), "dn", "userid"
     ).agg(F.count(F.lit(1)).alias("answers")).drop("window")
-    table = VersionedTable(spark, result, USER_HOURS_DDL)
+    table = user_hours_table(spark, result)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, ["window_start", "dn", "userid"], batch_id)
@@ -87,6 +87,11 @@ def hourly_user_activity(spark: SparkSession, source: str, result: str, checkpoi
     return run_until_caught_up(query)
 
 
+def user_hours_table(spark: SparkSession, folder: str) -> DayPartitionedTable:
+    """Per (hour, site, user) counts, partitioned by the hour's day so a batch rewrites only its days."""
+    return DayPartitionedTable(spark, folder, USER_HOURS_DDL, lambda: F.date_format("window_start", "yyyyMMdd"))
+
+
 def hourly_from_user_counts(user_hours: DataFrame) -> DataFrame:
     return user_hours.groupBy("window_start", "dn").agg(
         F.sum("answers").cast("long").alias("answers"), F.count("userid").alias("examinees"))
@@ -126,7 +131,7 @@ def answer_stream_hourly_activity(spark: SparkSession, root: str) -> DataFrame:
     """Event-time hourly answers and examinees per site after streaming the whole answer log."""
     folder = work_folder(spark, "hourly-activity")
     hourly_user_activity(spark, f"{root}/answers.parquet", f"{folder}/result", f"{folder}/checkpoint")
-    return hourly_from_user_counts(VersionedTable(spark, f"{folder}/result", USER_HOURS_DDL).read())
+    return hourly_from_user_counts(user_hours_table(spark, f"{folder}/result").read())
 
 
 def answer_stream_watermark_drop(spark: SparkSession, root: str) -> DataFrame:

@@ -2,17 +2,23 @@
 
 Every stream keeps its progress in a checkpoint folder, so a restarted job
 resumes after the last committed batch.  Results that change over time are
-kept as versioned tables: a micro-batch writes a complete new version under
-its own batch id and then records it, so a batch replayed after a crash
-rewrites the same version instead of applying twice.
+kept in one of two idempotent forms:
+
+- ``VersionedTable``: a micro-batch writes a complete new version under its
+  own batch id and then records it, so a batch replayed after a crash
+  rewrites the same version instead of applying twice.  For small results.
+- ``DayPartitionedTable``: rows are partitioned by a day derived from their
+  key, and a micro-batch rewrites only the days it touches, so its work
+  follows the batch, not the whole table.  For results that grow with time.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -87,3 +93,71 @@ class VersionedTable:
         cond = [current[k].eqNullSafe(changed[k]) for k in keys]
         merged = current.join(changed, cond, "left_anti").unionByName(updates.select(*current.columns))
         self.commit(merged, version)
+
+
+DAY_COLUMN = "_day"
+
+
+class DayPartitionedTable:
+    """A keyed table partitioned by a day derived from each row; a batch rewrites only its days.
+
+    An upsert merges the batch's rows into the current rows of the days they
+    touch, writes the merged days to a staging folder named by the batch id
+    and records that stage in a ledger; only then are those day partitions
+    replaced from the staged copy.  A batch replayed after a crash finds its
+    recorded stage and replaces the same days from it again, so a replacement
+    cut short never loses rows and a finished batch never applies twice.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, ddl: str, day: Callable[[], Column]):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.ddl = ddl
+        self.day = day
+
+    @property
+    def _stored_ddl(self) -> str:
+        return f"{self.ddl}, {DAY_COLUMN} string"
+
+    def _data(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(self._stored_ddl).parquet(f"{self.folder}/data")
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":  # nothing written yet
+                return self.spark.createDataFrame([], self._stored_ddl)
+            raise
+
+    def read(self) -> DataFrame:
+        """Every current row."""
+        return self._data().drop(DAY_COLUMN)
+
+    def _staged(self, batch_id: int) -> bool:
+        try:
+            ledger = self.spark.read.schema("batch_id bigint").parquet(f"{self.folder}/{LEDGER}")
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
+                return False
+            raise
+        return ledger.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def upsert(self, updates: DataFrame, keys: list[str], batch_id: int) -> None:
+        """Replace the rows of the keys in ``updates`` (NULL keys included) within the days they touch."""
+        stage = f"{self.folder}/_stage/batch_id={batch_id}"
+        if not self._staged(batch_id):
+            columns = self.read().columns
+            rows = updates.select(*columns).withColumn(DAY_COLUMN, self.day()).persist()
+            try:
+                # The days of one micro-batch are few, so they are listed to prune the scan to them.
+                days = [r[0] for r in rows.select(DAY_COLUMN).distinct().collect()]
+                current = self._data().where(F.col(DAY_COLUMN).isin(days))
+                changed = rows.select(*keys).distinct()
+                cond = [current[k].eqNullSafe(changed[k]) for k in keys]
+                kept = current.join(changed, cond, "left_anti")
+                kept.unionByName(rows).write.mode("overwrite").parquet(stage)
+            finally:
+                rows.unpersist()
+            self.spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(
+                f"{self.folder}/{LEDGER}")
+        staged = self.spark.read.schema(self._stored_ddl).parquet(stage)
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(DAY_COLUMN).parquet(f"{self.folder}/data"))

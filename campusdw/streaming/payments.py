@@ -19,7 +19,7 @@ from campusdw.plans.history import day_deltas
 from campusdw.plans.loads import clean_members, clean_payments, clean_vip_levels
 from campusdw.session import work_folder
 from campusdw.sources.tables import read_raw
-from campusdw.streaming.common import VersionedTable, log_stream, run_until_caught_up
+from campusdw.streaming.common import DayPartitionedTable, VersionedTable, log_stream, run_until_caught_up
 
 PAYER_DAYS_DDL = "dt string, dn string, uid bigint, payments bigint, amount decimal(30,4)"
 HISTORY_DDL = "uid bigint, paymoney decimal(20,4), vip_level string, start_time date, end_time date, dn string"
@@ -36,7 +36,7 @@ def payer_day_totals(spark: SparkSession, source: str, result: str, checkpoint:
     payments = clean_payments(log_stream(spark, source, "payments", files_per_trigger))
     running = payments.groupBy("dt", "dn", "uid").agg(
         F.count(F.lit(1)).alias("payments"), F.sum("paymoney").cast("decimal(30,4)").alias("amount"))
-    table = VersionedTable(spark, result, PAYER_DAYS_DDL)
+    table = payer_days_table(spark, result)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, ["dt", "dn", "uid"], batch_id)
@@ -46,6 +46,11 @@ def payer_day_totals(spark: SparkSession, source: str, result: str, checkpoint:
     return run_until_caught_up(query)
 
 
+def payer_days_table(spark: SparkSession, folder: str) -> DayPartitionedTable:
+    """Per (dt, dn, uid) payment counts and amounts, partitioned by load day."""
+    return DayPartitionedTable(spark, folder, PAYER_DAYS_DDL, lambda: F.col("dt"))
+
+
 def daily_totals(payer_days: DataFrame) -> DataFrame:
     """Per (dt, dn): payment rows, total amount (NULL if no amount) and distinct payers."""
     return payer_days.groupBy("dt", "dn").agg(
@@ -94,7 +99,7 @@ def payment_stream_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     """Payment rows, amount and distinct payers per load day and site after streaming the payment log."""
     folder = work_folder(spark, "payment-totals")
     payer_day_totals(spark, f"{root}/payments.parquet", f"{folder}/result", f"{folder}/checkpoint")
-    return daily_totals(VersionedTable(spark, f"{folder}/result", PAYER_DAYS_DDL).read())
+    return daily_totals(payer_days_table(spark, f"{folder}/result").read())
 
 
 def payment_stream_history(spark: SparkSession, root: str) -> DataFrame:

@@ -68,8 +68,7 @@ def test_answer_streams_resume_after_stop(spark, data_dir):
 
     expected_hours = batch.groupBy(F.date_trunc("hour", "lasttime").alias("window_start"), "dn").agg(
         F.count(F.lit(1)).cast("long").alias("answers"), F.countDistinct("userid").alias("examinees"))
-    got_hours = answer_streams.hourly_from_user_counts(
-        VersionedTable(spark, hours, answer_streams.USER_HOURS_DDL).read())
+    got_hours = answer_streams.hourly_from_user_counts(answer_streams.user_hours_table(spark, hours).read())
     assert _multiset(got_hours) == _multiset(expected_hours)
 
 
@@ -109,3 +108,31 @@ def test_member_dedup_stream_keeps_each_distinct_row_once(spark, data_dir):
     got = spark.read.schema(payment_streams.MEMBER_DDL).parquet(table)
     expected = clean_members(spark.read.parquet(src)).distinct()
     assert _multiset(got) == _multiset(expected.select(*got.columns))
+
+
+def test_day_partitioned_table_rewrites_only_touched_days_and_replays_idempotently(spark):
+    from pyspark.sql import functions as F
+
+    from campusdw.streaming.common import DayPartitionedTable
+
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-"), "table")
+    ddl = "dt string, uid bigint, amount bigint"
+    table = DayPartitionedTable(spark, folder, ddl, lambda: F.col("dt"))
+    table.upsert(spark.createDataFrame([("d1", 1, 10), ("d1", None, 5), ("d2", 2, 20)], ddl), ["dt", "uid"], 0)
+    d1 = os.path.join(folder, "data", "_day=d1")
+    d1_files = sorted(os.listdir(d1))
+    update = spark.createDataFrame([("d2", 2, 25), ("d3", 3, 30)], ddl)
+    table.upsert(update, ["dt", "uid"], 1)
+    expected = {("d1", 1, 10), ("d1", None, 5), ("d2", 2, 25), ("d3", 3, 30)}
+    assert set(map(tuple, table.read().collect())) == expected
+    # day d1 was not touched by batch 1, so its files were not rewritten
+    assert sorted(os.listdir(d1)) == d1_files
+    # a replayed batch reuses its recorded stage and changes nothing
+    table.upsert(update, ["dt", "uid"], 1)
+    assert Counter(map(tuple, table.read().collect())) == Counter(expected)
+    # a NULL key is replaced like any other key
+    table.upsert(spark.createDataFrame([("d1", None, 7)], ddl), ["dt", "uid"], 2)
+    assert set(map(tuple, table.read().collect())) == (expected - {("d1", None, 5)}) | {("d1", None, 7)}
+    # the stage recorded for batch 2 wins over different rows offered for the same batch again
+    table.upsert(spark.createDataFrame([("d1", None, 99)], ddl), ["dt", "uid"], 2)
+    assert ("d1", None, 7) in set(map(tuple, table.read().collect()))
