@@ -10,13 +10,14 @@ a warehouse folder.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusdw.functions import decode_regsource, mask_name, mask_phone, parse_decimal, redact
-from campusdw.sources.sinks import write_table
+from campusdw.sources.sinks import overwrite_partitions, write_table
 from campusdw.sources.specs import CLEAN_TABLES
 from campusdw.sources.tables import read_json_log, read_raw
 
@@ -209,6 +210,28 @@ def load_json_log(spark: SparkSession, path: str, log: str, warehouse: str, quar
     return spark.read.parquet(f"{quarantine}/{table.name}")
 
 
+def land_json_log(spark: SparkSession, path: str, log: str, raw_root: str, quarantine: str) -> DataFrame:
+    """Land a JSON-lines log as its raw table under ``raw_root``; malformed lines go to ``quarantine``.
+
+    Rows keep their declared raw types.  Day-stamped logs replace only the
+    load days present and full dumps without a day replace the sites
+    present, so landing the same file again leaves the raw table unchanged.
+    Malformed lines are appended to the quarantine with their log, file and
+    a landing id (an audit trail, so landing a file twice lists its bad lines
+    under two landings).  Returns this landing's malformed lines, read back
+    from the quarantine.
+    """
+    good, bad = read_json_log(spark, path, log)
+    keys = ["dt", "dn"] if "dt" in good.columns else ["dn"]
+    overwrite_partitions(good, f"{raw_root.rstrip('/')}/{log}.parquet", keys)
+    landing = uuid.uuid4().hex
+    folder = f"{quarantine.rstrip('/')}/malformed"
+    tagged = bad.withColumn("source", F.lit(path)).withColumn("landing", F.lit(landing)).withColumn("log", F.lit(log))
+    tagged.write.mode("append").partitionBy("log").parquet(folder)
+    return spark.read.schema(tagged.schema).parquet(folder).where(
+        (F.col("log") == log) & (F.col("landing") == landing))
+
+
 def member_log_load(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned member rows of every day: name, phone and password masked."""
     return cleaned(spark, root, "members")
