@@ -30,6 +30,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
     return df
 
 
+def broadcast_each_if_small(sides: dict[str, tuple[DataFrame, DataFrame]],
+                            max_rows: int = BROADCAST_ROW_LIMIT) -> dict[str, DataFrame]:
+    """``broadcast_if_small`` for several frames at once, their bounds counted in one job.
+
+    ``sides`` maps a name to ``(df, bounded_by)``.  Each bound contributes
+    at most ``max_rows + 1`` rows to one small count per name.
+    """
+    probes = [bound.limit(max_rows + 1).select(F.lit(name).alias("_side")) for name, (_, bound) in sides.items()]
+    union = probes[0]
+    for probe in probes[1:]:
+        union = union.unionByName(probe)
+    counts = {r["_side"]: r["n"] for r in union.groupBy("_side").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {name: F.broadcast(df) if counts.get(name, 0) <= max_rows else df for name, (df, _) in sides.items()}
+
+
 def small_lookup(df: DataFrame, keys: Sequence[str], max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """One row per key (smallest row as text), broadcast when the source has at most ``max_rows`` rows."""
     return broadcast_if_small(pick_smallest_row(df, keys), max_rows, bounded_by=df)

@@ -168,15 +168,21 @@ def clean(log: str, raw: DataFrame) -> DataFrame:
     return LOADS[log][1](raw)
 
 
+def raw_day(spark: SparkSession, root: str, log: str, day: str | None = None) -> DataFrame:
+    """A raw log's scan, cut to one load day when given (the cut reaches the scan)."""
+    raw = read_raw(spark, root, log)
+    if day is not None and "dt" in raw.columns:
+        raw = raw.where(F.col("dt") == day)
+    return raw
+
+
 def cleaned(spark: SparkSession, root: str, log: str, day: str | None = None,
             distinct: bool = False) -> DataFrame:
     """A raw log cleaned, optionally cut to one load day (the cut reaches the scan).
 
     With ``distinct``, exact repeated raw rows are dropped before cleaning.
     """
-    raw = read_raw(spark, root, log)
-    if day is not None and "dt" in raw.columns:
-        raw = raw.where(F.col("dt") == day)
+    raw = raw_day(spark, root, log, day)
     if distinct:
         raw = raw.distinct()
     return LOADS[log][1](raw)

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from campusdw.functions import rounded_mean, rounded_share, score_band
 from campusdw.operators.ranking import attach_dense_rank
-from campusdw.operators.relational import broadcast_if_small
+from campusdw.operators.relational import broadcast_each_if_small
 from campusdw.operators.text import join_sorted_text
-from campusdw.plans.loads import cleaned
+from campusdw.plans.loads import clean, cleaned, raw_day
 from campusdw.sources.tables import RawTables
 
 DETAIL_COLUMNS = [
@@ -42,11 +42,10 @@ CATALOGS = {
 CATALOG_BROADCAST_ROWS = 2_000_000
 
 
-def _catalog_side(catalog: DataFrame, name: str, keys: list[str], bound: DataFrame | None = None) -> DataFrame:
+def _catalog_side(catalog: DataFrame, name: str, keys: list[str]) -> DataFrame:
     """A deduplicated catalog cut to the columns the detail needs."""
     id_col, cols, renames = CATALOGS[name]
-    side = catalog.select(id_col, *keys, *[F.col(c).alias(renames.get(c, c)) for c in cols])
-    return broadcast_if_small(side, CATALOG_BROADCAST_ROWS, bounded_by=bound or catalog)
+    return catalog.select(id_col, *keys, *[F.col(c).alias(renames.get(c, c)) for c in cols])
 
 
 def answer_detail(answers: DataFrame, catalogs: dict[str, DataFrame],
@@ -60,25 +59,26 @@ def answer_detail(answers: DataFrame, catalogs: dict[str, DataFrame],
     detail = answers.select(
         "userid", "paperviewid", "chapterid", "sitecourseid", "questionid", "majorid", "useranswer", "istrue",
         F.col("question_answer").alias("user_question_answer"), "score", "spendtime", "lasttime", "dt", "dn")
+    # Each catalog side is broadcast only if its scan holds at most the bound; all five counted in one job.
+    sides = broadcast_each_if_small(
+        {name: (_catalog_side(catalogs[name], name, keys), (bounds or {}).get(name, catalogs[name]))
+         for name in CATALOGS}, CATALOG_BROADCAST_ROWS)
     for name, (id_col, _, _) in CATALOGS.items():
-        bound = (bounds or {}).get(name)
-        detail = detail.join(_catalog_side(catalogs[name], name, keys, bound), [id_col, *keys], "inner")
+        detail = detail.join(sides[name], [id_col, *keys], "inner")
     return detail.select(*DETAIL_COLUMNS)
 
 
-def quiz_day_inputs(spark: SparkSession, root: str, day: str | None) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Cleaned answers and catalogs, each cut to ``day`` at the scan (or every day).
+def quiz_day_inputs(spark: SparkSession, root: str,
+                    day: str | None) -> tuple[DataFrame, dict[str, DataFrame], dict[str, DataFrame]]:
+    """Cleaned answers, cleaned catalogs and the catalogs' raw scans, each cut to ``day`` (or every day).
 
-    Exact repeated catalog rows are dropped before cleaning, so they count once.
+    Exact repeated catalog rows are dropped before cleaning, so they count
+    once; the raw scans bound the catalogs' sizes for the broadcast checks.
     """
     answers = cleaned(spark, root, "answers", day)
-    catalogs = {name: cleaned(spark, root, name, day, distinct=True) for name in CATALOGS}
-    return answers, catalogs
-
-
-def catalog_scans(spark: SparkSession, root: str, day: str | None) -> dict[str, DataFrame]:
-    """The raw catalog scans behind ``quiz_day_inputs``: row-count bounds for broadcast checks."""
-    return {name: cleaned(spark, root, name, day) for name in CATALOGS}
+    scans = {name: raw_day(spark, root, name, day) for name in CATALOGS}
+    catalogs = {name: clean(name, scan.distinct()) for name, scan in scans.items()}
+    return answers, catalogs, scans
 
 
 def paper_stats(detail: DataFrame, by: list[str]) -> DataFrame:
@@ -212,8 +212,8 @@ def _day(spark: SparkSession, root: str, day: str | None) -> str:
 
 def _detail(spark: SparkSession, root: str, day: str | None) -> tuple[DataFrame, str]:
     d = _day(spark, root, day)
-    answers, catalogs = quiz_day_inputs(spark, root, d)
-    return answer_detail(answers, catalogs, catalog_scans(spark, root, d)), d
+    answers, catalogs, scans = quiz_day_inputs(spark, root, d)
+    return answer_detail(answers, catalogs, scans), d
 
 
 def answer_detail_daily(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
@@ -223,8 +223,8 @@ def answer_detail_daily(spark: SparkSession, root: str, day: str | None = None)
 
 def answer_detail_backfill(spark: SparkSession, root: str) -> DataFrame:
     """The answer detail of every load day, each day joined to its own catalog dump."""
-    answers, catalogs = quiz_day_inputs(spark, root, None)
-    return answer_detail(answers, catalogs, catalog_scans(spark, root, None))
+    answers, catalogs, scans = quiz_day_inputs(spark, root, None)
+    return answer_detail(answers, catalogs, scans)
 
 
 def _report(fn):
