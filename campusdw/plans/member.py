@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from campusdw.functions import rounded_share
 from campusdw.operators.ranking import top_rows
-from campusdw.operators.relational import broadcast_if_small, count_by, pick_one, pick_smallest_row, text_order
+from campusdw.operators.relational import (broadcast_each_if_small, broadcast_if_small, count_by, pick_one,
+                                           pick_smallest_row, text_order)
 from campusdw.plans.loads import cleaned
 from campusdw.sources.sinks import overwrite_partitions, write_sorted
 from campusdw.sources.tables import RawTables
@@ -63,25 +64,31 @@ def latest_registrations(registrations: DataFrame) -> DataFrame:
     return pick_one(registrations, ["uid", "dn"], [F.col("dt").desc()] + text_order(registrations.columns))
 
 
-def _tier_lookup(tiers: DataFrame) -> DataFrame:
-    """One tier row per (vip_id, dn), columns prefixed ``vip_``; checked small before broadcast."""
+def _tier_rows(tiers: DataFrame) -> DataFrame:
+    """One tier row per (vip_id, dn), columns prefixed ``vip_``."""
     one = pick_smallest_row(tiers, ["vip_id", "dn"])
-    return broadcast_if_small(bounded_by=tiers, df=one.select(
+    return one.select(
         F.col("vip_id").alias("tier_id"), F.col("dn").alias("tier_dn"), "vip_level",
         F.col("start_time").alias("vip_start_time"), F.col("end_time").alias("vip_end_time"),
         F.col("last_modify_time").alias("vip_last_modify_time"), F.col("max_free").alias("vip_max_free"),
         F.col("min_free").alias("vip_min_free"), F.col("next_level").alias("vip_next_level"),
         F.col("operator").alias("vip_operator"),
-    ))
+    )
+
+
+def _tier_lookup(tiers: DataFrame) -> DataFrame:
+    """The tier rows, checked small (on the tier scan) before broadcast."""
+    return broadcast_if_small(_tier_rows(tiers), bounded_by=tiers)
 
 
-def payment_summary(payments: DataFrame, tiers: DataFrame) -> DataFrame:
+def payment_summary(payments: DataFrame, tiers: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
     """Per (uid, dn) over every payment: total paid and the tiers those payments name.
 
     Tier names and times are text maxima (start time the minimum); the
     remaining tier columns come from the lowest matched ``vip_id``.
+    ``lookup`` is the prepared tier lookup, when the caller already checked it.
     """
-    lookup = _tier_lookup(tiers)
+    lookup = _tier_lookup(tiers) if lookup is None else lookup
     joined = payments.select("uid", "dn", "paymoney", "vip_id").join(
         lookup, (F.col("vip_id") == F.col("tier_id")) & (F.col("dn") == F.col("tier_dn")), "left")
     summary = joined.groupBy("uid", "dn").agg(
@@ -109,12 +116,14 @@ def member_profiles(inputs: MemberInputs, day: str | None = None) -> DataFrame:
         "uid", "dn", "appkey", "appregurl", "bdp_uuid", F.col("createtime").alias("reg_createtime"),
         "domain", "isranreg", "regsource", "regsourcename", "websiteid")
     one_ad = pick_smallest_row(inputs.ads, ["adid", "dn"]).select("adid", F.col("dn").alias("ad_dn"), "adname")
-    ads = broadcast_if_small(one_ad, bounded_by=inputs.ads)
     one_site = pick_smallest_row(inputs.websites, ["siteid", "dn"]).select(
         "siteid", F.col("dn").alias("site_dn"), "sitename", "siteurl", F.col("delete").alias("site_delete"),
         F.col("createtime").alias("site_createtime"), F.col("creator").alias("site_creator"))
-    sites = broadcast_if_small(one_site, bounded_by=inputs.websites)
-    pay = payment_summary(inputs.payments, inputs.tiers)
+    # The three lookups are broadcast only if their scans are within the bound, counted in one job.
+    small = broadcast_each_if_small({"ads": (one_ad, inputs.ads), "sites": (one_site, inputs.websites),
+                                     "tiers": (_tier_rows(inputs.tiers), inputs.tiers)})
+    ads, sites = small["ads"], small["sites"]
+    pay = payment_summary(inputs.payments, inputs.tiers, small["tiers"])
     profile = (
         members.join(reg, ["uid", "dn"], "left")
         .join(ads, (F.col("ad_id") == F.col("adid")) & (F.col("dn") == F.col("ad_dn")), "left")
