@@ -34,7 +34,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campusdw.operators.relational import broadcast_if_small
+from campusdw.operators.relational import broadcast_each_if_small, broadcast_if_small
 
 DAY_KEYS = ["dn", "dt"]
 
@@ -108,11 +108,6 @@ def _pick(df: DataFrame, columns: list[str], renames: dict[str, str] | None = No
     return df.select(*[F.col(c).alias(renames.get(c, c)) for c in columns], *DAY_KEYS)
 
 
-def _dimension_side(df: DataFrame) -> DataFrame:
-    """A dimension, broadcast if a bounded probe of its rows finds it within bound."""
-    return broadcast_if_small(df, DIMENSION_BROADCAST_ROWS)
-
-
 DIMENSION_NAMES = ("chapter", "course", "major", "paper", "question")
 
 
@@ -272,9 +267,13 @@ def answer_detail_wide(answers: DataFrame, dimensions: dict[str, DataFrame]) ->
                      "chapterlistname", "pointid", "questype", "pointname", "pointyear", "chapter", "excisenum",
                      "pointlistid", "pointdescribe", "pointlevel", "typelist", "point_score", "thought", "remid",
                      "pointnamelist", "typelistids", "pointlist"])
-    sides = [(question, "questionid"), (major, "majorid"), (paper, "paperviewid"), (course, "sitecourseid"),
-             (chapter, "chapterid")]
+    keys = {"question": "questionid", "major": "majorid", "paper": "paperviewid", "course": "sitecourseid",
+            "chapter": "chapterid"}
+    # Each dimension is broadcast only if its table holds at most the bound; all five counted in one job.
+    sides = broadcast_each_if_small({"question": (question, question), "major": (major, major),
+                                     "paper": (paper, paper), "course": (course, course),
+                                     "chapter": (chapter, chapter)}, DIMENSION_BROADCAST_ROWS)
     wide = spread_before_fan_out(fact)
-    for side, key in sides:
-        wide = wide.join(_dimension_side(side), [key, *DAY_KEYS])
+    for name, key in keys.items():
+        wide = wide.join(sides[name], [key, *DAY_KEYS])
     return wide.select(*WIDE_DETAIL_COLUMNS)
