@@ -126,20 +126,43 @@ def spread_before_fan_out(fact: DataFrame) -> DataFrame:
     return fact
 
 
-def _lookup(df: DataFrame, columns: list[str], renames: dict[str, str] | None = None) -> DataFrame:
-    """A lookup side, broadcast only after a bounded row check on its own rows."""
-    side = _pick(df, columns, renames)
-    return broadcast_if_small(side, LOOKUP_BROADCAST_ROWS, bounded_by=df)
+# Lookup log -> the columns a dimension takes from it (its join key first).
+LOOKUP_COLUMNS = {
+    "chapter_lists": ["chapterlistid", "status", "chapterallnum", "chapterlistname"],
+    "courses": ["courseid", "majorid", "coursename", "isadvc", "chapterlistid", "pointlistid"],
+    "course_subjects": ["courseid", "courseeduid", "edusubjectid"],
+    "quiz_websites": ["siteid", "sitename", "domain", "multicastserver", "templateserver", "multicastgateway",
+                      "multicastport"],
+    "businesses": ["businessid", "businessname"],
+    "center_papers": ["paperviewid", "sequence", "centerid"],
+    "centers": ["centerid", "centername", "centeryear", "centertype", "provideuser", "centerviewtype", "stage"],
+    "papers": ["paperid", "papercatid", "courseid", "paperyear", "suitnum", "papername", "totalscore", "chapterid",
+               "chapterlistid"],
+    "question_types": ["questypeid", "viewtypename", "description", "papertypename", "splitscoretype"],
+}
+
+
+def lookup_sides(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The lookups present in ``tables``, each broadcast only if its rows are within the bound (one job)."""
+    present = {log: (_pick(tables[log], cols), tables[log]) for log, cols in LOOKUP_COLUMNS.items() if log in tables}
+    return broadcast_each_if_small(present, LOOKUP_BROADCAST_ROWS)
+
+
+def _lookup(log: str, df: DataFrame, checked: dict[str, DataFrame] | None) -> DataFrame:
+    """A lookup side: taken from ``checked`` when given, else broadcast after its own bounded row check."""
+    if checked is not None:
+        return checked[log]
+    return broadcast_if_small(_pick(df, LOOKUP_COLUMNS[log]), LOOKUP_BROADCAST_ROWS, bounded_by=df)
 
 
 def chapter_dimension(chapters: DataFrame, chapter_lists: DataFrame, points: DataFrame,
-                      point_questions: DataFrame) -> DataFrame:
+                      point_questions: DataFrame, checked: dict[str, DataFrame] | None = None) -> DataFrame:
     """Chapters with their list, points and point-question links (all inner joins)."""
     chapter = _pick(chapters, ["chapterid", "chapterlistid", "chaptername", "sequence", "showstatus", "creator",
                                "createtime", "courseid", "chapternum", "outchapterid"],
                     {"creator": "chapter_creator", "createtime": "chapter_createtime",
                      "courseid": "chapter_courseid"})
-    lists = _lookup(chapter_lists, ["chapterlistid", "status", "chapterallnum", "chapterlistname"])
+    lists = _lookup("chapter_lists", chapter_lists, checked)
     point = _pick(points, ["chapterid", "pointid", "pointname", "pointyear", "chapter", "excisenum", "pointlistid",
                            "pointdescribe", "pointlevel", "typelist", "score", "thought", "remid", "pointnamelist",
                            "typelistids", "pointlist"], {"score": "point_score"})
@@ -150,34 +173,35 @@ def chapter_dimension(chapters: DataFrame, chapter_lists: DataFrame, points: Dat
             .select(*CHAPTER_DIMENSION_COLUMNS))
 
 
-def course_dimension(site_courses: DataFrame, courses: DataFrame, course_subjects: DataFrame) -> DataFrame:
+def course_dimension(site_courses: DataFrame, courses: DataFrame, course_subjects: DataFrame,
+                     checked: dict[str, DataFrame] | None = None) -> DataFrame:
     """Site courses with their course and its subjects (inner joins on ``courseid``)."""
     site_course = _pick(site_courses, ["sitecourseid", "siteid", "courseid", "sitecoursename", "coursechapter",
                                        "sequence", "status", "creator", "createtime", "helppaperstatus",
                                        "servertype", "boardid", "showstatus"],
                         {"creator": "sitecourse_creator", "createtime": "sitecourse_createtime"})
-    course = _lookup(courses, ["courseid", "majorid", "coursename", "isadvc", "chapterlistid", "pointlistid"])
-    subjects = _lookup(course_subjects, ["courseid", "courseeduid", "edusubjectid"])
+    course = _lookup("courses", courses, checked)
+    subjects = _lookup("course_subjects", course_subjects, checked)
     return (site_course.join(course, ["courseid", *DAY_KEYS])
             .join(subjects, ["courseid", *DAY_KEYS])
             .select(*COURSE_DIMENSION_COLUMNS))
 
 
-def major_dimension(majors: DataFrame, quiz_websites: DataFrame, businesses: DataFrame) -> DataFrame:
+def major_dimension(majors: DataFrame, quiz_websites: DataFrame, businesses: DataFrame,
+                    checked: dict[str, DataFrame] | None = None) -> DataFrame:
     """Majors with the quiz website of their ``siteid`` and their business line (inner joins)."""
     major = _pick(majors, ["majorid", "businessid", "siteid", "majorname", "shortname", "status", "sequence",
                            "creator", "createtime"],
                   {"creator": "major_creator", "createtime": "major_createtime"})
-    website = _lookup(quiz_websites, ["siteid", "sitename", "domain", "multicastserver", "templateserver",
-                                      "multicastgateway", "multicastport"])
-    business = _lookup(businesses, ["businessid", "businessname"])
+    website = _lookup("quiz_websites", quiz_websites, checked)
+    business = _lookup("businesses", businesses, checked)
     return (major.join(website, ["siteid", *DAY_KEYS])
             .join(business, ["businessid", *DAY_KEYS])
             .select(*MAJOR_DIMENSION_COLUMNS))
 
 
 def paper_dimension(paper_views: DataFrame, center_papers: DataFrame, centers: DataFrame,
-                    papers: DataFrame) -> DataFrame:
+                    papers: DataFrame, checked: dict[str, DataFrame] | None = None) -> DataFrame:
     """Paper views with their centers (left joins, kept without one) and their paper (inner join)."""
     view = _pick(paper_views, ["paperviewid", "paperid", "paperviewname", "paperparam", "openstatus",
                                "explainurl", "iscontest", "contesttime", "conteststarttime", "contestendtime",
@@ -185,34 +209,36 @@ def paper_dimension(paper_views: DataFrame, center_papers: DataFrame, centers: D
                                "modifystatus", "description", "paperuse", "paperdifficult", "testreport",
                                "paperuseshow"],
                  {"creator": "paper_view_creator", "createtime": "paper_view_createtime"})
-    links = _lookup(center_papers, ["paperviewid", "sequence", "centerid"])
-    center = _lookup(centers, ["centerid", "centername", "centeryear", "centertype", "provideuser",
-                               "centerviewtype", "stage"])
-    paper = _lookup(papers, ["paperid", "papercatid", "courseid", "paperyear", "suitnum", "papername",
-                             "totalscore", "chapterid", "chapterlistid"])
+    links = _lookup("center_papers", center_papers, checked)
+    center = _lookup("centers", centers, checked)
+    paper = _lookup("papers", papers, checked)
     return (view.join(paper, ["paperid", *DAY_KEYS])
             .join(links, ["paperviewid", *DAY_KEYS], "left")
             .join(center, ["centerid", *DAY_KEYS], "left")
             .select(*PAPER_DIMENSION_COLUMNS))
 
 
-def question_dimension(questions: DataFrame, question_types: DataFrame) -> DataFrame:
+def question_dimension(questions: DataFrame, question_types: DataFrame,
+                       checked: dict[str, DataFrame] | None = None) -> DataFrame:
     """Questions with their question type (inner join on ``questypeid``; ``quesviewtype`` is the question's)."""
     question = _pick(questions, QUESTION_DIMENSION_COLUMNS[:22])
-    types = _lookup(question_types, ["questypeid", "viewtypename", "description", "papertypename",
-                                     "splitscoretype"])
+    types = _lookup("question_types", question_types, checked)
     return question.join(types, ["questypeid", *DAY_KEYS]).select(*QUESTION_DIMENSION_COLUMNS)
 
 
 def quiz_dimensions(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """All five dimensions from cleaned catalogs and lookups keyed by raw log name."""
+    """All five dimensions from cleaned catalogs and lookups keyed by raw log name.
+
+    The nine small lookups are size-checked together in one job.
+    """
     t = tables
+    checked = lookup_sides(t)
     return {
-        "chapter": chapter_dimension(t["chapters"], t["chapter_lists"], t["points"], t["point_questions"]),
-        "course": course_dimension(t["site_courses"], t["courses"], t["course_subjects"]),
-        "major": major_dimension(t["majors"], t["quiz_websites"], t["businesses"]),
-        "paper": paper_dimension(t["paper_views"], t["center_papers"], t["centers"], t["papers"]),
-        "question": question_dimension(t["questions"], t["question_types"]),
+        "chapter": chapter_dimension(t["chapters"], t["chapter_lists"], t["points"], t["point_questions"], checked),
+        "course": course_dimension(t["site_courses"], t["courses"], t["course_subjects"], checked),
+        "major": major_dimension(t["majors"], t["quiz_websites"], t["businesses"], checked),
+        "paper": paper_dimension(t["paper_views"], t["center_papers"], t["centers"], t["papers"], checked),
+        "question": question_dimension(t["questions"], t["question_types"], checked),
     }
 
 
