@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campusdw.functions import rounded_mean, rounded_share, score_band
-from campusdw.operators.ranking import attach_dense_rank
+from campusdw.operators.ranking import top_dense_rank
 from campusdw.operators.relational import broadcast_each_if_small
 from campusdw.operators.text import join_sorted_text
 from campusdw.plans.loads import clean, cleaned, raw_day
@@ -173,13 +173,13 @@ def chapter_accuracy(detail: DataFrame, day: str) -> DataFrame:
 
 def top_scores(detail: DataFrame, day: str, k: int = 3) -> DataFrame:
     """Rows holding one of the ``k`` highest distinct scores per paper view (all sites)."""
-    ranked = attach_dense_rank(detail, ["paperviewid"], "score", F.col("score").desc_nulls_last(), "rank", k)
+    ranked = top_dense_rank(detail, ["paperviewid"], F.col("score").desc_nulls_last(), k)
     return ranked.select(*RANK_COLUMNS[:-2], F.lit(day).alias("dt"), "dn")
 
 
 def bottom_scores(detail: DataFrame, day: str, k: int = 3) -> DataFrame:
     """Rows holding one of the ``k`` lowest distinct scores per paper view; NULL ranks first."""
-    ranked = attach_dense_rank(detail, ["paperviewid"], "score", F.col("score").asc_nulls_first(), "rank", k)
+    ranked = top_dense_rank(detail, ["paperviewid"], F.col("score").asc_nulls_first(), k)
     return ranked.select(*RANK_COLUMNS[:-2], F.lit(day).alias("dt"), "dn")
 
 

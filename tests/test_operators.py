@@ -5,7 +5,7 @@ from collections import defaultdict
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from campusdw.operators.ranking import attach_dense_rank, top_rows
+from campusdw.operators.ranking import attach_dense_rank, top_dense_rank, top_rows
 from campusdw.operators.relational import broadcast_if_small, pick_smallest_row
 from campusdw.operators.text import join_sorted_text
 
@@ -57,3 +57,13 @@ def test_broadcast_only_below_bound(spark):
     big = spark.range(1000)
     assert "broadcast" in str(broadcast_if_small(small, 100)._jdf.queryExecution().logical()).lower()
     assert "broadcast" not in str(broadcast_if_small(big, 100)._jdf.queryExecution().logical()).lower()
+
+
+def test_top_dense_rank_matches_attached_ranks(spark):
+    rows = [(1, 90.0), (1, 90.0), (1, 80.0), (1, 70.0), (1, 60.0), (1, None), (2, None), (2, 10.0), (2, 20.0),
+            (2, 30.0), (3, 5.0)] + [(4, float(v % 7)) for v in range(200)]
+    df = spark.createDataFrame(rows, "p long, score double").repartition(5)
+    for order in (F.col("score").desc_nulls_last(), F.col("score").asc_nulls_first()):
+        ours = top_dense_rank(df, ["p"], order, 3)
+        other = attach_dense_rank(df, ["p"], "score", order, "rank", 3)
+        assert sorted(map(tuple, ours.collect()), key=str) == sorted(map(tuple, other.collect()), key=str)

@@ -57,6 +57,16 @@ def test_top_payers_cut_each_group_before_the_shuffle(spark, root):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+@pytest.mark.parametrize("job", [quiz.top_scores_job, quiz.bottom_scores_job], ids=lambda j: j.__name__)
+def test_top_and_bottom_scores_cut_each_paper_before_the_shuffle(spark, root, job):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_text(job(spark, root))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
 def test_member_dedup_and_latest_registration_cut_before_the_shuffle(spark, root):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
