@@ -24,6 +24,8 @@ import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -173,28 +175,29 @@ def blocks(content: bytes) -> Iterator[tuple[int, int, list[int | None], np.ndar
         at += size + 1
 
 
-def _tokenizer(path: str):
+@cache
+def load(path: str) -> tuple[int, UnitEncoder]:
+    """A tokenizer's vocabulary size and encoder, kept for all tasks of a worker process."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return tokenizer
+
+    def encode(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        plain = [unit[1:] if unit[:1] == AS_IS else " " + unit for unit in units]
+        ids = [one.ids for one in tokenizer.encode_batch_fast(plain, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        return np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths
+
+    return tokenizer.get_vocab_size(), UnitEncoder(units_of, encode)
 
 
 def _written_blocks(tokenizer_file: str, end_id: int):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = _tokenizer(tokenizer_file)
-        partition, base = TaskContext.get().partitionId(), tokenizer.get_vocab_size()
+        base, encoder = load(tokenizer_file)
+        partition = TaskContext.get().partitionId()
         end = np.array([end_id], np.uint32)
-
-        def encode(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            plain = [unit[1:] if unit[:1] == AS_IS else " " + unit for unit in units]
-            ids = [one.ids for one in tokenizer.encode_batch_fast(plain, add_special_tokens=False)]
-            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-            return np.fromiter((i for one in ids for i in one), np.uint32, int(lengths.sum())), lengths
-
-        encoder = UnitEncoder(units_of, encode)
         docs: list[int | None] = []
         ids: list[np.ndarray] = []
         held = place = 0
