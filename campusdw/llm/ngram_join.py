@@ -30,6 +30,9 @@ from campusdw.llm.components import connected_components
 
 WORDS = 3
 PERCENT = 90
+#: Near copies that training data should hold once.
+NEAR_WORDS = 5
+NEAR_PERCENT = 80
 TILE = 256
 BITMAP_BITS = 4096
 
@@ -196,7 +199,9 @@ def _exact_links(members: DataFrame, percent: int) -> DataFrame:
                .select(*columns, "seeks", "band", "row", numbers("all").alias("column")))
     others = (spread.withColumn("seeks", F.lit(False)).withColumn("column", salt("all"))
               .select(*columns, "seeks", "band", numbers("seeking").alias("row"), "column"))
-    in_tiles = seekers.unionByName(others).groupBy("family", "band", "row", "column").applyInPandas(
+    tile = ["family", "band", "row", "column"]
+    # Dealt anew by tile: the joins above left each family in one place.
+    in_tiles = seekers.unionByName(others).repartition(*tile).groupBy(*tile).applyInPandas(
         _tile_links(percent), "a long, b long")
     return direct.unionByName(in_tiles)
 
@@ -232,6 +237,16 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         .alias("component_id"))
 
 
+def one_of_each(docs: DataFrame, words: int = NEAR_WORDS, percent: int = NEAR_PERCENT) -> DataFrame:
+    """The documents, all their columns kept, without the near copies of a document with a smaller id.
+
+    Documents without words or without an id all stay, as do rows that share the smallest id.
+    """
+    copies = link_documents(docs, words, percent).where("n_shingles > 0 and doc_id != component_id")
+    return docs.join(materialised(copies.select("doc_id").distinct(), "near-copies"), "doc_id", "left_anti").select(
+        *docs.columns)
+
+
 def document_links(spark: SparkSession, root: str) -> DataFrame:
     """Set size and component of every row of ``documents``."""
     return link_documents(read_table(spark, root, "documents"))

@@ -10,7 +10,7 @@ The ids thus equal those of the library for both kinds of model.
 
 Words with more than one space before them, which are rare, go to the library.
 NULL and empty texts have no ids.  Characters without a piece become byte pieces.
-Columns other than ``doc_id`` and ``text`` are kept or ignored, never read.
+Columns other than ``doc_id`` and ``text`` are never read.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from campusdw.llm.common import read_table, text_of
 from campusdw.llm.vocabulary import UnitEncoder, spread
@@ -251,12 +250,10 @@ def _encoded(model_file: str):
 
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     """``doc_id``, ``n_pieces``, ``piece_ids`` and ``restored``: whether decoding the ids gives the text again."""
-    schema = StructType([docs.schema["doc_id"]]).add("n_pieces", "int").add("piece_ids", "array<int>").add(
-        "restored", "boolean")
     # The id travels as text, since pandas has no whole numbers beside NULL.
     rows = docs.select(F.col("doc_id").cast("string"), text_of("text").alias("_text"))
     coded = rows.mapInPandas(_encoded(model_file), "doc_id string, n_pieces int, piece_ids array<int>, restored boolean")
-    return coded.select(*[F.col(field.name).cast(field.dataType) for field in schema])
+    return coded.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 def model_path() -> str:

@@ -137,7 +137,10 @@ def judge(docs: DataFrame, thresholds: tuple[Threshold, ...] = THRESHOLDS, carry
 
 def keep_good(docs: DataFrame, thresholds: tuple[Threshold, ...] = THRESHOLDS) -> DataFrame:
     """The documents that pass the rules, with all their columns."""
-    return judge(docs, thresholds, carry=tuple(docs.columns)).where("kept").select("row.*")
+    judged = judge(docs, thresholds, carry=tuple(docs.columns))
+    # The partition id keeps the filter above the measures; pushed below, it would repeat each of them many times over.
+    kept = F.col("kept") & (F.spark_partition_id() >= 0)
+    return judged.select("row", kept.alias("kept")).where("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
