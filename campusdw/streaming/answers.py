@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from campusdw.plans.loads import clean_answers
 from campusdw.session import work_folder
+from campusdw.sources.tables import read_raw
 from campusdw.streaming.common import DayPartitionedTable, VersionedTable, log_stream, run_until_caught_up
 
 ANSWER_TABLE_DDL = (
@@ -26,10 +27,6 @@ PAPER_COUNTS_DDL = ("paperviewid bigint, dn string, answers bigint, scored bigin
                     "max_score decimal(10,1)")
 USER_HOURS_DDL = "window_start timestamp_ntz, dn string, userid bigint, answers bigint"
 
-# Answers arrive in load-day order up to three days after they happen; the
-# watermark allows a further day and a half for order within a day.
-LATE_ALLOWANCE = "5 days"
-
 
 def with_event_time(answers: DataFrame) -> DataFrame:
     """Add ``event_time``, the zone-less ``lasttime`` as a timestamp, for watermarks and windows.
@@ -71,18 +68,18 @@ def hourly_user_activity(spark: SparkSession, source: str, result: str, checkpoi
     """Keep per (event hour, dn, userid) answer counts current; late rows land in their true hour.
 
     Counting per user keeps distinct examinees exact: the hourly view sums
-    the rows and counts the users of each hour.
+    the rows and counts the users of each hour.  Every batch adds its counts to the
+    table, so no state is kept and no row is too late or too early to count.
     """
-    answers = with_event_time(log_stream(spark, source, "answers", files_per_trigger))
-    hours = answers.withWatermark("event_time", LATE_ALLOWANCE).groupBy(
-        F.window("event_time", "1 hour"), F.date_trunc("hour", "lasttime").alias("window_start"), "dn", "userid"
-    ).agg(F.count(F.lit(1)).alias("answers")).drop("window")
+    answers = log_stream(spark, source, "answers", files_per_trigger)
     table = user_hours_table(spark, result)
+    keys = ["window_start", "dn", "userid"]
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, ["window_start", "dn", "userid"], batch_id)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        hours = batch.withColumn("window_start", F.date_trunc("hour", "lasttime").cast("timestamp_ntz"))
+        table.add(hours.groupBy(*keys).agg(F.count(F.lit(1)).alias("answers")), keys, batch_id)
 
-    query = (hours.writeStream.outputMode("update").foreachBatch(upsert)
+    query = (answers.writeStream.foreachBatch(add)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return run_until_caught_up(query)
 
@@ -134,9 +131,18 @@ def answer_stream_hourly_activity(spark: SparkSession, root: str) -> DataFrame:
     return hourly_from_user_counts(user_hours_table(spark, f"{folder}/result").read())
 
 
+def land_by_day(answers: DataFrame, folder: str) -> None:
+    """Write the log to ``folder`` as it arrived: one file per load day, oldest first."""
+    days = [row.dt for row in answers.select("dt").distinct().orderBy("dt").collect()]
+    for day in days:
+        answers.where(F.col("dt").eqNullSafe(day)).coalesce(1).write.mode("append").parquet(folder)
+
+
 def answer_stream_watermark_drop(spark: SparkSession, root: str) -> DataFrame:
     """Hourly answer counts finalised under a one-day watermark (rows later than that are dropped)."""
     folder = work_folder(spark, "watermark-drop")
-    hourly_counts_with_watermark(spark, f"{root}/answers.parquet", f"{folder}/result", f"{folder}/checkpoint")
+    land_by_day(read_raw(spark, root, "answers"), f"{folder}/landed")
+    hourly_counts_with_watermark(spark, f"{folder}/landed", f"{folder}/result", f"{folder}/checkpoint",
+                                 files_per_trigger=1)
     return spark.read.schema("window_start timestamp_ntz, window_end timestamp_ntz, dn string, answers bigint") \
         .parquet(f"{folder}/result")

@@ -142,6 +142,24 @@ class DayPartitionedTable:
 
     def upsert(self, updates: DataFrame, keys: list[str], batch_id: int) -> None:
         """Replace the rows of the keys in ``updates`` (NULL keys included) within the days they touch."""
+        def replaced(current: DataFrame, rows: DataFrame) -> DataFrame:
+            changed = rows.select(*keys).distinct()
+            cond = [current[k].eqNullSafe(changed[k]) for k in keys]
+            return current.join(changed, cond, "left_anti").unionByName(rows)
+
+        self._rewrite_days(updates, replaced, batch_id)
+
+    def add(self, updates: DataFrame, keys: list[str], batch_id: int) -> None:
+        """Add the values in ``updates`` to those of the same keys (NULL keys included)."""
+        def summed(current: DataFrame, rows: DataFrame) -> DataFrame:
+            values = [f for f in current.schema.fields if f.name not in (*keys, DAY_COLUMN)]
+            return current.unionByName(rows).groupBy(*keys, DAY_COLUMN).agg(
+                *[F.sum(f.name).cast(f.dataType).alias(f.name) for f in values])
+
+        self._rewrite_days(updates, summed, batch_id)
+
+    def _rewrite_days(self, updates: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame],
+                      batch_id: int) -> None:
         stage = f"{self.folder}/_stage/batch_id={batch_id}"
         if not self._staged(batch_id):
             columns = self.read().columns
@@ -149,11 +167,9 @@ class DayPartitionedTable:
             try:
                 # The days of one micro-batch are few, so they are listed to prune the scan to them.
                 days = [r[0] for r in rows.select(DAY_COLUMN).distinct().collect()]
-                current = self._data().where(F.col(DAY_COLUMN).isin(days))
-                changed = rows.select(*keys).distinct()
-                cond = [current[k].eqNullSafe(changed[k]) for k in keys]
-                kept = current.join(changed, cond, "left_anti")
-                kept.unionByName(rows).write.mode("overwrite").parquet(stage)
+                touched = F.col(DAY_COLUMN).isin([day for day in days if day is not None])
+                current = self._data().where(touched | F.col(DAY_COLUMN).isNull() if None in days else touched)
+                merge(current, rows).write.mode("overwrite").parquet(stage)
             finally:
                 rows.unpersist()
             self.spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(

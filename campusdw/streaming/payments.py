@@ -32,16 +32,16 @@ MEMBER_DDL = (
 
 def payer_day_totals(spark: SparkSession, source: str, result: str, checkpoint: str,
                      files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep per (dt, dn, uid) payment counts and amounts current in a versioned table."""
+    """Keep per (dt, dn, uid) payment counts and amounts current; every batch adds its own to the table."""
     payments = clean_payments(log_stream(spark, source, "payments", files_per_trigger))
-    running = payments.groupBy("dt", "dn", "uid").agg(
-        F.count(F.lit(1)).alias("payments"), F.sum("paymoney").cast("decimal(30,4)").alias("amount"))
     table = payer_days_table(spark, result)
+    keys = ["dt", "dn", "uid"]
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, ["dt", "dn", "uid"], batch_id)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.add(batch.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("payments"), F.sum("paymoney").cast("decimal(30,4)").alias("amount")), keys, batch_id)
 
-    query = (running.writeStream.outputMode("update").foreachBatch(upsert)
+    query = (payments.writeStream.foreachBatch(add)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return run_until_caught_up(query)
 

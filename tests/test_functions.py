@@ -67,3 +67,9 @@ def test_rounded_mean(spark):
     got = [r[0] for r in df.select(rounded_mean(F.col("s").cast("decimal(10,1)"), F.col("n"), 1, 4, 1)).collect()]
     # 60.05 -> 60.1, -0.15 -> -0.2, no values -> NULL, 60.0333 -> 60.0
     assert got == [Decimal("60.1"), Decimal("-0.2"), None, Decimal("60.0")]
+
+
+def test_numbers_with_a_line_break_are_not_numbers(spark):
+    df = spark.createDataFrame([("70\n",), ("70\r\n",), ("70",)], "v string")
+    got = [r[0] for r in df.select(parse_decimal(F.col("v"), 10, 1).cast("double")).collect()]
+    assert got == [None, None, 70.0]

@@ -45,3 +45,16 @@ def test_member_day_rerun_keeps_history_and_reports(spark, data_dir):
     # The profile keeps one row per member and site per day even though the member log was appended twice.
     profile = spark.read.parquet(f"{warehouse}/member_profile").where(F.col("dt") == days[-1])
     assert profile.count() == profile.select("uid", "dn").distinct().count()
+
+
+def test_an_interrupted_history_overwrite_is_finished(spark):
+    path = tempfile.mkdtemp(prefix="run-") + "/payment_history"
+    stored = spark.createDataFrame([(1, "webA", 5), (2, "webB", 7)], "uid long, dn string, paid int")
+    stored.write.parquet(f"{path}_copy")
+    runs._record_history(spark, path, f"{path}_copy", done=False)
+    # The stop came after one of two sites had been written.
+    stored.where("dn = 'webA'").write.partitionBy("dn").parquet(path)
+    runs._finish_history(spark, path)
+    runs._finish_history(spark, path)
+    assert {tuple(r) for r in spark.read.parquet(path).select("uid", "dn", "paid").collect()} == {
+        (1, "webA", 5), (2, "webB", 7)}

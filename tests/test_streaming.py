@@ -136,3 +136,32 @@ def test_day_partitioned_table_rewrites_only_touched_days_and_replays_idempotent
     # the stage recorded for batch 2 wins over different rows offered for the same batch again
     table.upsert(spark.createDataFrame([("d1", None, 99)], ddl), ["dt", "uid"], 2)
     assert ("d1", None, 7) in set(map(tuple, table.read().collect()))
+
+
+def test_a_clock_that_runs_ahead_costs_no_rows(spark, data_dir):
+    src = os.path.join(data_dir, "sf0.001", "answers.parquet")
+    work = tempfile.mkdtemp(prefix="run-")
+    landing = os.path.join(work, "landing")
+    days = _days(src)[:3]
+    early = spark.read.parquet(src).where(F.col("dt") == days[0]).limit(1).withColumn(
+        "lasttime", F.expr("lasttime + INTERVAL 30 DAYS"))
+    early.coalesce(1).write.parquet(landing)
+    _land(src, landing, days)
+    hours, checkpoint = os.path.join(work, "hours"), os.path.join(work, "checkpoint")
+    answer_streams.hourly_user_activity(spark, landing, hours, checkpoint, files_per_trigger=1)
+    counted = answer_streams.user_hours_table(spark, hours).read().agg(F.sum("answers")).first()[0]
+    assert counted == spark.read.parquet(landing).count()
+
+
+def test_the_watermark_drops_late_rows_only(spark):
+    # Invented answers: the third day brings one row that is days late, and closes all earlier hours.
+    rows = [("1", "2026-03-01 10:05:00"), ("1", "2026-03-03 09:00:00"), ("2", "2026-03-03 11:00:00"),
+            ("3", "2026-03-01 10:20:00"), ("3", "2026-03-09 00:00:00"), ("4", "2026-03-09 01:00:00")]
+    log = spark.createDataFrame(rows, "dt string, at string").select(
+        "dt", F.lit("webA").alias("dn"), F.col("at").cast("timestamp_ntz").alias("lasttime"))
+    work = tempfile.mkdtemp(prefix="run-")
+    answer_streams.land_by_day(log, f"{work}/landed")
+    answer_streams.hourly_counts_with_watermark(
+        spark, f"{work}/landed", f"{work}/result", f"{work}/checkpoint", files_per_trigger=1)
+    found = {(str(r.window_start), r.answers) for r in spark.read.parquet(f"{work}/result").collect()}
+    assert found == {("2026-03-01 10:00:00", 1), ("2026-03-03 09:00:00", 1), ("2026-03-03 11:00:00", 1)}
