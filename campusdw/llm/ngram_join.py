@@ -64,10 +64,10 @@ class SizeBands:
     def of(self, sizes: np.ndarray | int) -> np.ndarray:
         return np.searchsorted(self.edges, sizes, "right") - 1
 
-    def ranges(self, band: int) -> int:
-        """One more than the most elements by which linked sets up to this band can differ."""
+    def difference(self, band: int) -> int:
+        """The most elements by which linked sets up to this band can differ."""
         largest = int(self.edges[band + 1]) - 1
-        return 2 * largest * (100 - self.percent) // (100 + self.percent) + 1
+        return 2 * largest * (100 - self.percent) // (100 + self.percent)
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -77,18 +77,25 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 
 
 def range_keys(grams: np.ndarray, bands: SizeBands) -> np.ndarray:
-    """A key for each range of a set's hashes, in the ranges of its own band and of the next."""
+    """A key for each range of a set's hashes, in the ranges of its own band and of the next.
+
+    There are more ranges than linked sets can differ in.  Empty ranges, which many sets
+    have in common, count only where the filled ones are too few to be sure of a match.
+    """
     ordered = grams.view(np.uint64) ^ np.uint64(1 << 63)
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_mixed(ordered))))
     keys = []
     band = int(bands.of(len(grams)))
     for one in (band, band + 1):
-        count = bands.ranges(one)
-        if count > 1:
+        differ = bands.difference(one)
+        if differ:
+            count = differ + differ // 16 + 3
             place = ((ordered >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
             ends = np.searchsorted(place, np.arange(count + 1, dtype=np.uint64))
             label = np.arange(count, dtype=np.uint64) + np.uint64(one << 32)
-            keys.append(_mixed(sums[ends[1:]] - sums[ends[:-1]] + _mixed(label)))
+            found = _mixed(sums[ends[1:]] - sums[ends[:-1]] + _mixed(label))
+            filled = ends[1:] > ends[:-1]
+            keys.append(found[filled] if np.count_nonzero(filled) > differ else found)
     return np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)
 
 

@@ -80,6 +80,8 @@ def test_ngram_links(documents, odd_texts):
     docs = documents(*odd_texts)
     found = sorted(repr(tuple(row)) for row in ngram_join.link_documents(docs).collect())
     assert found == components(pairs(docs), 3, 90)
+    looser = sorted(repr(tuple(row)) for row in ngram_join.link_documents(docs, 5, 80).collect())
+    assert looser == components(pairs(docs), 5, 80)
 
 
 def test_a_family_of_several_tiles_loses_no_link(documents, monkeypatch):
