@@ -1,8 +1,8 @@
 """N-gram Jaccard join: link documents whose sets of word n-grams are almost the same.
 
 Identical sets are one node.  The hashes of a set fall into so many ranges that two
-sets above the threshold must agree on at least one whole range, and sets that
-agree on one meet as candidates.  Each family of candidates is first held against one of
+sets above the threshold must agree on several whole ranges.  Sets meet as candidates
+where they agree on one of their rarer ranges.  Each family of candidates is first held against one of
 its members.  Those that do not match it meet all others of the family in tiles of
 like size: bitmap signatures bound the overlap from above by counting bits, and
 sorted arrays settle the pairs that are left.  No link is lost and no tile grows with
@@ -35,6 +35,8 @@ NEAR_WORDS = 5
 NEAR_PERCENT = 80
 TILE = 256
 BITMAP_BITS = 4096
+#: Stands for the number of sets that hold a key where one partition cannot tell it.
+MOST = 1 << 62
 
 
 def ngrams(text: Column, words: int) -> Column:
@@ -76,39 +78,62 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def range_keys(grams: np.ndarray, bands: SizeBands) -> np.ndarray:
-    """A key for each range of a set's hashes, in the ranges of its own band and of the next.
+def range_keys(grams: np.ndarray, bands: SizeBands, band: int) -> tuple[np.ndarray, int]:
+    """A key for each range of a set's hashes, and how many keys any set linked with it in this band shares.
 
-    There are more ranges than linked sets can differ in.  Empty ranges, which many sets
-    have in common, count only where the filled ones are too few to be sure of a match.
+    There are more ranges than linked sets can differ in, so they agree on the rest.  Empty
+    ranges, which many sets have in common, count only where the filled ones are too few
+    to be sure of a match.
     """
+    differ = bands.difference(band)
+    if not differ:
+        return np.empty(0, np.int64), 1
     ordered = grams.view(np.uint64) ^ np.uint64(1 << 63)
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_mixed(ordered))))
-    keys = []
-    band = int(bands.of(len(grams)))
-    for one in (band, band + 1):
-        differ = bands.difference(one)
-        if differ:
-            count = differ + differ // 16 + 3
-            place = ((ordered >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
-            ends = np.searchsorted(place, np.arange(count + 1, dtype=np.uint64))
-            label = np.arange(count, dtype=np.uint64) + np.uint64(one << 32)
-            found = _mixed(sums[ends[1:]] - sums[ends[:-1]] + _mixed(label))
-            filled = ends[1:] > ends[:-1]
-            keys.append(found[filled] if np.count_nonzero(filled) > differ else found)
-    return np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)
+    count = differ + differ // 4 + 3
+    place = ((ordered >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
+    ends = np.searchsorted(place, np.arange(count + 1, dtype=np.uint64))
+    label = np.arange(count, dtype=np.uint64) + np.uint64(band << 32)
+    found = _mixed(sums[ends[1:]] - sums[ends[:-1]] + _mixed(label)).view(np.int64)
+    filled = ends[1:] > ends[:-1]
+    shared = int(np.count_nonzero(filled)) - differ
+    return (found[filled], shared) if shared > 0 else (found, 1)
 
 
 def _keyed(percent: int):
     def key(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Keys of each set in its own band and in the next."""
         bands = SizeBands(percent)
         for rows in batches:
-            grams = rows.pop("grams")
-            yield rows.assign(keys=[range_keys(np.asarray(one), bands) if len(one) else [] for one in grams])
+            found = []
+            for grams in rows.pop("grams"):
+                band = int(bands.of(len(grams)))
+                both = [range_keys(np.asarray(grams), bands, one) for one in (band, band + 1)] if len(grams) else []
+                found.append([{"shared": shared, "keys": keys} for keys, shared in both if len(keys)])
+            yield rows.assign(bands=found)
 
     return key
 
 
+def _held_by_several(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of a sorted partition whose key comes twice or more, with their number as ``holders``.
+
+    The first and the last key may go on in other partitions: they stay and count as the most common.
+    """
+    first, held = None, None
+    for rows in batches:
+        if not len(rows):
+            continue
+        first = rows["key"].iloc[0] if first is None else first
+        rows = rows if held is None else pd.concat([held, rows], ignore_index=True)
+        open_key = rows["key"].to_numpy() == rows["key"].iloc[-1]
+        held, rows = rows[open_key], rows[~open_key]
+        holders = rows.groupby("key")["key"].transform("size").where(rows["key"] != first, MOST)
+        yield rows.assign(holders=holders)[holders > 1]
+    if held is not None:
+        yield held.assign(holders=MOST)
+
+
 def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pairs of next rows with equal keys; a partition's first and last row come as open ends (``key`` is set)."""
     last = None
@@ -129,10 +154,22 @@ def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _candidate_edges(sets: DataFrame) -> DataFrame:
-    """Edges that join all nodes with a key in common, without pairing them all."""
-    nodes = sets.where(F.size("keys") > 0).groupBy("node").agg(F.first("keys").alias("keys"))
-    keys = materialised(nodes.select("node", F.explode("keys").alias("key")), "ngram-keys")
-    ranged = keys.repartitionByRange("key", "node").sortWithinPartitions("key", "node")
+    """Edges that join all nodes with a telling key in common, without pairing them all.
+
+    Where linked sets share at least ``shared`` keys, each can leave out its ``shared - 1``
+    most common ones and still meets the other.  So passages that many documents quote
+    do not make candidates of them.
+    """
+    nodes = sets.where(F.size("bands") > 0).groupBy("node").agg(F.first("bands").alias("bands"))
+    keys = nodes.select("node", F.posexplode("bands").alias("band", "of")).select(
+        "node", "band", "of.shared", F.explode("of.keys").alias("key"))
+    several = keys.repartitionByRange("key", "node").sortWithinPartitions("key").mapInPandas(
+        _held_by_several, "node long, band int, shared int, key long, holders long")
+    ordered = materialised(several, "ngram-shared").groupBy("node", "band", "shared").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "key"))).alias("keys"))
+    telling = materialised(ordered.where(F.size("keys") >= F.col("shared")).select(
+        "node", F.explode(F.slice("keys.key", F.lit(1), F.size("keys") - F.col("shared") + 1)).alias("key")), "ngram-telling")
+    ranged = telling.repartitionByRange("key", "node").sortWithinPartitions("key", "node")
     found = materialised(ranged.select("key", "node").mapInPandas(_neighbours, "a long, b long, key long"), "ngram-pairs")
     ends = found.where("key is not null")
     across = ends.join(ends.groupBy("key").agg(F.min("a").alias("first")), "key").select("a", F.col("first").alias("b"))
@@ -223,7 +260,8 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     sized = grams.select(F.col("doc_id").cast("string"), F.xxhash64("_text").alias("version"),
                          F.xxhash64("grams").alias("node"), "grams")
     sets = materialised(sized.withColumn("n_shingles", F.size("grams").cast("long")).mapInPandas(
-        _keyed(percent), "doc_id string, version long, node long, n_shingles long, keys array<long>"), "ngram-sets")
+        _keyed(percent), "doc_id string, version long, node long, n_shingles long, "
+                         "bands array<struct<shared: int, keys: array<bigint>>>"), "ngram-sets")
     sets = sets.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
     families = materialised(connected_components(_candidate_edges(sets)), "ngram-families")
