@@ -10,46 +10,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Lookups smaller than this many rows are broadcast; larger ones are shuffle-joined.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
-                       bounded_by: DataFrame | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows of ``bounded_by`` (default
-    ``df``), a frame with at least as many rows as ``df`` -- typically the
-    scan that ``df`` deduplicates or filters -- so it needs no shuffle and
-    stays cheap however large the table turns out to be.  A table over the
-    bound is left to a shuffle join.
-    """
-    probe = df if bounded_by is None else bounded_by
-    if probe.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def broadcast_each_if_small(sides: dict[str, tuple[DataFrame, DataFrame]],
-                            max_rows: int = BROADCAST_ROW_LIMIT) -> dict[str, DataFrame]:
-    """``broadcast_if_small`` for several frames at once, their bounds counted in one job.
-
-    ``sides`` maps a name to ``(df, bounded_by)``.  Each bound contributes
-    at most ``max_rows + 1`` rows to one small count per name.
-    """
-    probes = [bound.limit(max_rows + 1).select(F.lit(name).alias("_side")) for name, (_, bound) in sides.items()]
-    union = probes[0]
-    for probe in probes[1:]:
-        union = union.unionByName(probe)
-    counts = {r["_side"]: r["n"] for r in union.groupBy("_side").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {name: F.broadcast(df) if counts.get(name, 0) <= max_rows else df for name, (df, _) in sides.items()}
-
-
-def small_lookup(df: DataFrame, keys: Sequence[str], max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """One row per key (smallest row as text), broadcast when the source has at most ``max_rows`` rows."""
-    return broadcast_if_small(pick_smallest_row(df, keys), max_rows, bounded_by=df)
-
-
 def text_order(columns: Iterable[str]) -> list[Column]:
     """Ordering that compares whole rows column by column as text, NULL first."""
     return [F.col(c).cast("string").asc_nulls_first() for c in columns]
@@ -70,23 +30,6 @@ def pick_smallest_row(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return pick_one(df, keys, text_order(df.columns))
 
 
-def site_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str | None = None,
-              how: str = "left") -> DataFrame:
-    """Join on an id plus ``dn``; the right side's key columns are dropped.
-
-    NULL ids never match.  ``right`` may be renamed beforehand to avoid clashes.
-    """
-    right_key = right_key or left_key
-    if left_key == right_key:
-        return left.join(right, [left_key, "dn"], how)
-    cond = (left[left_key] == right[right_key]) & (left["dn"] == right["dn"])
-    return left.join(right, cond, how).drop(right["dn"]).drop(right[right_key])
-
-
 def count_by(df: DataFrame, columns: Sequence[str], name: str = "num") -> DataFrame:
     """Row count per group; NULL is its own group."""
     return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(name))
-
-
-def rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    return df.withColumnsRenamed(mapping)

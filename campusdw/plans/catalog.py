@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from campusdw.operators.relational import broadcast_if_small, pick_one, pick_smallest_row, text_order
+from campusdw.operators.relational import pick_one, pick_smallest_row, text_order
 from campusdw.plans.loads import cleaned
 from campusdw.sources.tables import RawTables
 
@@ -33,9 +33,7 @@ def question_changes(questions: DataFrame) -> DataFrame:
     payload = [c for c in rows.columns if c not in ("questionid", "dn", "dt")]
     days = rows.select("dt").distinct()
     # The list of load days is tiny (one row per day), so one ordered window is cheap.
-    next_day = broadcast_if_small(
-        days.withColumn("next_dt", F.lead("dt").over(Window.orderBy("dt"))).where(F.col("next_dt").isNotNull()),
-        100_000)
+    next_day = days.withColumn("next_dt", F.lead("dt").over(Window.orderBy("dt"))).where(F.col("next_dt").isNotNull())
     body = F.struct(*payload)
     before = rows.join(next_day, "dt").select("questionid", "dn", F.col("next_dt").alias("dt"),
                                              body.alias("_old"))

@@ -15,18 +15,15 @@ many days joins each day's dumps only with each other:
   paper is missing drop out
 - question: questions + question types (inner)
 
-``answer_detail_wide`` star-joins the answers to the five dimensions.  The
-chapter dimension is joined on the chapter alone, so an answer repeats once
-per point-question link of its chapter, and again per course subject and
-per paper center; reports over the wide detail count these rows.
-
-Small lookups are broadcast after a bounded row check.  The star join
-expects materialised dimensions (the day's dimension tables as written by
-``runs.write_quiz_dimensions``), so its bounded row probe of each
-dimension is a cheap scan: a dimension within the bound is broadcast and
-the fact is never shuffled for it, and a larger one is left to a shuffle
-join in which AQE splits the hot paper view.  The joins that can fan out
-run last, so fewer rows travel through the earlier ones.
+``answer_detail_wide`` star-joins the answers to the five dimensions.  Chapter
+columns are joined on the chapter, point columns on the chapter and the
+question, so an answer repeats only for each point of its own question, and for
+each course subject and paper center.  Reports over the wide detail count
+these rows.
+
+Spark broadcasts the sides below its size threshold and splits the hot paper
+view where a larger one needs a shuffle join.  The day run writes the dimensions
+first and joins the written tables, whose sizes Spark knows.
 """
 
 from __future__ import annotations
@@ -34,16 +31,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campusdw.operators.relational import broadcast_each_if_small, broadcast_if_small
-
 DAY_KEYS = ["dn", "dt"]
 
-# Lookups with at most this many rows per scan are broadcast.
-LOOKUP_BROADCAST_ROWS = 200_000
-
-# A materialised dimension (up to 40 columns) with at most this many rows is broadcast into the star join.
-DIMENSION_BROADCAST_ROWS = 500_000
-
 CHAPTER_DIMENSION_COLUMNS = [
     "chapterid", "chapterlistid", "chaptername", "sequence", "showstatus", "status", "chapter_creator",
     "chapter_createtime", "chapter_courseid", "chapternum", "chapterallnum", "outchapterid", "chapterlistname",
@@ -111,21 +100,6 @@ def _pick(df: DataFrame, columns: list[str], renames: dict[str, str] | None = No
 DIMENSION_NAMES = ("chapter", "course", "major", "paper", "question")
 
 
-def spread_before_fan_out(fact: DataFrame) -> DataFrame:
-    """Spread the (narrow) fact over at least ``spark.sql.shuffle.partitions`` tasks.
-
-    The broadcast star join multiplies each answer by its chapter's
-    point-question links, subjects and centers, all inside the tasks that
-    read the fact.  A round-robin shuffle of the narrow fact rows, taken
-    only when the scan gives fewer tasks than a shuffle stage, keeps the
-    multiplied output spread evenly, whatever key is hot.
-    """
-    target = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if fact.rdd.getNumPartitions() < target:
-        return fact.repartition(target)
-    return fact
-
-
 # Lookup log -> the columns a dimension takes from it (its join key first).
 LOOKUP_COLUMNS = {
     "chapter_lists": ["chapterlistid", "status", "chapterallnum", "chapterlistname"],
@@ -142,27 +116,18 @@ LOOKUP_COLUMNS = {
 }
 
 
-def lookup_sides(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The lookups present in ``tables``, each broadcast only if its rows are within the bound (one job)."""
-    present = {log: (_pick(tables[log], cols), tables[log]) for log, cols in LOOKUP_COLUMNS.items() if log in tables}
-    return broadcast_each_if_small(present, LOOKUP_BROADCAST_ROWS)
-
-
-def _lookup(log: str, df: DataFrame, checked: dict[str, DataFrame] | None) -> DataFrame:
-    """A lookup side: taken from ``checked`` when given, else broadcast after its own bounded row check."""
-    if checked is not None:
-        return checked[log]
-    return broadcast_if_small(_pick(df, LOOKUP_COLUMNS[log]), LOOKUP_BROADCAST_ROWS, bounded_by=df)
+def _lookup(log: str, df: DataFrame) -> DataFrame:
+    return _pick(df, LOOKUP_COLUMNS[log])
 
 
 def chapter_dimension(chapters: DataFrame, chapter_lists: DataFrame, points: DataFrame,
-                      point_questions: DataFrame, checked: dict[str, DataFrame] | None = None) -> DataFrame:
+                      point_questions: DataFrame) -> DataFrame:
     """Chapters with their list, points and point-question links (all inner joins)."""
     chapter = _pick(chapters, ["chapterid", "chapterlistid", "chaptername", "sequence", "showstatus", "creator",
                                "createtime", "courseid", "chapternum", "outchapterid"],
                     {"creator": "chapter_creator", "createtime": "chapter_createtime",
                      "courseid": "chapter_courseid"})
-    lists = _lookup("chapter_lists", chapter_lists, checked)
+    lists = _lookup("chapter_lists", chapter_lists)
     point = _pick(points, ["chapterid", "pointid", "pointname", "pointyear", "chapter", "excisenum", "pointlistid",
                            "pointdescribe", "pointlevel", "typelist", "score", "thought", "remid", "pointnamelist",
                            "typelistids", "pointlist"], {"score": "point_score"})
@@ -173,35 +138,33 @@ def chapter_dimension(chapters: DataFrame, chapter_lists: DataFrame, points: Dat
             .select(*CHAPTER_DIMENSION_COLUMNS))
 
 
-def course_dimension(site_courses: DataFrame, courses: DataFrame, course_subjects: DataFrame,
-                     checked: dict[str, DataFrame] | None = None) -> DataFrame:
+def course_dimension(site_courses: DataFrame, courses: DataFrame, course_subjects: DataFrame) -> DataFrame:
     """Site courses with their course and its subjects (inner joins on ``courseid``)."""
     site_course = _pick(site_courses, ["sitecourseid", "siteid", "courseid", "sitecoursename", "coursechapter",
                                        "sequence", "status", "creator", "createtime", "helppaperstatus",
                                        "servertype", "boardid", "showstatus"],
                         {"creator": "sitecourse_creator", "createtime": "sitecourse_createtime"})
-    course = _lookup("courses", courses, checked)
-    subjects = _lookup("course_subjects", course_subjects, checked)
+    course = _lookup("courses", courses)
+    subjects = _lookup("course_subjects", course_subjects)
     return (site_course.join(course, ["courseid", *DAY_KEYS])
             .join(subjects, ["courseid", *DAY_KEYS])
             .select(*COURSE_DIMENSION_COLUMNS))
 
 
-def major_dimension(majors: DataFrame, quiz_websites: DataFrame, businesses: DataFrame,
-                    checked: dict[str, DataFrame] | None = None) -> DataFrame:
+def major_dimension(majors: DataFrame, quiz_websites: DataFrame, businesses: DataFrame) -> DataFrame:
     """Majors with the quiz website of their ``siteid`` and their business line (inner joins)."""
     major = _pick(majors, ["majorid", "businessid", "siteid", "majorname", "shortname", "status", "sequence",
                            "creator", "createtime"],
                   {"creator": "major_creator", "createtime": "major_createtime"})
-    website = _lookup("quiz_websites", quiz_websites, checked)
-    business = _lookup("businesses", businesses, checked)
+    website = _lookup("quiz_websites", quiz_websites)
+    business = _lookup("businesses", businesses)
     return (major.join(website, ["siteid", *DAY_KEYS])
             .join(business, ["businessid", *DAY_KEYS])
             .select(*MAJOR_DIMENSION_COLUMNS))
 
 
 def paper_dimension(paper_views: DataFrame, center_papers: DataFrame, centers: DataFrame,
-                    papers: DataFrame, checked: dict[str, DataFrame] | None = None) -> DataFrame:
+                    papers: DataFrame) -> DataFrame:
     """Paper views with their centers (left joins, kept without one) and their paper (inner join)."""
     view = _pick(paper_views, ["paperviewid", "paperid", "paperviewname", "paperparam", "openstatus",
                                "explainurl", "iscontest", "contesttime", "conteststarttime", "contestendtime",
@@ -209,44 +172,38 @@ def paper_dimension(paper_views: DataFrame, center_papers: DataFrame, centers: D
                                "modifystatus", "description", "paperuse", "paperdifficult", "testreport",
                                "paperuseshow"],
                  {"creator": "paper_view_creator", "createtime": "paper_view_createtime"})
-    links = _lookup("center_papers", center_papers, checked)
-    center = _lookup("centers", centers, checked)
-    paper = _lookup("papers", papers, checked)
+    links = _lookup("center_papers", center_papers)
+    center = _lookup("centers", centers)
+    paper = _lookup("papers", papers)
     return (view.join(paper, ["paperid", *DAY_KEYS])
             .join(links, ["paperviewid", *DAY_KEYS], "left")
             .join(center, ["centerid", *DAY_KEYS], "left")
             .select(*PAPER_DIMENSION_COLUMNS))
 
 
-def question_dimension(questions: DataFrame, question_types: DataFrame,
-                       checked: dict[str, DataFrame] | None = None) -> DataFrame:
+def question_dimension(questions: DataFrame, question_types: DataFrame) -> DataFrame:
     """Questions with their question type (inner join on ``questypeid``; ``quesviewtype`` is the question's)."""
     question = _pick(questions, QUESTION_DIMENSION_COLUMNS[:22])
-    types = _lookup("question_types", question_types, checked)
+    types = _lookup("question_types", question_types)
     return question.join(types, ["questypeid", *DAY_KEYS]).select(*QUESTION_DIMENSION_COLUMNS)
 
 
 def quiz_dimensions(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """All five dimensions from cleaned catalogs and lookups keyed by raw log name.
-
-    The nine small lookups are size-checked together in one job.
-    """
+    """All five dimensions from cleaned catalogs and lookups keyed by raw log name."""
     t = tables
-    checked = lookup_sides(t)
     return {
-        "chapter": chapter_dimension(t["chapters"], t["chapter_lists"], t["points"], t["point_questions"], checked),
-        "course": course_dimension(t["site_courses"], t["courses"], t["course_subjects"], checked),
-        "major": major_dimension(t["majors"], t["quiz_websites"], t["businesses"], checked),
-        "paper": paper_dimension(t["paper_views"], t["center_papers"], t["centers"], t["papers"], checked),
-        "question": question_dimension(t["questions"], t["question_types"], checked),
+        "chapter": chapter_dimension(t["chapters"], t["chapter_lists"], t["points"], t["point_questions"]),
+        "course": course_dimension(t["site_courses"], t["courses"], t["course_subjects"]),
+        "major": major_dimension(t["majors"], t["quiz_websites"], t["businesses"]),
+        "paper": paper_dimension(t["paper_views"], t["center_papers"], t["centers"], t["papers"]),
+        "question": question_dimension(t["questions"], t["question_types"]),
     }
 
 
 def answer_detail_wide(answers: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
-    """Cleaned answers star-joined to the five dimensions on id + dn + dt (all inner joins).
+    """Cleaned answers star-joined to the five dimensions on id + dn + dt.
 
-    ``dimensions`` should be materialised tables (scans), since each one is
-    probed for its size before it is joined.
+    An answer whose question has no point keeps NULL point columns; the other joins are inner.
 
     The fact's ``paperid`` gives way to the paper dimension's, its
     ``question_answer`` flag becomes ``user_question_answer``, and
@@ -288,18 +245,16 @@ def answer_detail_wide(answers: DataFrame, dimensions: dict[str, DataFrame]) ->
                     "showstatus", "coursename", "isadvc", "courseeduid", "edusubjectid"],
                    {"sequence": "course_sequence", "status": "course_status",
                     "sitecourse_creator": "course_creator", "sitecourse_createtime": "course_createtime"})
-    chapter = _pick(dimensions["chapter"],
-                    ["chapterid", "chapterlistid", "chaptername", "chapternum", "chapterallnum", "outchapterid",
-                     "chapterlistname", "pointid", "questype", "pointname", "pointyear", "chapter", "excisenum",
-                     "pointlistid", "pointdescribe", "pointlevel", "typelist", "point_score", "thought", "remid",
-                     "pointnamelist", "typelistids", "pointlist"])
-    keys = {"question": "questionid", "major": "majorid", "paper": "paperviewid", "course": "sitecourseid",
-            "chapter": "chapterid"}
-    # Each dimension is broadcast only if its table holds at most the bound; all five counted in one job.
-    sides = broadcast_each_if_small({"question": (question, question), "major": (major, major),
-                                     "paper": (paper, paper), "course": (course, course),
-                                     "chapter": (chapter, chapter)}, DIMENSION_BROADCAST_ROWS)
-    wide = spread_before_fan_out(fact)
-    for name, key in keys.items():
-        wide = wide.join(sides[name], [key, *DAY_KEYS])
-    return wide.select(*WIDE_DETAIL_COLUMNS)
+    chapter = _pick(dimensions["chapter"], ["chapterid", "chapterlistid", "chaptername", "chapternum", "chapterallnum",
+                                            "outchapterid", "chapterlistname"]).distinct()
+    points = _pick(dimensions["chapter"],
+                   ["chapterid", "questionid", "pointid", "questype", "pointname", "pointyear", "chapter", "excisenum",
+                    "pointlistid", "pointdescribe", "pointlevel", "typelist", "point_score", "thought", "remid",
+                    "pointnamelist", "typelistids", "pointlist"])
+    return (fact.join(question, ["questionid", *DAY_KEYS])
+            .join(major, ["majorid", *DAY_KEYS])
+            .join(paper, ["paperviewid", *DAY_KEYS])
+            .join(course, ["sitecourseid", *DAY_KEYS])
+            .join(chapter, ["chapterid", *DAY_KEYS])
+            .join(points, ["chapterid", "questionid", *DAY_KEYS], "left")
+            .select(*WIDE_DETAIL_COLUMNS))

@@ -13,15 +13,13 @@ from pyspark.sql import functions as F
 
 from campusdw.functions import day_to_date
 from campusdw.operators.history import HISTORY_COLUMNS, OPEN_END, build_versions, merge_history, versions_as_of
-from campusdw.operators.relational import broadcast_if_small
 from campusdw.plans.loads import cleaned
 from campusdw.sources.tables import RawTables
 
 
 def tiered_payments(payments: DataFrame, tiers: DataFrame) -> DataFrame:
     """Payment rows inner-joined to their tier on (vip_id, dn); unknown or NULL tiers drop out."""
-    lookup = broadcast_if_small(tiers.select(
-        F.col("vip_id").alias("tier_id"), F.col("dn").alias("tier_dn"), "vip_level", "next_level"))
+    lookup = tiers.select(F.col("vip_id").alias("tier_id"), F.col("dn").alias("tier_dn"), "vip_level", "next_level")
     joined = payments.join(lookup, (F.col("vip_id") == F.col("tier_id")) & (F.col("dn") == F.col("tier_dn")))
     return joined.select("uid", "paymoney", "siteid", "vip_id", "vip_level", "next_level", "dt", "dn")
 
@@ -44,8 +42,8 @@ def history_from_payments(payments: DataFrame, tiers: DataFrame) -> DataFrame:
 
 
 def _load_dates(days: DataFrame) -> DataFrame:
-    """Distinct load days as dates; one row per calendar day, so small and checked before broadcast."""
-    return broadcast_if_small(days.select(day_to_date(F.col("dt")).alias("as_of")).distinct(), 100_000)
+    """Distinct load days as dates; one row per calendar day, so small."""
+    return days.select(day_to_date(F.col("dt")).alias("as_of")).distinct()
 
 
 def _spread(history: DataFrame, first: str, last_col: F.Column, days: DataFrame) -> DataFrame:

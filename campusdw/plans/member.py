@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from campusdw.functions import rounded_share
 from campusdw.operators.ranking import top_rows
-from campusdw.operators.relational import (broadcast_each_if_small, broadcast_if_small, count_by, pick_one,
-                                           pick_smallest_row, text_order)
+from campusdw.operators.relational import count_by, pick_one, pick_smallest_row, text_order
 from campusdw.plans.loads import cleaned
 from campusdw.sources.sinks import overwrite_partitions, write_sorted
 from campusdw.sources.tables import RawTables
@@ -53,11 +52,6 @@ class MemberInputs:
         return cls(*(cleaned(spark, root, log) for log in
                      ("members", "registrations", "base_ads", "base_websites", "payments", "vip_levels")))
 
-    @classmethod
-    def from_warehouse(cls, spark: SparkSession, warehouse: str) -> "MemberInputs":
-        tables = ("member", "member_regtype", "base_ad", "base_website", "payment", "vip_level")
-        return cls(*(spark.read.parquet(f"{warehouse}/{t}") for t in tables))
-
 
 def latest_registrations(registrations: DataFrame) -> DataFrame:
     """One registration per (uid, dn): greatest dt, then the smallest row as text."""
@@ -76,19 +70,13 @@ def _tier_rows(tiers: DataFrame) -> DataFrame:
     )
 
 
-def _tier_lookup(tiers: DataFrame) -> DataFrame:
-    """The tier rows, checked small (on the tier scan) before broadcast."""
-    return broadcast_if_small(_tier_rows(tiers), bounded_by=tiers)
-
-
-def payment_summary(payments: DataFrame, tiers: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
+def payment_summary(payments: DataFrame, tiers: DataFrame) -> DataFrame:
     """Per (uid, dn) over every payment: total paid and the tiers those payments name.
 
     Tier names and times are text maxima (start time the minimum); the
     remaining tier columns come from the lowest matched ``vip_id``.
-    ``lookup`` is the prepared tier lookup, when the caller already checked it.
     """
-    lookup = _tier_lookup(tiers) if lookup is None else lookup
+    lookup = _tier_rows(tiers)
     joined = payments.select("uid", "dn", "paymoney", "vip_id").join(
         lookup, (F.col("vip_id") == F.col("tier_id")) & (F.col("dn") == F.col("tier_dn")), "left")
     summary = joined.groupBy("uid", "dn").agg(
@@ -115,15 +103,11 @@ def member_profiles(inputs: MemberInputs, day: str | None = None) -> DataFrame:
     reg = latest_registrations(inputs.registrations).select(
         "uid", "dn", "appkey", "appregurl", "bdp_uuid", F.col("createtime").alias("reg_createtime"),
         "domain", "isranreg", "regsource", "regsourcename", "websiteid")
-    one_ad = pick_smallest_row(inputs.ads, ["adid", "dn"]).select("adid", F.col("dn").alias("ad_dn"), "adname")
-    one_site = pick_smallest_row(inputs.websites, ["siteid", "dn"]).select(
+    ads = pick_smallest_row(inputs.ads, ["adid", "dn"]).select("adid", F.col("dn").alias("ad_dn"), "adname")
+    sites = pick_smallest_row(inputs.websites, ["siteid", "dn"]).select(
         "siteid", F.col("dn").alias("site_dn"), "sitename", "siteurl", F.col("delete").alias("site_delete"),
         F.col("createtime").alias("site_createtime"), F.col("creator").alias("site_creator"))
-    # The three lookups are broadcast only if their scans are within the bound, counted in one job.
-    small = broadcast_each_if_small({"ads": (one_ad, inputs.ads), "sites": (one_site, inputs.websites),
-                                     "tiers": (_tier_rows(inputs.tiers), inputs.tiers)})
-    ads, sites = small["ads"], small["sites"]
-    pay = payment_summary(inputs.payments, inputs.tiers, small["tiers"])
+    pay = payment_summary(inputs.payments, inputs.tiers)
     profile = (
         members.join(reg, ["uid", "dn"], "left")
         .join(ads, (F.col("ad_id") == F.col("adid")) & (F.col("dn") == F.col("ad_dn")), "left")
@@ -162,14 +146,6 @@ def registration_count(profile: DataFrame, column: str) -> DataFrame:
     return count_by(profile, [column, "dt", "dn"]).select(column, "num", "dt", "dn")
 
 
-def registration_counts_long(profile: DataFrame) -> DataFrame:
-    """All six registration counts from one pass: (report, value, num, dt, dn)."""
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("report"), F.col(c).cast("string").alias("value"))
-                                for c in REPORT_COLUMNS]))
-    long = profile.select(pairs.alias("p"), "dt", "dn").select("p.report", "p.value", "dt", "dn")
-    return count_by(long, ["report", "value", "dt", "dn"]).select("report", "value", "num", "dt", "dn")
-
-
 def top_payers(profile: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` highest paying profile rows per (dn, memberlevel) across all days.
 
@@ -287,11 +263,6 @@ def top_payers_job(spark: SparkSession, root: str) -> DataFrame:
     return top_payers(_all_profiles(spark, root))
 
 
-def registration_reports_daily(spark: SparkSession, root: str) -> DataFrame:
-    """The six registration counts in long form over every profile day."""
-    return registration_counts_long(_all_profiles(spark, root))
-
-
 def member_spend_by_channel(spark: SparkSession, root: str) -> DataFrame:
     """Members, payers and total paid per channel, load day and site."""
     return spend_by_channel(_all_profiles(spark, root))
@@ -326,9 +297,3 @@ def write_registration_reports(spark: SparkSession, profile: DataFrame, out: str
         write_sorted(top_payers(needed), f"{out}/register_top3_member_pay", ["memberlevel", "rownumber"])
     finally:
         needed.unpersist()
-
-
-def upsert_current_members(spark: SparkSession, current: DataFrame | None, day_rows: DataFrame) -> DataFrame:
-    """Upsert a day's masked member rows into the current table (returned; caller stages the write)."""
-    rows = day_rows if current is None else current.unionByName(day_rows)
-    return current_members(rows)

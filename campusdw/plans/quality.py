@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusdw.functions import day_to_date, parse_decimal
-from campusdw.operators.relational import broadcast_each_if_small, broadcast_if_small
 from campusdw.sources.tables import RawTables
 
 # Java regular expressions anchor with \z so a trailing line break never passes.
@@ -22,8 +21,8 @@ def _flag_count(flag: Column) -> Column:
 
 
 def _key_flag(keys: DataFrame, name: str) -> DataFrame:
-    """Distinct lookup keys with a marker column, checked small (on the keys' scan) before broadcast."""
-    return broadcast_if_small(keys.distinct().withColumn(name, F.lit(True)), bounded_by=keys)
+    """Distinct lookup keys with a marker column."""
+    return keys.distinct().withColumn(name, F.lit(True))
 
 
 def member_quality(members: DataFrame, ads: DataFrame) -> DataFrame:
@@ -84,13 +83,9 @@ def orphans(answers: DataFrame, catalogs: dict[str, DataFrame]) -> DataFrame:
     """Answers lacking a same-site catalog row in at least one catalog, with the catalogs missed."""
     out = answers.select("userid", "paperviewid", "questionid", "sitecourseid", "chapterid", "majorid",
                          "lasttime", "dt", "dn")
-    # Each catalog's keys are broadcast only if its scan is within the bound; all five counted in one job.
-    keys = broadcast_each_if_small(
-        {label: (catalogs[raw].select(id_col, "dn").distinct().withColumn(f"_has_{label}", F.lit(True)),
-                 catalogs[raw]) for label, raw, id_col in ORPHAN_CHECKS}, 2_000_000)
     flags = []
     for label, raw, id_col in ORPHAN_CHECKS:
-        out = out.join(keys[label], [id_col, "dn"], "left")
+        out = out.join(_key_flag(catalogs[raw].select(id_col, "dn"), f"_has_{label}"), [id_col, "dn"], "left")
         flags.append(F.when(F.col(f"_has_{label}").isNull(), F.lit(label)))
     missing = F.array_compact(F.array(*flags))
     result = out.select("userid", "paperviewid", "questionid", "sitecourseid", "chapterid", "majorid",

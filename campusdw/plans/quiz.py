@@ -2,9 +2,8 @@
 
 The answer detail joins each answer of a load day to that day's site
 course, chapter, major, paper view and question rows of the same site.
-Catalog dumps are deduplicated first, and each is broadcast only after a
-bounded row check; larger ones are shuffle-joined with AQE splitting the
-hot paper view.  Reports count detail rows (repeats and fan-out included).
+Catalog dumps are deduplicated first; Spark broadcasts those below its size
+threshold and shuffle-joins larger ones, with AQE splitting the hot paper view.  Reports count detail rows (repeats and fan-out included).
 """
 
 from __future__ import annotations
@@ -13,10 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campusdw.functions import rounded_mean, rounded_share, score_band
-from campusdw.operators.ranking import top_dense_rank
-from campusdw.operators.relational import broadcast_each_if_small
+from campusdw.operators.ranking import attach_dense_rank
 from campusdw.operators.text import join_sorted_text
-from campusdw.plans.loads import clean, cleaned, raw_day
+from campusdw.plans.loads import cleaned
 from campusdw.sources.tables import RawTables
 
 DETAIL_COLUMNS = [
@@ -39,8 +37,6 @@ CATALOGS = {
                   {"answer": "question_answer", "score": "question_score"}),
 }
 
-CATALOG_BROADCAST_ROWS = 2_000_000
-
 
 def _catalog_side(catalog: DataFrame, name: str, keys: list[str]) -> DataFrame:
     """A deduplicated catalog cut to the columns the detail needs."""
@@ -48,8 +44,7 @@ def _catalog_side(catalog: DataFrame, name: str, keys: list[str]) -> DataFrame:
     return catalog.select(id_col, *keys, *[F.col(c).alias(renames.get(c, c)) for c in cols])
 
 
-def answer_detail(answers: DataFrame, catalogs: dict[str, DataFrame],
-                  bounds: dict[str, DataFrame] | None = None) -> DataFrame:
+def answer_detail(answers: DataFrame, catalogs: dict[str, DataFrame]) -> DataFrame:
     """Star-join cleaned answers to the five deduplicated catalogs on id + dn + dt.
 
     An answer without a match in any catalog is dropped; a match to several
@@ -59,26 +54,18 @@ def answer_detail(answers: DataFrame, catalogs: dict[str, DataFrame],
     detail = answers.select(
         "userid", "paperviewid", "chapterid", "sitecourseid", "questionid", "majorid", "useranswer", "istrue",
         F.col("question_answer").alias("user_question_answer"), "score", "spendtime", "lasttime", "dt", "dn")
-    # Each catalog side is broadcast only if its scan holds at most the bound; all five counted in one job.
-    sides = broadcast_each_if_small(
-        {name: (_catalog_side(catalogs[name], name, keys), (bounds or {}).get(name, catalogs[name]))
-         for name in CATALOGS}, CATALOG_BROADCAST_ROWS)
     for name, (id_col, _, _) in CATALOGS.items():
-        detail = detail.join(sides[name], [id_col, *keys], "inner")
+        detail = detail.join(_catalog_side(catalogs[name], name, keys), [id_col, *keys], "inner")
     return detail.select(*DETAIL_COLUMNS)
 
 
-def quiz_day_inputs(spark: SparkSession, root: str,
-                    day: str | None) -> tuple[DataFrame, dict[str, DataFrame], dict[str, DataFrame]]:
-    """Cleaned answers, cleaned catalogs and the catalogs' raw scans, each cut to ``day`` (or every day).
+def quiz_day_inputs(spark: SparkSession, root: str, day: str | None) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Cleaned answers and cleaned catalogs, each cut to ``day`` (or every day).
 
-    Exact repeated catalog rows are dropped before cleaning, so they count
-    once; the raw scans bound the catalogs' sizes for the broadcast checks.
+    Exact repeated catalog rows are dropped before cleaning, so they count once.
     """
     answers = cleaned(spark, root, "answers", day)
-    scans = {name: raw_day(spark, root, name, day) for name in CATALOGS}
-    catalogs = {name: clean(name, scan.distinct()) for name, scan in scans.items()}
-    return answers, catalogs, scans
+    return answers, {name: cleaned(spark, root, name, day, distinct=True) for name in CATALOGS}
 
 
 def paper_stats(detail: DataFrame, by: list[str]) -> DataFrame:
@@ -173,13 +160,15 @@ def chapter_accuracy(detail: DataFrame, day: str) -> DataFrame:
 
 def top_scores(detail: DataFrame, day: str, k: int = 3) -> DataFrame:
     """Rows holding one of the ``k`` highest distinct scores per paper view (all sites)."""
-    ranked = top_dense_rank(detail, ["paperviewid"], F.col("score").desc_nulls_last(), k)
+    ranked = attach_dense_rank(detail, ["paperviewid"], "score", F.col("score").desc_nulls_last()).where(
+        F.col("rank") <= k)
     return ranked.select(*RANK_COLUMNS[:-2], F.lit(day).alias("dt"), "dn")
 
 
 def bottom_scores(detail: DataFrame, day: str, k: int = 3) -> DataFrame:
     """Rows holding one of the ``k`` lowest distinct scores per paper view; NULL ranks first."""
-    ranked = top_dense_rank(detail, ["paperviewid"], F.col("score").asc_nulls_first(), k)
+    ranked = attach_dense_rank(detail, ["paperviewid"], "score", F.col("score").asc_nulls_first()).where(
+        F.col("rank") <= k)
     return ranked.select(*RANK_COLUMNS[:-2], F.lit(day).alias("dt"), "dn")
 
 
@@ -212,8 +201,7 @@ def _day(spark: SparkSession, root: str, day: str | None) -> str:
 
 def _detail(spark: SparkSession, root: str, day: str | None) -> tuple[DataFrame, str]:
     d = _day(spark, root, day)
-    answers, catalogs, scans = quiz_day_inputs(spark, root, d)
-    return answer_detail(answers, catalogs, scans), d
+    return answer_detail(*quiz_day_inputs(spark, root, d)), d
 
 
 def answer_detail_daily(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
@@ -223,8 +211,7 @@ def answer_detail_daily(spark: SparkSession, root: str, day: str | None = None)
 
 def answer_detail_backfill(spark: SparkSession, root: str) -> DataFrame:
     """The answer detail of every load day, each day joined to its own catalog dump."""
-    answers, catalogs, scans = quiz_day_inputs(spark, root, None)
-    return answer_detail(answers, catalogs, scans)
+    return answer_detail(*quiz_day_inputs(spark, root, None))
 
 
 def _report(fn):
@@ -245,7 +232,6 @@ question_accuracy_job = _report(question_accuracy)
 question_accuracy_by_chapter = _report(chapter_accuracy)
 top_scores_job = _report(top_scores)
 bottom_scores_job = _report(bottom_scores)
-exam_reports_daily = _report(exam_report)
 paper_report_card = _report(report_card)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from campusdw.operators.history import HISTORY_COLUMNS, merge_history
 from campusdw.plans import dimensions, history, member, quiz
-from campusdw.plans.loads import LOADS, load_log, write_clean
+from campusdw.plans.loads import LOADS, cleaned, load_log, write_clean
 from campusdw.session import work_folder
 from campusdw.sources.sinks import overwrite_partitions, write_sorted
 from campusdw.sources.specs import CLEAN_TABLES, LOOKUP_LOGS, raw_schema
@@ -148,13 +148,13 @@ def _finish_history(spark: SparkSession, path: str) -> None:
         _record_history(spark, path, row.staged, done=True)
 
 
-def registration_counts_of_day(spark: SparkSession, warehouse: str, day: str) -> DataFrame:
-    """The six written registration count tables for one day, in long form."""
+def registration_counts(spark: SparkSession, reports: str) -> DataFrame:
+    """The six written registration count tables in long form."""
     frames = []
     for column, table in REPORT_TABLES.items():
         t = spark.read.schema(f"{column} string, num bigint, dt string, dn string").parquet(
-            f"{warehouse}/reports/{table}")
-        frames.append(t.where(F.col("dt") == day).select(
+            f"{reports}/{table}")
+        frames.append(t.select(
             F.lit(column).alias("report"), F.col(column).alias("value"), "num", "dt", "dn"))
     out = frames[0]
     for f in frames[1:]:
@@ -162,6 +162,10 @@ def registration_counts_of_day(spark: SparkSession, warehouse: str, day: str) ->
     return out
 
 
+def registration_counts_of_day(spark: SparkSession, warehouse: str, day: str) -> DataFrame:
+    return registration_counts(spark, f"{warehouse}/reports").where(F.col("dt") == day)
+
+
 def run_quiz_day(spark: SparkSession, raw_root: str, warehouse: str, day: str, with_lookups: bool = False) -> None:
     """Quiz side of one load day: six loads, the answer detail and the seven exam reports.
 
@@ -205,19 +209,25 @@ EXAM_REPORT_DDL = ("paperviewid bigint, paperviewname string, avgscore decimal(4
                    "maxscore decimal(10,1), minscore decimal(10,1), dt string, dn string")
 
 
+def written_exam_report(spark: SparkSession, reports: str, day: str) -> DataFrame:
+    """Paper averages and score ranges of a day as written."""
+    return spark.read.schema(EXAM_REPORT_DDL).parquet(f"{reports}/paper_avg_time_and_score").where(F.col("dt") == day)
+
+
 # ---------------------------------------------------------------- jobs over raw tables
 
 def member_day_run(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
     """Run the member side for a load day (default: the latest) into a fresh warehouse.
 
-    The warehouse is first loaded with every day's logs, as a running
-    warehouse would hold them; the day run then reloads its day, rebuilds
-    the profile and history and rewrites the reports.  Returns the written
+    The warehouse is first loaded with the other days' logs, as a running
+    warehouse would hold them; the day run then loads its day, builds
+    the profile and history and writes the reports.  Returns the written
     registration counts of the day.
     """
     d = day or RawTables(spark, root).latest_day("members")
     warehouse = work_folder(spark, "member-warehouse")
-    load_logs(spark, root, warehouse, MEMBER_LOGS, None)
+    for log in ("members", "registrations", "payments"):
+        write_clean(cleaned(spark, root, log).where(~F.col("dt").eqNullSafe(d)), warehouse, log)
     run_member_day(spark, root, warehouse, d)
     return registration_counts_of_day(spark, warehouse, d)
 
@@ -230,5 +240,20 @@ def quiz_day_run(spark: SparkSession, root: str, day: str | None = None) -> Data
     d = day or RawTables(spark, root).latest_day("answers")
     warehouse = work_folder(spark, "quiz-warehouse")
     run_quiz_day(spark, root, warehouse, d)
-    return spark.read.schema(EXAM_REPORT_DDL).parquet(f"{warehouse}/reports/paper_avg_time_and_score").where(
-        F.col("dt") == d)
+    return written_exam_report(spark, f"{warehouse}/reports", d)
+
+
+def registration_reports_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Write the six registration counts and the top payers over every profile day; return the counts in long form."""
+    reports = work_folder(spark, "registration-reports")
+    profile = member.member_profiles(member.MemberInputs.from_raw(spark, root))
+    member.write_registration_reports(spark, profile, reports)
+    return registration_counts(spark, reports)
+
+
+def exam_reports_daily(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """Write the seven exam reports of a load day (default: the latest); return the averages and score ranges."""
+    d = day or RawTables(spark, root).latest_day("answers")
+    reports = work_folder(spark, "exam-reports")
+    write_exam_reports(quiz.answer_detail_daily(spark, root, d), d, reports)
+    return written_exam_report(spark, reports, d)

@@ -143,13 +143,13 @@ def test_course_major_question_dimensions_take_columns_from_the_right_side(quiz_
         "questions.quesviewtype", "question_types.description", "questions.status", Decimal("5.0"))
 
 
-def test_wide_detail_repeats_per_point_question_link_and_subject(quiz_tables):
+def test_wide_detail_repeats_per_subject_but_not_for_other_questions_of_the_chapter(quiz_tables):
     dims = dimensions.quiz_dimensions(quiz_tables)
     wide = dimensions.answer_detail_wide(quiz_tables["answers"], dims)
     assert wide.columns == dimensions.WIDE_DETAIL_COLUMNS and len(wide.columns) == 119
     rows = wide.collect()
-    # 3 point-question links x 2 course subjects x 1 center
-    assert len(rows) == 6
+    # 1 point of the answer's own question x 2 course subjects x 1 center; the chapter's other 2 questions add nothing
+    assert len(rows) == 2
     assert {(r.userid, r.dn, r.dt) for r in rows} == {(7, "webA", DAY)}
     r = rows[0]
     assert (r.paperid, r.courseid, r.siteid, r.score, r.question_answer, r.user_question_answer) == (
@@ -163,6 +163,13 @@ def test_wide_detail_repeats_per_point_question_link_and_subject(quiz_tables):
         "site_courses.creator", 1, 3, "point_questions.questype")
 
 
+def test_wide_detail_keeps_answers_whose_question_has_no_point(spark, quiz_tables):
+    links = quiz_tables["point_questions"].where("questionid != 50")
+    dims = dimensions.quiz_dimensions(quiz_tables | {"point_questions": links})
+    rows = dimensions.answer_detail_wide(quiz_tables["answers"], dims).collect()
+    assert [(r.userid, r.chapterlistid, r.pointid) for r in rows] == [(7, 1, None)] * 2
+
+
 def test_dimension_day_run_writes_tables_and_reruns_idempotently(spark, quiz_tables):
     from campusdw.plans import runs
     from campusdw.session import work_folder
@@ -171,7 +178,7 @@ def test_dimension_day_run_writes_tables_and_reruns_idempotently(spark, quiz_tab
     runs.run_quiz_dimension_day(spark, quiz_tables, warehouse, DAY)
     runs.run_quiz_dimension_day(spark, quiz_tables, warehouse, DAY)
     wide = spark.read.parquet(f"{warehouse}/answer_detail_wide")
-    assert wide.count() == 6
+    assert wide.count() == 2
     counts = {name: spark.read.parquet(f"{warehouse}/{name}_dimension").count()
               for name in dimensions.DIMENSION_NAMES}
     # chapter rows of both site-days; the other tables hold the run day only

@@ -5,8 +5,8 @@ from collections import defaultdict
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from campusdw.operators.ranking import attach_dense_rank, top_dense_rank, top_rows
-from campusdw.operators.relational import broadcast_if_small, pick_smallest_row
+from campusdw.operators.ranking import attach_dense_rank, top_rows
+from campusdw.operators.relational import pick_smallest_row
 from campusdw.operators.text import join_sorted_text
 
 
@@ -28,15 +28,15 @@ def test_join_sorted_text_matches_brute_force(spark):
 
 def test_attach_dense_rank_matches_window(spark):
     rows = [(1, 90.0), (1, 90.0), (1, 80.0), (1, 70.0), (1, 60.0), (1, None), (2, None), (2, 10.0), (2, 20.0),
-            (2, 30.0), (3, 5.0)]
+            (2, 30.0), (3, 5.0)] + [(4, float(v % 7)) for v in range(200)]
     df = spark.createDataFrame(rows, "p long, score double")
     for order in (F.col("score").desc_nulls_last(), F.col("score").asc_nulls_first()):
-        ours = attach_dense_rank(df, ["p"], "score", order, "rank", 3)
+        ours = attach_dense_rank(df, ["p"], "score", order, "rank").where("rank <= 3")
         brute = df.withColumn("rank", F.dense_rank().over(Window.partitionBy("p").orderBy(order))).where("rank <= 3")
         assert sorted(map(tuple, ours.collect()), key=str) == sorted(map(tuple, brute.collect()), key=str)
-    top = attach_dense_rank(df, ["p"], "score", F.col("score").desc_nulls_last(), "rank", 3).where("p = 1")
+    top = attach_dense_rank(df, ["p"], "score", F.col("score").desc_nulls_last()).where("p = 1 and rank <= 3")
     assert sorted(r["rank"] for r in top.collect()) == [1, 1, 2, 3]
-    low = attach_dense_rank(df, ["p"], "score", F.col("score").asc_nulls_first(), "rank", 3).where("p = 2")
+    low = attach_dense_rank(df, ["p"], "score", F.col("score").asc_nulls_first()).where("p = 2 and rank <= 3")
     assert sorted(((r["rank"], r["score"]) for r in low.collect()), key=str) == [(1, None), (2, 10.0), (3, 20.0)]
 
 
@@ -50,20 +50,3 @@ def test_top_rows_breaks_ties_and_puts_nulls_last(spark):
 def test_pick_smallest_row_prefers_nulls(spark):
     df = spark.createDataFrame([(1, "b"), (1, None), (1, "a"), (2, "z")], "k long, v string")
     assert sorted(map(tuple, pick_smallest_row(df, ["k"]).collect()), key=str) == [(1, None), (2, "z")]
-
-
-def test_broadcast_only_below_bound(spark):
-    small = spark.range(10)
-    big = spark.range(1000)
-    assert "broadcast" in str(broadcast_if_small(small, 100)._jdf.queryExecution().logical()).lower()
-    assert "broadcast" not in str(broadcast_if_small(big, 100)._jdf.queryExecution().logical()).lower()
-
-
-def test_top_dense_rank_matches_attached_ranks(spark):
-    rows = [(1, 90.0), (1, 90.0), (1, 80.0), (1, 70.0), (1, 60.0), (1, None), (2, None), (2, 10.0), (2, 20.0),
-            (2, 30.0), (3, 5.0)] + [(4, float(v % 7)) for v in range(200)]
-    df = spark.createDataFrame(rows, "p long, score double").repartition(5)
-    for order in (F.col("score").desc_nulls_last(), F.col("score").asc_nulls_first()):
-        ours = top_dense_rank(df, ["p"], order, 3)
-        other = attach_dense_rank(df, ["p"], "score", order, "rank", 3)
-        assert sorted(map(tuple, ours.collect()), key=str) == sorted(map(tuple, other.collect()), key=str)

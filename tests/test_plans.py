@@ -13,7 +13,7 @@ from campusdw.plans import catalog, examinees, history, loads, member, quality,
 from campusdw.plans.member import REPORT_COLUMNS, MemberInputs, member_profiles, registration_count
 
 JOBS = [
-    loads.answer_log_load, member.member_profile_daily, member.top_payers_job, member.registration_reports_daily,
+    loads.answer_log_load, member.member_profile_daily, member.top_payers_job, member.registrations_by_url,
     member.daily_member_funnel, quality.member_data_quality, quality.orphan_answers, history.payments_with_tier,
     history.payment_history_daily_merge, history.payment_history_snapshots, history.vip_tier_population_daily,
     quiz.answer_detail_daily, quiz.paper_score_segments_job, quiz.paper_pass_rate_job, quiz.top_scores_job,

@@ -58,3 +58,23 @@ def test_an_interrupted_history_overwrite_is_finished(spark):
     runs._finish_history(spark, path)
     assert {tuple(r) for r in spark.read.parquet(path).select("uid", "dn", "paid").collect()} == {
         (1, "webA", 5), (2, "webB", 7)}
+
+
+def test_a_member_day_run_loads_each_day_once(spark, data_dir, monkeypatch):
+    root = os.path.join(data_dir, "sf0.001")
+    warehouse = tempfile.mkdtemp(prefix="run-")
+    monkeypatch.setattr(runs, "work_folder", lambda _, purpose: f"{warehouse}/{purpose}")
+    assert runs.member_day_run(spark, root).count() > 0
+    for log, table in (("members", "member"), ("base_ads", "base_ad")):
+        written = spark.read.parquet(f"{warehouse}/member-warehouse/{table}")
+        assert written.count() == spark.read.parquet(f"{root}/{log}.parquet").count()
+
+
+def test_report_jobs_write_every_report(spark, data_dir, monkeypatch):
+    root = os.path.join(data_dir, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="run-")
+    monkeypatch.setattr(runs, "work_folder", lambda _, purpose: f"{folder}/{purpose}")
+    runs.registration_reports_daily(spark, root)
+    runs.exam_reports_daily(spark, root)
+    assert len(os.listdir(f"{folder}/registration-reports")) == 7
+    assert len(os.listdir(f"{folder}/exam-reports")) == 7
