@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campusdw.llm.common import materialised, read_table, scratch, text_of
-from campusdw.llm.vocabulary import UnitEncoder
+from campusdw.llm.vocabulary import UnitEncoder, spread
 
 MAGIC = b"TOKENS1\0"
 #: Bytes of the block, partition, place in the file, base symbols, symbol bytes, documents, rules, symbols, ids.
@@ -52,6 +52,9 @@ UNIT = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 #: Marks a unit that is to be encoded as it is; others follow a space.
 AS_IS = "\ufdd0"
 IRREGULAR = re.compile(f"[{SPACES}] |{AS_IS}")
+#: How byte-level vocabularies write the byte of a space.
+SPACE_BYTE = "\u0120"
+WORDS_A_LINE = 2000
 
 
 def units_of(text: str) -> list[str]:
@@ -175,6 +178,47 @@ def blocks(content: bytes) -> Iterator[tuple[int, int, list[int | None], np.ndar
         at += size + 1
 
 
+class SpacedWords:
+    """Encodes distinct words many at a time, each as it stands after a space.
+
+    In byte-level BPE a token with a space at its front begins a new word, so one call
+    encodes a whole line of words and the tokens tell where each begins.
+    """
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        vocabulary = tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[number for token, number in vocabulary.items() if token[0] == SPACE_BYTE]] = True
+
+    def one_by_one(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        plain = [unit[1:] if unit[:1] == AS_IS else " " + unit for unit in units]
+        ids = [one.ids for one in self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        return np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths
+
+    def line(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        text = " " + " ".join(words)
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        starts = np.flatnonzero(self.opens[ids])
+        if len(starts) != len(words) or starts[0]:
+            return self.one_by_one(words)
+        return ids, np.diff(starts, append=len(ids))
+
+    def __call__(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all units in turn and the number of ids of each."""
+        # Spaces at the ends of a unit would run into those of its neighbours.
+        alone = np.fromiter((unit[:1] == AS_IS or not unit or unit != unit.strip() for unit in units), bool, len(units))
+        order = np.argsort(alone, kind="stable")
+        words, rest = ([units[i] for i in places] for places in np.split(order, [len(units) - alone.sum()]))
+        parts = [self.line(words[i:i + WORDS_A_LINE]) for i in range(0, len(words), WORDS_A_LINE)]
+        parts.append(self.one_by_one(rest))
+        values, found = (np.concatenate(one) for one in zip(*parts))
+        lengths, starts = np.empty(len(units), np.int64), np.empty(len(units), np.int64)
+        lengths[order], starts[order] = found, np.cumsum(found) - found
+        return spread(values, starts, lengths), lengths
+
+
 @cache
 def load(path: str) -> tuple[int, UnitEncoder]:
     """A tokenizer's vocabulary size and encoder, kept for all tasks of a worker process."""
@@ -183,14 +227,7 @@ def load(path: str) -> tuple[int, UnitEncoder]:
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-
-    def encode(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        plain = [unit[1:] if unit[:1] == AS_IS else " " + unit for unit in units]
-        ids = [one.ids for one in tokenizer.encode_batch_fast(plain, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths
-
-    return tokenizer.get_vocab_size(), UnitEncoder(units_of, encode)
+    return tokenizer.get_vocab_size(), UnitEncoder(units_of, SpacedWords(tokenizer))
 
 
 def _written_blocks(tokenizer_file: str, end_id: int):

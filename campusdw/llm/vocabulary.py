@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from array import array
+from collections import defaultdict
 from collections.abc import Callable, Sequence
+from itertools import count, islice
 
 import numpy as np
-import pyarrow as pa
 
-#: Texts are encoded this many characters at a time, and so many units are remembered, to bound a task's memory.
+#: Texts are encoded this many characters at a time, and the units known are forgotten beyond so many, to bound a
+#: task's memory.
 CHARS_AT_ONCE = 4_000_000
 UNITS_KNOWN = 1_000_000
 
@@ -33,32 +36,26 @@ class UnitEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        # A unit asked for the first time gets the next number.
+        self.known: defaultdict[str, int] = defaultdict(count().__next__)
         self.values, self.lengths = np.empty(0, np.uint32), np.empty(0, np.int64)
 
-    def _places(self, units: list[str]) -> np.ndarray:
-        if len(self.known) + len(units) > UNITS_KNOWN:
+    def _slice(self, texts: Sequence[str]) -> list[np.ndarray]:
+        if len(self.known) > UNITS_KNOWN:
             self._forget()
-        new = [unit for unit in units if unit not in self.known]
-        if new:
-            values, lengths = self.encode(new)
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        before = len(self.known)
+        picks, counts = array("i"), [0]
+        for text in texts:
+            picks.extend(map(self.known.__getitem__, self.split(text)))
+            counts.append(len(picks))
+        if len(self.known) > before:
+            values, lengths = self.encode(list(islice(self.known, before, None)))
             self.values = np.concatenate((self.values, values.astype(np.uint32)))
             self.lengths = np.concatenate((self.lengths, lengths))
-        return np.fromiter(map(self.known.__getitem__, units), np.int64, len(units))
-
-    def _slice(self, texts: Sequence[str]) -> list[np.ndarray]:
-        units: list[str] = []
-        counts = [0]
-        for text in texts:
-            units.extend(self.split(text))
-            counts.append(len(units))
-        coded = pa.array(units, pa.large_string()).dictionary_encode()
-        del units
-        picks = self._places(coded.dictionary.to_pylist())[coded.indices.to_numpy(zero_copy_only=False)]
-        starts = np.cumsum(self.lengths) - self.lengths
-        ids = spread(self.values, starts[picks], self.lengths[picks])
-        ends = np.concatenate(([0], np.cumsum(self.lengths[picks])))[counts]
+        places = np.frombuffer(picks, np.int32) if picks else np.empty(0, np.int32)
+        lengths = self.lengths[places]
+        ids = spread(self.values, (np.cumsum(self.lengths) - self.lengths)[places], lengths)
+        ends = np.concatenate(([0], np.cumsum(lengths)))[counts]
         return [ids[a:b] for a, b in zip(ends[:-1], ends[1:])]
 
     def __call__(self, texts: Sequence[str]) -> list[np.ndarray]:
