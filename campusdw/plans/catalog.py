@@ -13,14 +13,13 @@ CURRENT_QUESTION_COLUMNS = ["questionid", "dn", "last_seen", "parentid", "questy
                             "score", "splitscore", "status", "modifystatus"]
 
 
-def current_questions(questions: DataFrame) -> DataFrame:
+def latest_questions(questions: DataFrame) -> DataFrame:
     """One row per (questionid, dn): its newest dump's row (ties: smallest row as text).
 
     Applying this to the union of a current table and new dumps is an upsert
     that ignores merge order and replays.
     """
-    latest = pick_one(questions, ["questionid", "dn"], [F.col("dt").desc()] + text_order(questions.columns))
-    return latest.withColumnRenamed("dt", "last_seen").select(*CURRENT_QUESTION_COLUMNS)
+    return pick_one(questions, ["questionid", "dn"], [F.col("dt").desc()] + text_order(questions.columns))
 
 
 def question_changes(questions: DataFrame) -> DataFrame:
@@ -84,11 +83,6 @@ def dimensions_long(catalogs: dict[str, DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs over raw tables
 
-def question_bank_current(spark: SparkSession, root: str) -> DataFrame:
-    """The current question table after upserting every daily dump."""
-    return current_questions(cleaned(spark, root, "questions"))
-
-
 def question_change_capture(spark: SparkSession, root: str) -> DataFrame:
     """Question inserts, updates and deletes between consecutive daily dumps."""
     return question_changes(RawTables(spark, root).questions)

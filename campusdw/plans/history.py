@@ -84,15 +84,22 @@ def tier_changes(history: DataFrame) -> DataFrame:
 def tier_population(history: DataFrame, days: DataFrame) -> DataFrame:
     """Per load day, site and tier: members whose version in force that day holds the tier.
 
-    A version covers the load days in ``[start_time, end_time)``; it is
-    expanded over exactly those days, so each member counts once per day.
+    A version counts from its start up to the day before its end.  Starts and ends are
+    summed per day, so only the totals, not the members, are spread over the load days.
     """
     last = days.agg(F.max(day_to_date(F.col("dt")))).first()[0]
     if last is None:
         return history.sparkSession.createDataFrame([], "as_of date, dn string, vip_level string, members bigint")
-    until = F.least(F.date_sub(F.col("end_time"), 1), F.lit(last))
-    covering = _spread(history.where(F.col("start_time") <= F.lit(last)), "start_time", until, days)
-    return covering.groupBy("as_of", "dn", "vip_level").agg(F.count(F.lit(1)).alias("members"))
+    turns = F.explode(F.array(F.struct(F.col("start_time").alias("day"), F.lit(1).alias("change")),
+                              F.struct(F.col("end_time").alias("day"), F.lit(-1).alias("change"))))
+    changes = history.select("dn", "vip_level", turns.alias("turn")).groupBy("dn", "vip_level", "turn.day").agg(
+        F.sum("turn.change").alias("change"))
+    in_order = Window.partitionBy("dn", "vip_level").orderBy("day")
+    totals = changes.select("dn", "vip_level", "day", F.sum("change").over(in_order).alias("members"),
+                            F.lead("day").over(in_order).alias("next_day"))
+    held = totals.where((F.col("members") > 0) & (F.col("day") <= F.lit(last)))
+    until = F.least(F.date_sub("next_day", 1), F.lit(last))
+    return _spread(held, "day", until, days).select("as_of", "dn", "vip_level", "members")
 
 
 # ---------------------------------------------------------------- jobs over raw tables

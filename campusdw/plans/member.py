@@ -219,11 +219,6 @@ BACKFILL_COLUMNS = ["uid", "dn", "dt", "regsourcename", "appregurl", "sitename",
                     "paymoney", "vip_level"]
 
 
-def member_profile_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """The member profile of every load day in one pass (the report-facing columns)."""
-    return member_profiles(MemberInputs.from_raw(spark, root)).select(*BACKFILL_COLUMNS)
-
-
 def _all_profiles(spark: SparkSession, root: str) -> DataFrame:
     return member_profiles(MemberInputs.from_raw(spark, root))
 
@@ -281,11 +276,6 @@ def daily_member_funnel(spark: SparkSession, root: str) -> DataFrame:
     return member_funnel(raw.members, raw.registrations, raw.payments)
 
 
-def member_current_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The current-member table after upserting every day's masked member rows."""
-    return current_members(cleaned(spark, root, "members"))
-
-
 # ---------------------------------------------------------------- writers
 
 def write_registration_reports(spark: SparkSession, profile: DataFrame, out: str) -> None:

@@ -107,6 +107,13 @@ def paper_score_segments(detail: DataFrame, day: str) -> DataFrame:
     return out.select("paperviewid", "paperviewname", "seg", "userids", F.lit(day).alias("dt"), "dn")
 
 
+def paper_score_segment_users(detail: DataFrame, day: str) -> DataFrame:
+    """Answer rows per paper view name, band, site and user: the bands' lists in a form that no hot view outgrows."""
+    banded = detail.select(*PAPER, score_band(F.col("score")).alias("seg"), "userid")
+    return banded.groupBy(*PAPER, "seg", "userid").agg(F.count(F.lit(1)).alias("answers")).select(
+        *PAPER[:2], "seg", "userid", "answers", F.lit(day).alias("dt"), "dn")
+
+
 def _count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
@@ -226,6 +233,7 @@ def _report(fn):
 paper_averages_job = _report(paper_averages)
 paper_score_range_job = _report(paper_score_range)
 paper_score_segments_job = _report(paper_score_segments)
+paper_score_segment_users_job = _report(paper_score_segment_users)
 paper_pass_rate_job = _report(paper_pass_rate)
 paper_pass_rate_exclusive_job = _report(paper_pass_rate_exclusive)
 question_accuracy_job = _report(question_accuracy)

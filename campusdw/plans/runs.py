@@ -9,7 +9,6 @@ shared folder.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +17,7 @@ from campusdw.operators.history import HISTORY_COLUMNS, merge_history
 from campusdw.plans import dimensions, history, member, quiz
 from campusdw.plans.loads import LOADS, cleaned, load_log, write_clean
 from campusdw.session import work_folder
-from campusdw.sources.sinks import overwrite_partitions, write_sorted
+from campusdw.sources.sinks import finish_rewrite, overwrite_partitions, read_or_empty, rewrite_table, write_sorted
 from campusdw.sources.specs import CLEAN_TABLES, LOOKUP_LOGS, raw_schema
 from campusdw.sources.tables import RawTables
 
@@ -91,7 +90,7 @@ def member_inputs(spark: SparkSession, warehouse: str) -> member.MemberInputs:
                                  ("members", "registrations", "base_ads", "base_websites", "payments", "vip_levels")))
 
 
-HISTORY_STAGES_DDL = "staged string, done boolean"
+HISTORY_DDL = "uid bigint, paymoney decimal(20,4), vip_level string, start_time date, end_time date, dn string"
 REPORT_TABLES = {c: f"register_{c}_num" for c in member.REPORT_COLUMNS}
 
 
@@ -107,45 +106,12 @@ def run_member_day(spark: SparkSession, raw_root: str, warehouse: str, day: str)
 
 
 def _merge_history(spark: SparkSession, warehouse: str, inputs: member.MemberInputs, day: str) -> None:
-    """Merge the day's payments into the stored history through a staging copy.
-
-    The staged copy is recorded before the history is overwritten, site by site.  A
-    run that finds such a copy without the record of its end first finishes it.
-    """
+    """Merge the day's payments into the stored history."""
     path = f"{warehouse}/payment_history"
-    _finish_history(spark, path)
-    schema = "uid bigint, paymoney decimal(20,4), vip_level string, start_time date, end_time date, dn string"
-    try:
-        stored = spark.read.schema(schema).parquet(path)
-        stored.limit(1).count()
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        # No history yet: start from an empty one.
-        stored = spark.createDataFrame([], schema)
+    finish_rewrite(spark, path, ["dn"])
+    stored = read_or_empty(spark, path, HISTORY_DDL)
     delta = history.day_deltas(inputs.payments.where(F.col("dt") == day), inputs.tiers)
-    staged = work_folder(spark, "history")
-    merge_history(stored.select(*HISTORY_COLUMNS), delta).write.parquet(staged)
-    _record_history(spark, path, staged, done=False)
-    _finish_history(spark, path)
-
-
-def _record_history(spark: SparkSession, path: str, staged: str, done: bool) -> None:
-    spark.createDataFrame([(staged, done)], HISTORY_STAGES_DDL).coalesce(1).write.mode("append").parquet(f"{path}_stages")
-
-
-def _finish_history(spark: SparkSession, path: str) -> None:
-    """Overwrite the history from a staged copy whose overwrite has not been recorded as done."""
-    try:
-        stages = spark.read.schema(HISTORY_STAGES_DDL).parquet(f"{path}_stages")
-        open_stages = stages.groupBy("staged").agg(F.max("done").alias("done")).where("not done").collect()
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return
-    for row in open_stages:  # one at most: each merge first finishes the one before
-        overwrite_partitions(spark.read.parquet(row.staged), path, ["dn"])
-        _record_history(spark, path, row.staged, done=True)
+    rewrite_table(merge_history(stored.select(*HISTORY_COLUMNS), delta), path, ["dn"])
 
 
 def registration_counts(spark: SparkSession, reports: str) -> DataFrame:

@@ -10,7 +10,14 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from campusdw.session import work_folder
+
+REWRITES_DDL = "staged string, done boolean"
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str],
@@ -62,3 +69,39 @@ def stage(spark: SparkSession, df: DataFrame, staging_root: str) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The table at ``path`` with its columns as declared, or an empty one where none has been written."""
+    empty = spark.createDataFrame([], schema)
+    try:
+        return spark.read.schema(empty.schema).parquet(path).select(*empty.columns)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return empty
+
+
+def record_rewrite(spark: SparkSession, path: str, staged: str, done: bool) -> None:
+    spark.createDataFrame([(staged, done)], REWRITES_DDL).coalesce(1).write.mode("append").parquet(f"{path}_stages")
+
+
+def finish_rewrite(spark: SparkSession, path: str, partition_by: list[str]) -> None:
+    """Overwrite a table from a staged copy whose overwrite has not been recorded as done."""
+    stages = read_or_empty(spark, f"{path}_stages", REWRITES_DDL)
+    # One at most: each rewrite first finishes the one before.
+    for row in stages.groupBy("staged").agg(F.max("done").alias("done")).where("not done").collect():
+        overwrite_partitions(spark.read.parquet(row.staged), path, partition_by)
+        record_rewrite(spark, path, row.staged, done=True)
+
+
+def rewrite_table(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace partitions of a table by rows computed from the table itself.
+
+    The staged copy is recorded before the partitions are replaced one by one, so that
+    ``finish_rewrite`` can end a replacement that was cut short.  Call it before reading the table.
+    """
+    staged = work_folder(df.sparkSession, "rewrite")
+    df.write.parquet(staged)
+    record_rewrite(df.sparkSession, path, staged, done=False)
+    finish_rewrite(df.sparkSession, path, partition_by)

@@ -158,6 +158,10 @@ class DayPartitionedTable:
 
         self._rewrite_days(updates, summed, batch_id)
 
+    def add_distinct(self, updates: DataFrame, batch_id: int) -> None:
+        """Add the rows in ``updates`` that the table does not hold yet, each once."""
+        self._rewrite_days(updates, lambda current, rows: current.unionByName(rows).distinct(), batch_id)
+
     def _rewrite_days(self, updates: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame],
                       batch_id: int) -> None:
         stage = f"{self.folder}/_stage/batch_id={batch_id}"

@@ -1,7 +1,7 @@
 """Streaming jobs over the payment and member logs.
 
-Daily payment totals use the state store per (dt, dn, uid), which keeps
-distinct payers exact.  The payment history merges each micro-batch's
+Daily payment totals are kept per (dt, dn, uid) in a table that each batch adds
+to, which keeps distinct payers exact.  The payment history merges each micro-batch's
 per-day contributions: the contributions are stored under their batch id,
 and the touched members' versions are rebuilt from all their stored
 contributions, so a load day split over several batches gives the same
@@ -86,13 +86,22 @@ def stream_history(spark: SparkSession, source: str, tiers: DataFrame, state: st
 
 def dedup_members(spark: SparkSession, source: str, table: str, checkpoint: str,
                   files_per_trigger: int | None = None) -> StreamingQuery:
-    """Append masked member rows, each distinct row once across the whole stream and restarts."""
+    """Append masked member rows, each distinct row once across the whole stream and restarts.
+
+    A batch is compared only with the stored rows of the load days it holds; no state is kept.
+    """
     members = clean_members(log_stream(spark, source, "members", files_per_trigger))
-    query = (members.dropDuplicates().writeStream.format("parquet").partitionBy("dt", "dn")
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(table))
+    stored = members_table(spark, table)
+    query = (members.writeStream.foreachBatch(stored.add_distinct)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return run_until_caught_up(query)
 
 
+def members_table(spark: SparkSession, folder: str) -> DayPartitionedTable:
+    """Distinct masked member rows, partitioned by load day."""
+    return DayPartitionedTable(spark, folder, MEMBER_DDL, lambda: F.col("dt"))
+
+
 # ---------------------------------------------------------------- jobs over raw tables
 
 def payment_stream_daily_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -114,4 +123,4 @@ def member_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     """The member table after streaming the member log with exact repeats dropped."""
     folder = work_folder(spark, "member-dedup")
     dedup_members(spark, f"{root}/members.parquet", f"{folder}/member", f"{folder}/checkpoint")
-    return spark.read.schema(MEMBER_DDL).parquet(f"{folder}/member")
+    return members_table(spark, f"{folder}/member").read()

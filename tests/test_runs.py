@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from campusdw.plans import runs
+from campusdw.sources.sinks import finish_rewrite, record_rewrite
 from campusdw.sources.tables import RawTables
 
 
@@ -51,11 +52,11 @@ def test_an_interrupted_history_overwrite_is_finished(spark):
     path = tempfile.mkdtemp(prefix="run-") + "/payment_history"
     stored = spark.createDataFrame([(1, "webA", 5), (2, "webB", 7)], "uid long, dn string, paid int")
     stored.write.parquet(f"{path}_copy")
-    runs._record_history(spark, path, f"{path}_copy", done=False)
+    record_rewrite(spark, path, f"{path}_copy", done=False)
     # The stop came after one of two sites had been written.
     stored.where("dn = 'webA'").write.partitionBy("dn").parquet(path)
-    runs._finish_history(spark, path)
-    runs._finish_history(spark, path)
+    finish_rewrite(spark, path, ["dn"])
+    finish_rewrite(spark, path, ["dn"])
     assert {tuple(r) for r in spark.read.parquet(path).select("uid", "dn", "paid").collect()} == {
         (1, "webA", 5), (2, "webB", 7)}
 

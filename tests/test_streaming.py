@@ -105,7 +105,7 @@ def test_member_dedup_stream_keeps_each_distinct_row_once(spark, data_dir):
     payment_streams.dedup_members(spark, landing, table, ck, files_per_trigger=1)
     _land(src, landing, days[3:])
     payment_streams.dedup_members(spark, landing, table, ck, files_per_trigger=1)
-    got = spark.read.schema(payment_streams.MEMBER_DDL).parquet(table)
+    got = payment_streams.members_table(spark, table).read()
     expected = clean_members(spark.read.parquet(src)).distinct()
     assert _multiset(got) == _multiset(expected.select(*got.columns))
 
