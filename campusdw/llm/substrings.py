@@ -6,7 +6,9 @@ anchors.  Neighbouring strings with one anchor form a stretch.  Stretches equal
 to an earlier one are repeats as a whole.  Only where different stretches share an anchor
 are the suffixes of their strings sorted, by deep-shallow sorting: multikey
 quicksort, eight bytes at a time, down to a shallow depth, then blind tries for the groups
-whose common prefix is longer.
+whose common prefix is longer.  A passage quoted in many surroundings gives one anchor any
+number of strings, so they are sorted a batch at a time; where an anchor's strings may go on in
+another batch, the earliest of each batch are compared by their digests.
 
 Strings are judged on the input and never cross documents.  A NULL text is empty.
 Documents are ordered by ``doc_id``, NULL first, and by a hash of their text where
@@ -23,7 +25,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campusdw.llm.common import materialised, read_table, text_of
@@ -34,7 +36,6 @@ SHALLOW = 32
 #: Strings are anchored this many at a time within a document; places in between fit the low bits of a hash.
 CHUNK = 1 << 20
 PLACE = np.uint64((1 << 21) - 1)
-PIECES_AT_ONCE = 20_000
 NO_ID = -(1 << 63)
 BASE = 0x9E3779B97F4A7C15
 
@@ -187,8 +188,18 @@ def equal_strings(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return group
 
 
+def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """From pieces sorted by key: runs of starts whose strings occur in an earlier place of the same batch.
+
+    The first and the last key of a batch may go on in others.  Each of their strings comes once more, in its
+    earliest place of the batch and with its digest.
+    """
+    for rows in batches:
+        if len(rows):
+            yield _repeats_in(rows)
+
+
 def _repeats_in(rows: pd.DataFrame) -> pd.DataFrame:
-    """The strings of some pieces that also occur in an earlier place among them, as runs of starts."""
     pieces = rows["piece"].tolist()
     sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
     counts = sizes - LENGTH + 1
@@ -203,28 +214,16 @@ def _repeats_in(rows: pd.DataFrame) -> pd.DataFrame:
     later = np.zeros(len(order), bool)
     later[order] = (doc[order] != doc[first]) | (version[order] != version[first]) | (start[order] != start[first])
     hits = np.flatnonzero(later)
-    if not len(hits):
-        return pd.DataFrame(columns=[*PLACES, "count"], dtype=np.int64)
-    new_run = np.r_[True, (hits[1:] != hits[:-1] + 1) | (piece[hits[1:]] != piece[hits[:-1]])]
+    new_run = np.ones(len(hits), bool)
+    new_run[1:] = (hits[1:] != hits[:-1] + 1) | (piece[hits[1:]] != piece[hits[:-1]])
     heads = hits[new_run]
-    return pd.DataFrame({"doc": doc[heads], "version": version[heads], "start": start[heads],
-                         "count": np.diff(np.r_[np.flatnonzero(new_run), len(hits)])})
-
-
-def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Compare pieces sorted by key, many keys at a time but never less than a whole key."""
-    held: list[pd.DataFrame] = []
-    for rows in batches:
-        if not len(rows):
-            continue
-        held.append(rows)
-        key = rows["key"].to_numpy()
-        if sum(map(len, held)) >= PIECES_AT_ONCE and key[0] != key[-1]:
-            last = int(np.searchsorted(key, key[-1]))
-            yield _repeats_in(pd.concat([*held[:-1], rows.iloc[:last]]))
-            held = [rows.iloc[last:]]
-    if held:
-        yield _repeats_in(pd.concat(held))
+    key = rows["key"].to_numpy()
+    shared = order[new][((key == key[0]) | (key == key[-1]))[piece[order[new]]]]
+    digests = [xxhash.xxh3_128_digest(pieces[i][at:at + LENGTH]) for i, at in zip(piece[shared], within[shared])]
+    at = np.r_[heads, shared]
+    return pd.DataFrame({"doc": doc[at], "version": version[at], "start": start[at],
+                         "count": np.r_[np.diff(np.r_[np.flatnonzero(new_run), len(hits)]), np.ones(len(shared), np.int64)],
+                         "string": [None] * len(heads) + digests})
 
 
 def _identified(docs: DataFrame, *columns: str) -> DataFrame:
@@ -247,9 +246,14 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
         F.collect_list(F.struct("start", "count", "offset")).alias("parts"))
     pieces = texts.join(unsure, ["doc", "version"]).mapInPandas(
         _pieces, "key long, doc long, version long, start long, piece binary")
-    compared = pieces.repartition("key").sortWithinPartitions("key").mapInPandas(
-        _compared, "doc long, version long, start long, count int")
-    return marked.where("repeat").select(*PLACES, "count").unionByName(compared)
+    # The places let a range end within a key, so that no key has to fit one task.
+    compared = materialised(pieces.repartitionByRange("key", *PLACES).sortWithinPartitions("key").mapInPandas(
+        _compared, "doc long, version long, start long, count int, string binary"), "compared")
+    place = F.struct(*PLACES)
+    across = compared.where("string is not null").withColumn(
+        "earliest", F.min(place).over(Window.partitionBy("string"))).where(place > F.col("earliest"))
+    runs = [found.select(*PLACES, "count") for found in (marked.where("repeat"), compared.where("string is null"), across)]
+    return runs[0].unionByName(runs[1]).unionByName(runs[2])
 
 
 def _cut(data: bytes, runs: list | None) -> tuple[bytes, int, int]:
@@ -275,7 +279,7 @@ def _removed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, the bytes ``kept`` and their ``kept_sha256``."""
-    runs = materialised(repeated_strings(docs), "repeats").groupBy("doc", "version").agg(
+    runs = repeated_strings(docs).groupBy("doc", "version").agg(
         F.collect_list(F.struct("start", "count")).alias("runs"))
     # The id travels as text, since pandas has no whole numbers beside NULL.
     rows = _identified(docs, F.col("doc_id").cast("string")).join(runs, ["doc", "version"], "left")

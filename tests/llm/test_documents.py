@@ -5,6 +5,7 @@ import random
 import re
 from collections import defaultdict
 
+import pandas as pd
 import pytest
 
 from campusdw.llm import lines, mixing, ngram_join, quality, substrings
@@ -99,15 +100,9 @@ def test_a_family_of_several_tiles_loses_no_link(documents, monkeypatch):
     assert found == components(pairs(docs), 3, 90)
 
 
-def test_repeated_strings_go(documents, odd_texts):
-    docs = documents(*odd_texts)
-    order = sorted(docs.collect(), key=lambda r: (r.doc_id is not None, r.doc_id or 0))
-    found = {(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256)
-             for r in substrings.without_repeats(docs.where("doc_id is not null and not (text <=> 'id used twice')")).collect()}
+def without_repeats_by_hand(rows):
     seen, expected = set(), set()
-    for row in order:
-        if row.doc_id is None or row.text == "id used twice":
-            continue
+    for row in rows:
         data, gone = (row.text or "").encode(), set()
         for start in range(len(data) - 99):
             part = data[start:start + 100]
@@ -117,7 +112,40 @@ def test_repeated_strings_go(documents, odd_texts):
         kept = bytes(b for i, b in enumerate(data) if i not in gone)
         spans = sum(i - 1 not in gone for i in gone)
         expected.add((row.doc_id, len(data), len(gone), spans, hashlib.sha256(kept).hexdigest()))
-    assert found == expected
+    return expected
+
+
+def test_repeated_strings_go(documents, odd_texts):
+    docs = documents(*odd_texts).where("doc_id is not null and not (text <=> 'id used twice')")
+    found = {(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in substrings.without_repeats(docs).collect()}
+    assert found == without_repeats_by_hand(sorted(docs.collect(), key=lambda r: r.doc_id))
+
+
+def test_a_passage_in_many_surroundings_is_compared_in_batches(spark, documents):
+    rng = random.Random(5)
+    passage = sentence(rng, 60)
+    docs = documents(*[f"{sentence(rng, 25)} {i} {passage} {i} {sentence(rng, 25)}" for i in range(300)])
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "16")
+    try:
+        found = {(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256)
+                 for r in substrings.without_repeats(docs).collect()}
+    finally:
+        spark.conf.set(setting, before)
+    assert found == without_repeats_by_hand(sorted(docs.collect(), key=lambda r: r.doc_id))
+
+
+def test_pieces_of_one_key_are_not_held_together():
+    taken = []
+
+    def batches():
+        for i in range(3):
+            taken.append(i)
+            yield pd.DataFrame({"key": 1, "doc": [i], "version": 0, "start": 0, "piece": [b"x" * 50 + b"y" * 60]})
+
+    next(substrings._compared(batches()))
+    assert taken == [0]
 
 
 def test_mix_meets_its_targets(spark, documents):
