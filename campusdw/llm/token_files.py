@@ -3,7 +3,7 @@
 Documents are range-partitioned by id; each partition encodes its texts and
 writes them as one file of blocks.  A block is a shard of whole documents that
 Re-Pair has compressed: frequent pairs of ids are replaced, again and again, by new
-symbols.  It stores the rules, each symbol's expansion length and the remaining
+symbols, until no pair is frequent enough to save space.  It stores the rules, each symbol's expansion length and the remaining
 sequence, so any stretch of ids can be decoded without the ids before it.
 
 Layout of a block, little-endian: ``MAGIC``, the header (``HEADER``), then document
@@ -41,9 +41,7 @@ MAGIC = b"TOKENS1\0"
 HEADER = struct.Struct("<QIIIIIIII")
 END_ID = 2
 BLOCK_IDS = 1 << 20
-ROUNDS = 6
 PAIRS_PER_ROUND = 2048
-LEAST_COUNT = 16
 
 #: Characters with Unicode's White_Space property; byte-level BPE never joins what stands before and after the start
 #: of a run of them.
@@ -104,22 +102,33 @@ def _short_hash(pairs: np.ndarray) -> np.ndarray:
     return ((pairs ^ (pairs >> 23)) * 0x2545F491 >> 16) & 0xFFFF
 
 
-def compress(ids: np.ndarray, base: int, rounds: int = ROUNDS) -> Grammar:
-    """Re-Pair, many pairs a round: the most frequent pairs of neighbours become symbols of their own."""
+def symbol_bytes(symbols: int) -> int:
+    return 2 if symbols <= 1 << 16 else 4
+
+
+def compress(ids: np.ndarray, base: int) -> Grammar:
+    """Re-Pair, many pairs a round: the most frequent pairs of neighbours become symbols of their own.
+
+    It ends when no pair saves more than its rule takes, or when one more symbol would double the bytes of all others.
+    """
     sequence = ids.astype(np.int64)
     left, right, lengths = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.ones(base, np.int64)]
-    size = base
-    for _ in range(rounds):
-        if len(sequence) < 2:
+    size, at_once = base, PAIRS_PER_ROUND
+    width = symbol_bytes(base)
+    # A rule takes two symbols and a length of four bytes; each use of it saves one symbol.
+    least = 2 + 4 // width + 1
+    while len(sequence) > 1 and at_once:
+        room = (1 << 16) - size if width == 2 else at_once
+        if not room:
             break
         pairs = (sequence[:-1] << 32) | sequence[1:]
         ordered = np.sort(pairs)
         starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
         counts = np.diff(np.r_[starts, len(ordered)])
-        often = np.flatnonzero(counts >= LEAST_COUNT)
+        often = np.flatnonzero(counts >= least)
+        often = np.sort(often[np.argsort(-counts[often], kind="stable")[:at_once]])
         if not len(often):
             break
-        often = np.sort(often[np.argsort(-counts[often], kind="stable")[:PAIRS_PER_ROUND]])
         chosen = ordered[starts[often]]
         # A small table of hashes rules out most pairs before the exact search.
         table = np.zeros(1 << 16, bool)
@@ -132,8 +141,17 @@ def compress(ids: np.ndarray, base: int, rounds: int = ROUNDS) -> Grammar:
         places = np.arange(len(pairs))
         run_start = np.maximum.accumulate(np.where(fits, -1, places))
         taken = np.flatnonzero(fits & ((places - run_start) % 2 == 1))
-        sequence[taken] = size + rule[taken]
+        uses = np.bincount(rule[taken], minlength=len(chosen))
+        pays = uses >= least
+        pays[np.argsort(-uses, kind="stable")[room:]] = False
+        if not pays.any():
+            # The pairs took each other's places: try fewer of them.
+            at_once = min(at_once, len(chosen)) // 8
+            continue
+        taken = taken[pays[rule[taken]]]
+        sequence[taken] = size + (np.cumsum(pays) - 1)[rule[taken]]
         sequence = np.delete(sequence, taken + 1)
+        chosen = chosen[pays]
         left.append(chosen >> 32)
         right.append(chosen & 0xFFFFFFFF)
         known = np.concatenate(lengths)
@@ -145,7 +163,7 @@ def compress(ids: np.ndarray, base: int, rounds: int = ROUNDS) -> Grammar:
 def pack_block(docs: list[int | None], ids: list[np.ndarray], base: int, partition: int, place: int) -> bytes:
     joined = np.concatenate(ids)
     grammar = compress(joined, base)
-    width = 2 if base + len(grammar.left) <= 1 << 16 else 4
+    width = symbol_bytes(base + len(grammar.left))
     symbol = f"<u{width}"
     body = b"".join((
         np.array([doc or 0 for doc in docs], "<i8").tobytes(),

@@ -46,6 +46,13 @@ def test_grammar_reads_any_stretch(length):
         assert grammar.read(start, 50).tolist()[:length - start] == ids[start:start + 50].tolist()
 
 
+def test_a_long_repeated_passage_becomes_one_symbol():
+    passage = np.random.default_rng(1).permutation(1000)
+    grammar = token_files.compress(np.tile(passage, 12), 1000)
+    assert grammar.lengths.max() >= 1000 and len(grammar.sequence) <= 12
+    assert grammar.expand(grammar.sequence).tolist() == passage.tolist() * 12
+
+
 def test_archives_store_equal_pages_once(spark):
     long = "<p>é</p>" * 40
     pages = spark.createDataFrame(
