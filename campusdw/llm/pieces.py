@@ -8,7 +8,7 @@ would have left beside the piece before it: the search replays the merges on
 both sides of their border and rules a pair out when a merge across it came first.
 The ids thus equal those of the library for both kinds of model.
 
-Words with more than one space before them, which are rare, go to the library.
+Spaces before a word belong to it, however many they are.
 NULL and empty texts have no ids.  Characters without a piece become byte pieces.
 Columns other than ``doc_id`` and ``text`` are never read.
 """
@@ -152,7 +152,7 @@ class PieceModel:
         return last, total
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and number of ids of distinct words, each led by the space mark."""
+        """Ids and number of ids of distinct words, each led by one or more space marks."""
         found: list[np.ndarray | list[int]] = [[]] * len(words)
         by_length: dict[int, list[int]] = {}
         for i, word in enumerate(words):
@@ -191,26 +191,19 @@ class PieceModel:
 
     def encode_units(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of units as ``split`` gives them."""
-        parts, counts, spaced = [], [], {}
-        for i, unit in enumerate(units):
-            if unit[:1] == " ":
-                spaced[i] = self.library.encode(unit)
-                counts.append(0)
-            else:
-                word = SPACE + unit
-                own = self._cut(word) if len(word) > LONG_WORD else [word]
-                parts += own
-                counts.append(len(own))
+        parts, counts = [], []
+        for unit in units:
+            word = SPACE + unit.replace(" ", SPACE)
+            own = self._cut(word) if len(word) > LONG_WORD else [word]
+            parts += own
+            counts.append(len(own))
         distinct = list(dict.fromkeys(parts))
         place = {part: i for i, part in enumerate(distinct)}
         values, sizes = self.encode_words(distinct)
         picks = np.fromiter((place[part] for part in parts), np.int64, len(parts))
         ids = spread(values, (np.cumsum(sizes) - sizes)[picks], sizes[picks])
         ends = np.r_[0, np.cumsum(sizes[picks])][np.cumsum([0, *counts])]
-        if not spaced:
-            return ids, np.diff(ends)
-        found = [spaced.get(i, ids[a:b]) for i, (a, b) in enumerate(zip(ends, ends[1:]))]
-        return np.concatenate(found).astype(np.uint32), np.fromiter(map(len, found), np.int64, len(found))
+        return ids, np.diff(ends)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids, without the space that encoding puts before it."""

@@ -21,6 +21,14 @@ def test_pieces_equal_the_library():
     assert [model.decode(ids) for ids in found] == [text.replace("▁", " ") for text in TEXTS]
 
 
+def test_indented_and_aligned_texts_need_no_library():
+    model = pieces.PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = ["    if x:\n        return  x", "a   b     1  ", " " * 33, "  é" * 9, *(" " * n + "word" for n in range(20))]
+    expected = model.library.encode(texts)
+    model.library = None
+    assert [model.encode_units(pieces.split(text))[0].tolist() for text in texts] == expected
+
+
 def test_token_files_round_trip(spark):
     from tokenizers import Tokenizer
 
