@@ -131,18 +131,20 @@ def answer_stream_hourly_activity(spark: SparkSession, root: str) -> DataFrame:
     return hourly_from_user_counts(user_hours_table(spark, f"{folder}/result").read())
 
 
-def land_by_day(answers: DataFrame, folder: str) -> None:
-    """Write the log to ``folder`` as it arrived: one file per load day, oldest first."""
+def stream_by_day(spark: SparkSession, answers: DataFrame, folder: str) -> None:
+    """Land the log under ``folder`` a load day at a time, oldest first, and count each day before the next one lands.
+
+    A day is written in parallel and read as one micro-batch, so the watermark moves from day to day.
+    """
     days = [row.dt for row in answers.select("dt").distinct().orderBy("dt").collect()]
     for day in days:
-        answers.where(F.col("dt").eqNullSafe(day)).coalesce(1).write.mode("append").parquet(folder)
+        answers.where(F.col("dt").eqNullSafe(day)).write.mode("append").parquet(f"{folder}/landed")
+        hourly_counts_with_watermark(spark, f"{folder}/landed", f"{folder}/result", f"{folder}/checkpoint")
 
 
 def answer_stream_watermark_drop(spark: SparkSession, root: str) -> DataFrame:
     """Hourly answer counts finalised under a one-day watermark (rows later than that are dropped)."""
     folder = work_folder(spark, "watermark-drop")
-    land_by_day(read_raw(spark, root, "answers"), f"{folder}/landed")
-    hourly_counts_with_watermark(spark, f"{folder}/landed", f"{folder}/result", f"{folder}/checkpoint",
-                                 files_per_trigger=1)
+    stream_by_day(spark, read_raw(spark, root, "answers"), folder)
     return spark.read.schema("window_start timestamp_ntz, window_end timestamp_ntz, dn string, answers bigint") \
         .parquet(f"{folder}/result")

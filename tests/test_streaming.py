@@ -160,8 +160,15 @@ def test_the_watermark_drops_late_rows_only(spark):
     log = spark.createDataFrame(rows, "dt string, at string").select(
         "dt", F.lit("webA").alias("dn"), F.col("at").cast("timestamp_ntz").alias("lasttime"))
     work = tempfile.mkdtemp(prefix="run-")
-    answer_streams.land_by_day(log, f"{work}/landed")
-    answer_streams.hourly_counts_with_watermark(
-        spark, f"{work}/landed", f"{work}/result", f"{work}/checkpoint", files_per_trigger=1)
+    answer_streams.stream_by_day(spark, log.repartition(3, "lasttime"), work)
     found = {(str(r.window_start), r.answers) for r in spark.read.parquet(f"{work}/result").collect()}
     assert found == {("2026-03-01 10:00:00", 1), ("2026-03-03 09:00:00", 1), ("2026-03-03 11:00:00", 1)}
+
+
+def test_a_load_day_lands_in_several_files(spark):
+    # Invented answers of one day, in four parts.
+    log = spark.range(0, 400, 1, 4).select(
+        F.lit("1").alias("dt"), F.lit("webA").alias("dn"), F.lit("2026-03-01 10:05:00").cast("timestamp_ntz").alias("lasttime"))
+    work = tempfile.mkdtemp(prefix="run-")
+    answer_streams.stream_by_day(spark, log, work)
+    assert len(spark.read.parquet(f"{work}/landed").inputFiles()) == 4
