@@ -40,30 +40,30 @@ def build_versions(own: DataFrame) -> DataFrame:
     )
 
 
-def own_amounts(history: DataFrame) -> DataFrame:
-    """Each stored version's own amount: its total minus the previous version's total."""
-    w = _by_start()
-    return history.select(
-        *KEY, "vip_level", "start_time",
-        (F.col("paymoney") - F.coalesce(F.lag("paymoney").over(w), F.lit(0))).alias("amount"),
-    )
-
-
 def merge_history(history: DataFrame, delta: DataFrame) -> DataFrame:
     """Merge new day versions into a history.
 
     ``delta`` holds ``uid, dn, amount, vip_level, start_time`` for one or more
     days.  A delta row replaces a stored version of the same key and start;
-    every other stored version keeps its own amount; totals and end dates of
-    the touched keys are recomputed.  Keys without a delta row pass through
-    unchanged, so replaying or backfilling a day is idempotent.
+    every other stored version keeps its own amount, which is its total minus
+    the previous version's; totals and end dates follow from these.  Keys
+    without a delta row come out unchanged, so replaying or backfilling a day
+    is idempotent.
+
+    ``history`` may leave out versions that ended before the first delta day: the
+    oldest one left then carries their amounts in its total.  All steps work per
+    member and site and so share one shuffle.
     """
-    touched = delta.select(*KEY).distinct()
-    untouched = history.join(touched, KEY, "left_anti").select(*HISTORY_COLUMNS)
-    stored = own_amounts(history.join(touched, KEY, "left_semi"))
-    kept = stored.join(delta.select(*KEY, "start_time"), KEY + ["start_time"], "left_anti")
-    combined = kept.unionByName(delta.select(*KEY, "vip_level", "start_time", "amount"))
-    return untouched.unionByName(build_versions(combined).select(*HISTORY_COLUMNS))
+    money = "decimal(20,4)"
+    stored = history.select(*KEY, "vip_level", "start_time", F.col("paymoney").alias("_total"),
+                            F.lit(None).cast(money).alias("amount"), F.lit(False).alias("_new"))
+    added = delta.select(*KEY, "vip_level", "start_time", F.lit(None).cast(money).alias("_total"), "amount",
+                         F.lit(True).alias("_new"))
+    previous = F.lag("_total").over(Window.partitionBy(*KEY).orderBy("_new", "start_time"))
+    own = F.when(F.col("_new"), F.col("amount")).otherwise(F.col("_total") - F.coalesce(previous, F.lit(0)))
+    replaced = F.max("_new").over(Window.partitionBy(*KEY, "start_time"))
+    versions = stored.unionByName(added).withColumn("amount", own).withColumn("_replaced", replaced)
+    return build_versions(versions.where(F.col("_new") == F.col("_replaced"))).select(*HISTORY_COLUMNS)
 
 
 def versions_as_of(history: DataFrame, day) -> DataFrame:

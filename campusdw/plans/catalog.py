@@ -1,12 +1,11 @@
-"""Quiz catalogs over time: current question bank, daily change capture, name conflicts, dimensions."""
+"""Quiz catalogs over time: current question bank, daily change capture, name conflicts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from campusdw.operators.relational import pick_one, pick_smallest_row, text_order
-from campusdw.plans.loads import cleaned
+from campusdw.operators.relational import pick_one, text_order
 from campusdw.sources.tables import RawTables
 
 CURRENT_QUESTION_COLUMNS = ["questionid", "dn", "last_seen", "parentid", "questypeid", "content", "answer",
@@ -53,34 +52,6 @@ def name_conflicts(paper_views: DataFrame) -> DataFrame:
     return agg.where(F.size("names") > 1)
 
 
-# Dimension -> (raw catalog, id column, name column).
-DIMENSIONS = {
-    "chapter": ("chapters", "chapterid", "chaptername"),
-    "course": ("site_courses", "sitecourseid", "sitecoursename"),
-    "major": ("majors", "majorid", "majorname"),
-    "paper": ("paper_views", "paperviewid", "paperviewname"),
-    "question": ("questions", "questionid", "content"),
-}
-
-
-def dimension(catalog: DataFrame, id_col: str) -> DataFrame:
-    """A site-scoped dimension for a day: one row per (id, dn), the smallest row when a dump repeats it."""
-    return pick_smallest_row(catalog, [id_col, "dn", "dt"])
-
-
-def dimensions_long(catalogs: dict[str, DataFrame]) -> DataFrame:
-    """The five dimensions' keys and names in one frame: (dimension, id, name, dt, dn)."""
-    frames = []
-    for dim, (raw, id_col, name_col) in DIMENSIONS.items():
-        d = dimension(catalogs[raw], id_col)
-        frames.append(d.select(F.lit(dim).alias("dimension"), F.col(id_col).alias("id"),
-                               F.col(name_col).alias("name"), "dt", "dn"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 # ---------------------------------------------------------------- jobs over raw tables
 
 def question_change_capture(spark: SparkSession, root: str) -> DataFrame:
@@ -91,11 +62,3 @@ def question_change_capture(spark: SparkSession, root: str) -> DataFrame:
 def paper_view_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Paper views named differently on different sites on the same day."""
     return name_conflicts(RawTables(spark, root).paper_views)
-
-
-def quiz_dimensions_daily(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
-    """The five site-scoped quiz dimensions of a load day (default: the latest), keys and names."""
-    raw = RawTables(spark, root)
-    d = day or raw.latest_day("answers")
-    catalogs = {raw_name: cleaned(spark, root, raw_name, d) for raw_name, _, _ in DIMENSIONS.values()}
-    return dimensions_long(catalogs)

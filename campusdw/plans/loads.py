@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusdw.functions import decode_regsource, mask_name, mask_phone, parse_decimal, redact
-from campusdw.sources.sinks import overwrite_partitions, write_table
+from campusdw.sources.sinks import write_table
 from campusdw.sources.specs import CLEAN_TABLES
-from campusdw.sources.tables import read_json_log, read_raw
+from campusdw.sources.tables import land_raw, read_json_log, read_raw
 
 PLACEHOLDER = "-"
 
@@ -228,8 +228,7 @@ def land_json_log(spark: SparkSession, path: str, log: str, raw_root: str, quara
     from the quarantine.
     """
     good, bad = read_json_log(spark, path, log)
-    keys = ["dt", "dn"] if "dt" in good.columns else ["dn"]
-    overwrite_partitions(good, f"{raw_root.rstrip('/')}/{log}.parquet", keys)
+    land_raw(good, raw_root, log)
     landing = uuid.uuid4().hex
     folder = f"{quarantine.rstrip('/')}/malformed"
     tagged = bad.withColumn("source", F.lit(path)).withColumn("landing", F.lit(landing)).withColumn("log", F.lit(log))

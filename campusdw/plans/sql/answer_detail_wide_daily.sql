@@ -1,3 +1,5 @@
+-- needs: day_dimensions
+-- The answer detail of the newest answer day with every dimension's columns.
 SELECT a.userid, co.courseid, a.questionid, a.useranswer, a.istrue, a.lasttime, a.opertype, pa.paperid, a.spendtime,
        a.chapterid, ch.chaptername, ch.chapternum, ch.chapterallnum, ch.outchapterid, ch.chapterlistname, po.pointid,
        po.questype, po.pointyear, po.chapter, po.pointname, po.excisenum, po.pointdescribe, po.pointlevel, po.typelist,

@@ -1,7 +1,5 @@
-WITH run_day AS (SELECT max(dt) AS d FROM answers),
-ch AS (
-  SELECT DISTINCT chapterid, chapterlistid, chaptername, courseid, dt, dn
-  FROM chapters WHERE dt = (SELECT d FROM run_day)),
+-- The newest answer day's catalogs and lookups, and the five dimensions joined from them.
+run_day AS (SELECT max(dt) AS d FROM answers),
 cat_chapters AS (SELECT DISTINCT * FROM chapters WHERE dt = (SELECT d FROM run_day)),
 cat_site_courses AS (
   SELECT sitecourseid, siteid, courseid, sitecoursename, coursechapter, sequence, status, creator, createtime,
@@ -27,72 +25,40 @@ day_answers AS (
          question_answer AS user_question_answer, dt, dn
   FROM answers WHERE dt = (SELECT d FROM run_day)),
 lk_points AS (
-  SELECT chapterid AS pointid, 'point of ' || chaptername AS pointname,
-         'points.pointyear:' || CAST(chapterid AS VARCHAR) AS pointyear, chaptername AS chapter,
-         'points.excisenum:' || CAST(chapterid AS VARCHAR) AS excisenum, chapterlistid AS pointlistid, chapterid,
-         'points.pointdescribe:' || CAST(chapterid AS VARCHAR) AS pointdescribe,
-         'points.pointlevel:' || CAST(chapterid AS VARCHAR) AS pointlevel,
-         'points.typelist:' || CAST(chapterid AS VARCHAR) AS typelist,
-         TRY_CAST(CAST(((chapterid % 10) + 10) % 10 AS VARCHAR) || '.25' AS DECIMAL(10,1)) AS score,
-         'points.thought:' || CAST(chapterid AS VARCHAR) AS thought,
-         'points.remid:' || CAST(chapterid AS VARCHAR) AS remid,
-         'points.pointnamelist:' || CAST(chapterid AS VARCHAR) AS pointnamelist, '-' AS typelistids,
-         'points.pointlist:' || CAST(chapterid AS VARCHAR) AS pointlist, dt, dn
-  FROM ch),
+  SELECT pointid, pointname, pointyear, chapter, excisenum, pointlistid, chapterid, pointdescribe, pointlevel, typelist,
+         CASE WHEN regexp_full_match(score, '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(score AS DECIMAL(10,1)) END AS score,
+         thought, remid, pointnamelist, '-' AS typelistids, pointlist, dt, dn
+  FROM points WHERE dt = (SELECT d FROM run_day)),
 lk_chapter_lists AS (
-  SELECT chapterlistid, 'chapter_lists.chapterlistname:' || CAST(chapterlistid AS VARCHAR) AS chapterlistname,
-         CAST(count(DISTINCT chapterid) AS VARCHAR) AS chapterallnum,
-         'chapter_lists.status:' || CAST(chapterlistid AS VARCHAR) AS status, dt, dn
-  FROM ch GROUP BY chapterlistid, dt, dn),
+  SELECT id AS chapterlistid, name AS chapterlistname, chapterallnum, status, dt, dn
+  FROM quiz_lookups WHERE log = 'chapter_lists' AND dt = (SELECT d FROM run_day)),
 lk_point_questions AS (
-  SELECT DISTINCT chapterid AS pointid, questionid, 'point_questions.questype:' || CAST(questionid AS VARCHAR) AS questype,
-         dt, dn
-  FROM answers
-  WHERE dt = (SELECT d FROM run_day) AND chapterid IS NOT NULL AND questionid IS NOT NULL),
-course_keys AS (
-  SELECT courseid, min(sitecoursename) AS coursename, dt, dn
-  FROM site_courses WHERE dt = (SELECT d FROM run_day) GROUP BY courseid, dt, dn),
+  SELECT DISTINCT pointid, questionid, questype, dt, dn FROM point_questions WHERE dt = (SELECT d FROM run_day)),
 lk_courses AS (
-  SELECT courseid, CAST(NULL AS BIGINT) AS majorid, coursename, 'courses.isadvc:' || CAST(courseid AS VARCHAR) AS isadvc,
-         CAST(NULL AS BIGINT) AS chapterlistid, CAST(NULL AS BIGINT) AS pointlistid, dt, dn
-  FROM course_keys),
-lk_course_subjects AS (SELECT courseid, courseid AS courseeduid, courseid AS edusubjectid, dt, dn FROM course_keys),
+  SELECT id AS courseid, name AS coursename, majorid, isadvc, chapterlistid, pointlistid, dt, dn
+  FROM quiz_lookups WHERE log = 'courses' AND dt = (SELECT d FROM run_day)),
+lk_course_subjects AS (
+  SELECT id AS courseeduid, courseid, edusubjectid, dt, dn
+  FROM quiz_lookups WHERE log = 'course_subjects' AND dt = (SELECT d FROM run_day)),
 lk_quiz_websites AS (
-  SELECT DISTINCT siteid, 'quiz_websites.sitename:' || CAST(siteid AS VARCHAR) AS sitename,
-         'quiz_websites.domain:' || CAST(siteid AS VARCHAR) AS domain,
-         'quiz_websites.multicastserver:' || CAST(siteid AS VARCHAR) AS multicastserver,
-         'quiz_websites.templateserver:' || CAST(siteid AS VARCHAR) AS templateserver,
-         'quiz_websites.multicastgateway:' || CAST(siteid AS VARCHAR) AS multicastgateway,
-         'quiz_websites.multicastport:' || CAST(siteid AS VARCHAR) AS multicastport, dt, dn
-  FROM majors WHERE dt = (SELECT d FROM run_day)),
+  SELECT id AS siteid, name AS sitename, domain, multicastserver, templateserver, multicastgateway, multicastport, dt, dn
+  FROM quiz_lookups WHERE log = 'quiz_websites' AND dt = (SELECT d FROM run_day)),
 lk_businesses AS (
-  SELECT businessid, 'businesses.businessname:' || CAST(businessid AS VARCHAR) AS businessname, dt, dn
-  FROM majors WHERE dt = (SELECT d FROM run_day) GROUP BY businessid, dt, dn),
+  SELECT id AS businessid, name AS businessname, sequence, dt, dn
+  FROM quiz_lookups WHERE log = 'businesses' AND dt = (SELECT d FROM run_day)),
 lk_papers AS (
-  SELECT paperid, CAST(NULL AS BIGINT) AS papercatid, CAST(NULL AS BIGINT) AS courseid,
-         'papers.paperyear:' || CAST(paperid AS VARCHAR) AS paperyear,
-         'papers.suitnum:' || CAST(paperid AS VARCHAR) AS suitnum, min(paperviewname) AS papername,
-         CAST('100' AS DECIMAL(10,1)) AS totalscore, CAST(NULL AS BIGINT) AS chapterid,
-         CAST(NULL AS BIGINT) AS chapterlistid, dt, dn
-  FROM paper_views WHERE dt = (SELECT d FROM run_day) GROUP BY paperid, dt, dn),
+  SELECT id AS paperid, name AS papername, papercatid, courseid, paperyear, suitnum,
+         CASE WHEN regexp_full_match(totalscore, '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(totalscore AS DECIMAL(10,1)) END AS totalscore,
+         chapterid, chapterlistid, dt, dn
+  FROM quiz_lookups WHERE log = 'papers' AND dt = (SELECT d FROM run_day)),
 lk_centers AS (
-  SELECT DISTINCT paperviewcatid AS centerid, 'centers.centername:' || CAST(paperviewcatid AS VARCHAR) AS centername,
-         'centers.centeryear:' || CAST(paperviewcatid AS VARCHAR) AS centeryear,
-         'centers.centertype:' || CAST(paperviewcatid AS VARCHAR) AS centertype,
-         'centers.provideuser:' || CAST(paperviewcatid AS VARCHAR) AS provideuser,
-         'centers.centerviewtype:' || CAST(paperviewcatid AS VARCHAR) AS centerviewtype,
-         'centers.stage:' || CAST(paperviewcatid AS VARCHAR) AS stage, dt, dn
-  FROM paper_views WHERE dt = (SELECT d FROM run_day) AND paperviewcatid IS NOT NULL),
+  SELECT id AS centerid, name AS centername, centeryear, centertype, provideuser, centerviewtype, stage, dt, dn
+  FROM quiz_lookups WHERE log = 'centers' AND dt = (SELECT d FROM run_day)),
 lk_center_papers AS (
-  SELECT DISTINCT paperviewid, 'center_papers.sequence:' || CAST(paperviewid AS VARCHAR) AS sequence,
-         paperviewcatid AS centerid, dt, dn
-  FROM paper_views WHERE dt = (SELECT d FROM run_day) AND paperviewcatid IS NOT NULL),
+  SELECT DISTINCT paperviewid, centerid, sequence, dt, dn FROM center_papers WHERE dt = (SELECT d FROM run_day)),
 lk_question_types AS (
-  SELECT questypeid, 'question_types.viewtypename:' || CAST(questypeid AS VARCHAR) AS viewtypename,
-         'question_types.description:' || CAST(questypeid AS VARCHAR) AS description,
-         'question_types.papertypename:' || CAST(questypeid AS VARCHAR) AS papertypename,
-         'question_types.splitscoretype:' || CAST(questypeid AS VARCHAR) AS splitscoretype, dt, dn
-  FROM questions WHERE dt = (SELECT d FROM run_day) GROUP BY questypeid, dt, dn),
+  SELECT id AS questypeid, name AS viewtypename, description, papertypename, splitscoretype, dt, dn
+  FROM quiz_lookups WHERE log = 'question_types' AND dt = (SELECT d FROM run_day)),
 dim_chapter AS (
   SELECT c.chapterid, c.chapterlistid, c.chaptername, c.sequence, c.showstatus, l.status, c.creator AS chapter_creator,
          c.createtime AS chapter_createtime, c.courseid AS chapter_courseid, c.chapternum, l.chapterallnum,

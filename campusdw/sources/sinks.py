@@ -82,13 +82,19 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) ->
         return empty
 
 
+def _stages(path: str) -> str:
+    """Where a table's rewrites are recorded: in a hidden folder, so that it is no table itself."""
+    parent, _, table = path.rstrip("/").rpartition("/")
+    return f"{parent}/_stages/{table}"
+
+
 def record_rewrite(spark: SparkSession, path: str, staged: str, done: bool) -> None:
-    spark.createDataFrame([(staged, done)], REWRITES_DDL).coalesce(1).write.mode("append").parquet(f"{path}_stages")
+    spark.createDataFrame([(staged, done)], REWRITES_DDL).coalesce(1).write.mode("append").parquet(_stages(path))
 
 
 def finish_rewrite(spark: SparkSession, path: str, partition_by: list[str]) -> None:
     """Overwrite a table from a staged copy whose overwrite has not been recorded as done."""
-    stages = read_or_empty(spark, f"{path}_stages", REWRITES_DDL)
+    stages = read_or_empty(spark, _stages(path), REWRITES_DDL)
     # One at most: each rewrite first finishes the one before.
     for row in stages.groupBy("staged").agg(F.max("done").alias("done")).where("not done").collect():
         overwrite_partitions(spark.read.parquet(row.staged), path, partition_by)

@@ -122,6 +122,20 @@ RAW_DDL: dict[str, str] = {
     ),
 }
 
+# Small quiz logs arrive in one landing table, told apart by its column ``log``.  There each log's key is named
+# ``id`` and its name column ``name``; these are the log's own names for them.
+LANDING_TABLE = "quiz_lookups"
+LANDED_LOGS: dict[str, dict[str, str]] = {
+    "papers": {"id": "paperid", "name": "papername"},
+    "chapter_lists": {"id": "chapterlistid", "name": "chapterlistname"},
+    "courses": {"id": "courseid", "name": "coursename"},
+    "course_subjects": {"id": "courseeduid"},
+    "quiz_websites": {"id": "siteid", "name": "sitename"},
+    "businesses": {"id": "businessid", "name": "businessname"},
+    "centers": {"id": "centerid", "name": "centername"},
+    "question_types": {"id": "questypeid", "name": "viewtypename"},
+}
+
 # The quiz lookup logs, in the order their loads run.
 LOOKUP_LOGS = ("points", "papers", "chapter_lists", "point_questions", "courses", "course_subjects",
                "quiz_websites", "businesses", "center_papers", "centers", "question_types")

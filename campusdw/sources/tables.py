@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from campusdw.sources.specs import raw_schema
+from campusdw.sources.sinks import overwrite_partitions
+from campusdw.sources.specs import LANDED_LOGS, LANDING_TABLE, raw_schema
 
 CORRUPT_COLUMN = "_corrupt_record"
 
@@ -22,9 +23,37 @@ def raw_path(root: str, name: str) -> str:
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one raw log table with its declared schema (filters and columns push down)."""
+    if name in LANDED_LOGS:
+        return _read_landed(spark, root, name)
     return spark.read.schema(raw_schema(name)).parquet(raw_path(root, name))
 
 
+def _landing_names(name: str) -> dict[str, str]:
+    """A log's columns, in their order, with the names they have in the landing table."""
+    shared = {own: landed for landed, own in LANDED_LOGS[name].items()}
+    return {column: shared.get(column, column) for column in raw_schema(name).fieldNames()}
+
+
+def _read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The rows of one small log in the landing table, under the log's own column names."""
+    names = _landing_names(name)
+    schema = T.StructType([T.StructField("log", T.StringType())] + [
+        T.StructField(names[field.name], field.dataType) for field in raw_schema(name)])
+    rows = spark.read.schema(schema).parquet(raw_path(root, LANDING_TABLE)).where(F.col("log") == name)
+    return rows.select(*[F.col(landed).alias(column) for column, landed in names.items()])
+
+
+def land_raw(rows: DataFrame, root: str, name: str) -> None:
+    """Write raw rows of a log, replacing the load days and sites that they hold."""
+    keys = [key for key in ("dt", "dn") if key in rows.columns]
+    if name in LANDED_LOGS:
+        landed = rows.select(F.lit(name).alias("log"), *[
+            F.col(column).alias(landed) for column, landed in _landing_names(name).items()])
+        overwrite_partitions(landed, raw_path(root, LANDING_TABLE), ["log", *keys])
+    else:
+        overwrite_partitions(rows, raw_path(root, name), keys)
+
+
 def read_json_log(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, DataFrame]:
     """Read a JSON-lines log with its declared schema.
 

@@ -13,7 +13,8 @@ import duckdb
 from campusdw.plans import sql
 
 RAW_TABLES = ["members", "registrations", "payments", "vip_levels", "base_ads", "base_websites", "answers",
-              "questions", "chapters", "site_courses", "paper_views", "majors"]
+              "questions", "chapters", "site_courses", "paper_views", "majors", "points", "point_questions", "center_papers",
+              "quiz_lookups"]
 
 
 def data_root(scale: str) -> str:
