@@ -4,18 +4,31 @@ The history holds, per member and site, one version per paying day with the
 running paid total and the highest tier paid for that day.  Merging is
 idempotent, so a replayed or backfilled day leaves the same history as a
 clean run; the whole history also equals a one-pass rebuild from all days.
+
+The stored history is parted by the day on which versions end.  Merging a day reads
+and rewrites only the parts from that day on: on a normal day the open versions and
+those that it closes, never the versions closed before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campusdw.functions import day_to_date
 from campusdw.operators.history import HISTORY_COLUMNS, OPEN_END, build_versions, merge_history, versions_as_of
 from campusdw.plans.loads import cleaned
+from campusdw.session import work_folder
+from campusdw.sources.sinks import finish_rewrite, overwrite_partitions, read_or_empty, rewrite_table
 from campusdw.sources.tables import RawTables
 
+HISTORY_DDL = "uid bigint, paymoney decimal(20,4), vip_level string, start_time date, end_time date, dn string"
+HISTORY_PARTS = ["end_time", "dn"]
+CHANGES_DDL = ("as_of date, change string, uid bigint, dn string, start_time date, end_time date, "
+               "paymoney decimal(20,4), vip_level string")
+
 
 def tiered_payments(payments: DataFrame, tiers: DataFrame) -> DataFrame:
     """Payment rows inner-joined to their tier on (vip_id, dn); unknown or NULL tiers drop out."""
@@ -41,6 +54,32 @@ def history_from_payments(payments: DataFrame, tiers: DataFrame) -> DataFrame:
     return build_versions(day_deltas(payments, tiers)).select(*HISTORY_COLUMNS)
 
 
+def stored_history(spark: SparkSession, path: str) -> DataFrame:
+    """The history kept at ``path``, after ending an overwrite that was cut short."""
+    finish_rewrite(spark, path, HISTORY_PARTS)
+    return read_or_empty(spark, path, HISTORY_DDL)
+
+
+def merge_into_table(spark: SparkSession, path: str, delta: DataFrame, first_day: Column) -> None:
+    """Merge new versions that start on ``first_day`` or later into the history kept at ``path``."""
+    recent = stored_history(spark, path).where(F.col("end_time") >= first_day)
+    rewrite_table(merge_history(recent, delta), path, HISTORY_PARTS)
+
+
+def day_changes(history: DataFrame, day: str) -> DataFrame:
+    """What merging a day did to the history: versions it opened, closed or gave a new total.
+
+    Totals of later versions only change when a day is merged late.
+    """
+    date = day_to_date(F.lit(day))
+    recent = history.where(F.col("end_time") >= date)
+    paid = recent.where(F.col("start_time") == date).select("uid", "dn")
+    change = (F.when(F.col("start_time") == date, "opened").when(F.col("end_time") == date, "closed")
+              .otherwise("restated"))
+    return recent.join(paid, ["uid", "dn"], "left_semi").select(
+        date.alias("as_of"), change.alias("change"), "uid", "dn", "start_time", "end_time", "paymoney", "vip_level")
+
+
 def _load_dates(days: DataFrame) -> DataFrame:
     """Distinct load days as dates; one row per calendar day, so small."""
     return days.select(day_to_date(F.col("dt")).alias("as_of")).distinct()
@@ -126,12 +165,28 @@ def daily_payment_delta(spark: SparkSession, root: str, day: str | None = None)
                         F.lit(OPEN_END).alias("end_time"), "dn")
 
 
+def _merged_days(spark: SparkSession, root: str, path: str) -> Iterator[str]:
+    """Merge the load days of payments in order into the history at ``path``; yield each one when it is in."""
+    tiers = cleaned(spark, root, "vip_levels")
+    for (day,) in RawTables(spark, root).load_days("payments").orderBy("dt").collect():
+        merge_into_table(spark, path, day_deltas(cleaned(spark, root, "payments", day), tiers), day_to_date(F.lit(day)))
+        yield day
+
+
 def payment_history_daily_merge(spark: SparkSession, root: str) -> DataFrame:
-    """The payment history after merging every load day of payments into an empty history."""
-    payments, tiers = _inputs(spark, root)
-    empty = spark.createDataFrame([], "uid bigint, paymoney decimal(20,4), vip_level string, "
-                                      "start_time date, end_time date, dn string")
-    return merge_history(empty, day_deltas(payments, tiers))
+    """The stored payment history after merging every load day of payments in order."""
+    path = work_folder(spark, "payment-history")
+    for _ in _merged_days(spark, root, path):
+        pass
+    return stored_history(spark, path)
+
+
+def payment_history_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """What each load day of payments changed in the stored history, written day by day."""
+    folder = work_folder(spark, "payment-changes")
+    for day in _merged_days(spark, root, f"{folder}/history"):
+        overwrite_partitions(day_changes(stored_history(spark, f"{folder}/history"), day), f"{folder}/changes", ["as_of"])
+    return read_or_empty(spark, f"{folder}/changes", CHANGES_DDL)
 
 
 def payment_history_as_of(spark: SparkSession, root: str, on: str | None = None) -> DataFrame:

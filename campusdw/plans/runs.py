@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from campusdw.operators.history import HISTORY_COLUMNS, merge_history
+from campusdw.functions import day_to_date
 from campusdw.plans import dimensions, history, member, quiz
 from campusdw.plans.loads import LOADS, cleaned, load_log, write_clean
 from campusdw.session import work_folder
-from campusdw.sources.sinks import finish_rewrite, overwrite_partitions, read_or_empty, rewrite_table, write_sorted
+from campusdw.sources.sinks import overwrite_partitions, write_sorted
 from campusdw.sources.specs import CLEAN_TABLES, LOOKUP_LOGS, raw_schema
 from campusdw.sources.tables import RawTables
 
@@ -90,7 +90,6 @@ def member_inputs(spark: SparkSession, warehouse: str) -> member.MemberInputs:
                                  ("members", "registrations", "base_ads", "base_websites", "payments", "vip_levels")))
 
 
-HISTORY_DDL = "uid bigint, paymoney decimal(20,4), vip_level string, start_time date, end_time date, dn string"
 REPORT_TABLES = {c: f"register_{c}_num" for c in member.REPORT_COLUMNS}
 
 
@@ -107,11 +106,8 @@ def run_member_day(spark: SparkSession, raw_root: str, warehouse: str, day: str)
 
 def _merge_history(spark: SparkSession, warehouse: str, inputs: member.MemberInputs, day: str) -> None:
     """Merge the day's payments into the stored history."""
-    path = f"{warehouse}/payment_history"
-    finish_rewrite(spark, path, ["dn"])
-    stored = read_or_empty(spark, path, HISTORY_DDL)
     delta = history.day_deltas(inputs.payments.where(F.col("dt") == day), inputs.tiers)
-    rewrite_table(merge_history(stored.select(*HISTORY_COLUMNS), delta), path, ["dn"])
+    history.merge_into_table(spark, f"{warehouse}/payment_history", delta, day_to_date(F.lit(day)))
 
 
 def registration_counts(spark: SparkSession, reports: str) -> DataFrame:

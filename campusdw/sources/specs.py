@@ -182,7 +182,7 @@ CLEAN_TABLES: dict[str, TableSpec] = {
     "center": TableSpec("center", ("dt", "dn")),
     "question_type": TableSpec("question_type", ("dt", "dn")),
     "member_profile": TableSpec("member_profile", ("dt", "dn")),
-    "payment_history": TableSpec("payment_history", ("dn",)),
+    "payment_history": TableSpec("payment_history", ("end_time", "dn")),
     "answer_detail": TableSpec("answer_detail", ("dt", "dn")),
     "chapter_dimension": TableSpec("chapter_dimension", ("dt", "dn")),
     "course_dimension": TableSpec("course_dimension", ("dt", "dn")),

@@ -3,9 +3,9 @@
 Daily payment totals are kept per (dt, dn, uid) in a table that each batch adds
 to, which keeps distinct payers exact.  The payment history merges each micro-batch's
 per-day contributions: the contributions are stored under their batch id,
-and the touched members' versions are rebuilt from all their stored
-contributions, so a load day split over several batches gives the same
-version as one merge and a replayed batch changes nothing.
+and each version holds the sum of its day's contributions, so a load day split
+over several batches gives the same version as one merge and a replayed batch
+changes nothing.
 """
 
 from __future__ import annotations
@@ -14,15 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from campusdw.operators.history import HISTORY_COLUMNS, build_versions
-from campusdw.plans.history import day_deltas
+from campusdw.plans.history import day_deltas, merge_into_table, stored_history
 from campusdw.plans.loads import clean_members, clean_payments, clean_vip_levels
 from campusdw.session import work_folder
+from campusdw.sources.sinks import overwrite_partitions, read_or_empty
 from campusdw.sources.tables import read_raw
-from campusdw.streaming.common import DayPartitionedTable, VersionedTable, log_stream, run_until_caught_up
+from campusdw.streaming.common import DayPartitionedTable, log_stream, run_until_caught_up
 
 PAYER_DAYS_DDL = "dt string, dn string, uid bigint, payments bigint, amount decimal(30,4)"
-HISTORY_DDL = "uid bigint, paymoney decimal(20,4), vip_level string, start_time date, end_time date, dn string"
 CONTRIB_DDL = "uid bigint, dn string, amount decimal(20,4), vip_level string, start_time date, batch_id bigint"
 MEMBER_DDL = (
     "uid bigint, ad_id bigint, birthday string, email string, fullname string, iconurl string, lastlogin string, "
@@ -60,24 +59,24 @@ def daily_totals(payer_days: DataFrame) -> DataFrame:
 
 def stream_history(spark: SparkSession, source: str, tiers: DataFrame, state: str, checkpoint: str,
                    files_per_trigger: int | None = None) -> StreamingQuery:
-    """Merge streamed payments into the versioned payment history, batch by batch."""
+    """Merge streamed payments into the stored payment history, batch by batch.
+
+    A batch reads and rewrites only the parts of the history that end on its first load day or later.
+    """
     payments = clean_payments(log_stream(spark, source, "payments", files_per_trigger))
-    history = VersionedTable(spark, f"{state}/history", HISTORY_DDL)
     contributions = f"{state}/contributions"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         contrib = day_deltas(batch, tiers).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (contrib.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(contributions))
-        touched = spark.read.schema(CONTRIB_DDL).parquet(contributions).where(F.col("batch_id") == batch_id) \
-            .select("uid", "dn").distinct()
-        stored = spark.read.schema(CONTRIB_DDL).parquet(contributions).where(F.col("batch_id") <= batch_id)
-        days = stored.join(touched, ["uid", "dn"], "left_semi").groupBy("uid", "dn", "start_time").agg(
-            F.sum("amount").alias("amount"), F.max("vip_level").alias("vip_level"))
-        rebuilt = build_versions(days).select(*HISTORY_COLUMNS)
-        previous = history.read(before=batch_id)
-        kept = previous.join(touched, ["uid", "dn"], "left_anti")
-        history.commit(kept.unionByName(rebuilt), batch_id)
+        overwrite_partitions(contrib, contributions, ["batch_id", "start_time"])
+        stored = read_or_empty(spark, contributions, CONTRIB_DDL).where(F.col("batch_id") <= batch_id)
+        first_day = stored.where(F.col("batch_id") == batch_id).agg(F.min("start_time")).first()[0]
+        if first_day is None:
+            return
+        # A load day may come in several batches: its versions hold the sum of all.
+        days = stored.where(F.col("start_time") >= F.lit(first_day)).groupBy("uid", "dn", "start_time").agg(
+            F.sum("amount").cast("decimal(20,4)").alias("amount"), F.max("vip_level").alias("vip_level"))
+        merge_into_table(spark, f"{state}/history", days, F.lit(first_day))
 
     query = (payments.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -116,7 +115,7 @@ def payment_stream_history(spark: SparkSession, root: str) -> DataFrame:
     folder = work_folder(spark, "payment-history-stream")
     tiers = clean_vip_levels(read_raw(spark, root, "vip_levels"))
     stream_history(spark, f"{root}/payments.parquet", tiers, f"{folder}/state", f"{folder}/checkpoint")
-    return VersionedTable(spark, f"{folder}/state/history", HISTORY_DDL).read()
+    return stored_history(spark, f"{folder}/state/history")
 
 
 def member_stream_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -2,12 +2,14 @@
 
 import datetime as dt
 import itertools
+import tempfile
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from campusdw.operators.history import HISTORY_COLUMNS, OPEN_END, build_versions, merge_history
-from campusdw.plans.history import day_deltas
+from campusdw.plans.history import day_changes, day_deltas, merge_into_table, stored_history
 
 D = dt.date
 HISTORY_DDL = "uid bigint, paymoney decimal(20,4), vip_level string, start_time date, end_time date, dn string"
@@ -82,3 +84,35 @@ def test_daily_delta_groups_by_member_and_site(spark):
     assert got == [(7, "webA", Decimal("10.0000"), "gold", D(2024, 1, 15)),
                    (7, "webB", Decimal("20.0000"), "gold", D(2024, 1, 15)),
                    (8, "webA", Decimal("0.0000"), "gold", D(2024, 1, 15))]
+
+
+def _files(path):
+    return {str(f.relative_to(path)): f.stat().st_mtime_ns for f in Path(path).rglob("*.parquet")}
+
+
+def test_merging_a_day_leaves_closed_versions_on_disk_as_they_were(spark):
+    path = tempfile.mkdtemp(prefix="run-") + "/payment_history"
+    days = {D(2024, 1, 1): [(1, "webA", "10", "a"), (2, "webA", "7", "b")], D(2024, 1, 2): [(1, "webA", "20", "c")],
+            D(2024, 1, 4): [(1, "webA", "5", "a"), (3, "webB", "1", "a")], D(2024, 1, 3): [(1, "webA", "2", "a")]}
+
+    def merge(day):
+        merge_into_table(spark, path, _delta(spark, [(*row, day) for row in days[day]]), F.lit(day))
+
+    merge(D(2024, 1, 1))
+    merge(D(2024, 1, 2))
+    before = _files(path)
+    merge(D(2024, 1, 4))
+    closed = {f: t for f, t in before.items() if "end_time=2024-01-02" in f}
+    assert closed and closed.items() <= _files(path).items()
+    changes = {(r.change, r.uid, r.start_time, r.end_time, int(r.paymoney))
+               for r in day_changes(stored_history(spark, path), "20240104").collect()}
+    assert changes == {("opened", 1, D(2024, 1, 4), OPEN_END, 35), ("closed", 1, D(2024, 1, 2), D(2024, 1, 4), 30),
+                       ("opened", 3, D(2024, 1, 4), OPEN_END, 1)}
+    # A late day gives later versions a new total; what ended before it stays as it was.
+    merge(D(2024, 1, 3))
+    merge(D(2024, 1, 3))
+    assert closed.items() <= _files(path).items()
+    late = {(r.change, r.start_time, int(r.paymoney)) for r in day_changes(stored_history(spark, path), "20240103").collect()}
+    assert late == {("opened", D(2024, 1, 3), 32), ("closed", D(2024, 1, 2), 30), ("restated", D(2024, 1, 4), 37)}
+    rebuilt = build_versions(_delta(spark, [(*row, day) for day, rows in days.items() for row in rows]))
+    assert _rows(stored_history(spark, path)) == _rows(rebuilt)

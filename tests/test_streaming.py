@@ -13,6 +13,7 @@ from campusdw.plans.history import history_from_payments
 from campusdw.plans.loads import clean_answers, clean_members, cleaned
 from campusdw.streaming import answers as answer_streams
 from campusdw.streaming import payments as payment_streams
+from campusdw.plans.history import stored_history
 from campusdw.streaming.common import VersionedTable
 
 
@@ -86,7 +87,7 @@ def test_payment_history_stream_equals_batch_history(spark, data_dir):
     _land(src, landing, days[5:], split_last=True)
     payment_streams.stream_history(spark, landing, tiers, os.path.join(work, "state"), os.path.join(work, "ck"),
                                    files_per_trigger=1)
-    got = VersionedTable(spark, os.path.join(work, "state", "history"), payment_streams.HISTORY_DDL).read()
+    got = stored_history(spark, os.path.join(work, "state", "history"))
     expected = history_from_payments(cleaned(spark, root, "payments"), tiers)
     assert _multiset(got.select(*HISTORY_COLUMNS)) == _multiset(expected.select(*HISTORY_COLUMNS))
 
