@@ -35,6 +35,8 @@ NEAR_WORDS = 5
 NEAR_PERCENT = 80
 TILE = 256
 BITMAP_BITS = 4096
+#: Rows of 64 bits that mark the texts to read again; there are never more, so they can be broadcast.
+MARK_ROWS = 1 << 18
 #: Stands for the number of sets that hold a key where one partition cannot tell it.
 MOST = 1 << 62
 
@@ -250,6 +252,15 @@ def _exact_links(members: DataFrame, percent: int) -> DataFrame:
     return direct.unionByName(in_tiles)
 
 
+def _marked(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``hash`` the wanted ones hold, and a few others: most texts are left out where they lie."""
+    place = F.expr(f"pmod(hash, {MARK_ROWS})")
+    bit = F.expr("shiftleft(1L, cast(pmod(shiftright(hash, 32), 64) as int))")
+    marks = wanted.groupBy(place.alias("place")).agg(F.bit_or(bit).alias("marks"))
+    return rows.join(F.broadcast(marks), place == F.col("place")).where(F.col("marks").bitwiseAND(bit) != 0).drop(
+        "place", "marks")
+
+
 def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id in reach by links, for every row.
 
@@ -267,10 +278,9 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     families = materialised(connected_components(_candidate_edges(sets)), "ngram-families")
     one_each = (sets.select("doc_id", "version", "node").join(families.withColumnRenamed("component", "family"), "node")
                 .groupBy("node", "family").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "version")).alias("row"))
-                .select("node", "family", F.col("row.doc_id").alias("picked"), "row.version"))
-    members = (rows.withColumn("version", F.xxhash64("_text"))
-               .join(materialised(one_each, "ngram-picked"), "version")
-               .where(F.col("doc_id").eqNullSafe(F.col("picked")))
+                .select("node", "family", F.xxhash64("row.doc_id", "row.version").alias("hash")))
+    picked = materialised(one_each, "ngram-picked")
+    members = (_marked(rows.withColumn("hash", F.xxhash64("doc_id", F.xxhash64("_text"))), picked).join(picked, "hash")
                .select("family", "node", ngrams(F.col("_text"), words).alias("grams")))
     components = materialised(connected_components(_exact_links(members, percent)), "ngram-components")
 
