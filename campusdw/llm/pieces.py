@@ -6,11 +6,13 @@ best of the pieces found is stored as a back-pointer.  In a unigram model the be
 piece has the highest total score.  In a BPE model it is the only one that merging
 would have left beside the piece before it: the search replays the merges on
 both sides of their border and rules a pair out when a merge across it came first.
-The ids thus equal those of the library for both kinds of model.
+For BPE models the ids equal those of the library; unigram models are not held against it.
 
 Spaces before a word belong to it, however many they are.
 NULL and empty texts have no ids.  Characters without a piece become byte pieces.
-Columns other than ``doc_id`` and ``text`` are never read.
+Rows are encoded one by one: repeated rows give repeated results and an empty table none.
+Texts of any length are encoded whole, a few million characters at a time.
+Columns other than ``doc_id`` and ``text`` are never read, so they may have any name.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -33,6 +36,7 @@ FACTOR = np.uint64(0x9E3779B97F4A7C15)
 UNIGRAM = 1
 UNKNOWN_PENALTY = 10.0
 LONG_WORD = 64
+LEADING_BITS = 20
 
 
 def _codes(words: list[str]) -> np.ndarray:
@@ -47,9 +51,8 @@ class PieceModel:
         import sentencepiece
         from sentencepiece import sentencepiece_model_pb2
 
-        self.library = sentencepiece.SentencePieceProcessor(model_file=path)
         described = sentencepiece_model_pb2.ModelProto()
-        described.ParseFromString(self.library.serialized_model_proto())
+        described.ParseFromString(sentencepiece.SentencePieceProcessor(model_file=path).serialized_model_proto())
         kinds = sentencepiece_model_pb2.ModelProto.SentencePiece
         pieces = described.pieces
         self.unigram = described.trainer_spec.model_type == UNIGRAM
@@ -63,6 +66,9 @@ class PieceModel:
         self.hashes = np.array([self._hash(text) for text in texts] + [0x5BD1E995], np.uint64)
         order = np.array(normal)[np.argsort(self.hashes[normal], kind="stable")]
         self.keys, self.ids = self.hashes[order], order
+        # The leading bits of the keys rule out most other hashes before the search among the sorted keys.
+        self.leading = np.zeros(1 << LEADING_BITS, bool)
+        self.leading[self.keys >> np.uint64(64 - LEADING_BITS)] = True
         self.scores = np.array([p.score for p in pieces] + [0.0], np.float32)
         self.scores[-1] = min(self.scores[i] for i in normal) - UNKNOWN_PENALTY
         self.neighbours = {text[i:i + 2] for text in texts for i in range(len(text) - 1)}
@@ -103,8 +109,12 @@ class PieceModel:
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The piece with each hash, or -1."""
-        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-        return np.where(self.keys[at] == hashes, self.ids[at], -1)
+        found = np.full(hashes.shape, -1)
+        likely = np.nonzero(self.leading[hashes >> np.uint64(64 - LEADING_BITS)])
+        wanted = hashes[likely]
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        found[likely] = np.where(self.keys[at] == wanted, self.ids[at], -1)
+        return found
 
     def stay_apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether merging leaves pieces ``a`` and ``b`` side by side, rather than join parts of both."""
@@ -153,13 +163,12 @@ class PieceModel:
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids and number of ids of distinct words, each led by one or more space marks."""
-        found: list[np.ndarray | list[int]] = [[]] * len(words)
         by_length: dict[int, list[int]] = {}
         for i, word in enumerate(words):
             by_length.setdefault(len(word), []).append(i)
+        found, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for length, places in by_length.items():
-            group = _codes([words[i] for i in places])
-            last, _ = self.best_paths(group)
+            last, _ = self.best_paths(_codes([words[i] for i in places]))
             ends, rows = np.full(len(places), length), np.arange(len(places))
             path, owner = [], []
             while len(rows):
@@ -168,13 +177,20 @@ class PieceModel:
                 owner.append(rows)
                 ends = ends - self.size[piece]
                 rows, ends = rows[ends > 0], ends[ends > 0]
-            pieces, owners = np.concatenate(path[::-1]), np.concatenate(owner[::-1])
-            pieces = pieces[np.argsort(owners, kind="stable")]
-            borders = np.cumsum(np.bincount(owners, minlength=len(places)))[:-1]
-            for i, ids in zip(places, np.split(pieces, borders)):
-                found[i] = ids if ids.max() < self.unknown else self._with_bytes(ids, words[i])
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return (np.concatenate(found) if found else np.empty(0)).astype(np.uint32), lengths
+            owners = np.concatenate(owner[::-1])
+            found.append(np.concatenate(path[::-1])[np.argsort(owners, kind="stable")])
+            counts.append(np.bincount(owners, minlength=len(places)))
+        ids, lengths = np.concatenate(found), np.concatenate(counts)
+        place = np.fromiter(chain.from_iterable(by_length.values()), np.int64, len(words))
+        starts = np.cumsum(lengths) - lengths
+        # Words with an unknown character are spelled anew behind all others.
+        odd = np.unique(np.repeat(np.arange(len(words)), lengths)[ids == self.unknown])
+        spelled = [self._with_bytes(ids[starts[i]:starts[i] + lengths[i]], words[place[i]]) for i in odd]
+        lengths[odd] = np.fromiter(map(len, spelled), np.int64, len(odd))
+        starts[odd] = len(ids) + np.cumsum(lengths[odd]) - lengths[odd]
+        ids = np.concatenate((ids, np.fromiter(chain.from_iterable(spelled), np.int64, int(lengths[odd].sum()))))
+        order = np.argsort(place)
+        return spread(ids, starts[order], lengths[order]).astype(np.uint32), lengths[order]
 
     def _with_bytes(self, ids: np.ndarray, word: str) -> list[int]:
         out, at = [], 0
@@ -232,11 +248,15 @@ def _encoded(model_file: str):
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model, encoder = load(model_file)
         for rows in batches:
-            texts = rows.pop("_text").tolist()
-            ids = encoder(texts)
-            yield rows.assign(
-                n_pieces=[len(one) for one in ids], piece_ids=[one.astype(np.int32) for one in ids],
-                restored=[model.decode(one) == text.replace(SPACE, " ") for one, text in zip(ids, texts)])
+            docs, texts = rows["doc_id"].to_numpy(), rows["_text"].tolist()
+            at = 0
+            for ids in encoder(texts):
+                part = slice(at, at + len(ids))
+                at = part.stop
+                yield pd.DataFrame({
+                    "doc_id": docs[part], "n_pieces": [len(one) for one in ids],
+                    "piece_ids": [one.astype(np.int32) for one in ids],
+                    "restored": [model.decode(one) == text.replace(SPACE, " ") for one, text in zip(ids, texts[part])]})
 
     return encode
 

@@ -257,7 +257,7 @@ def _written_blocks(tokenizer_file: str, end_id: int):
         ids: list[np.ndarray] = []
         held = place = 0
         for rows in batches:
-            for doc, found in zip(rows["doc"], encoder(list(rows["text"]))):
+            for doc, found in zip(rows["doc"], chain.from_iterable(encoder(list(rows["text"])))):
                 docs.append(None if doc is None else int(doc))
                 ids.append(np.concatenate((found, end)))
                 held += len(ids[-1])

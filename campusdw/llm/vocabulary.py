@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from array import array
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import count, islice
 
 import numpy as np
 
-#: Texts are encoded this many characters at a time, and the units known are forgotten beyond so many, to bound a
-#: task's memory.
+#: Texts are encoded this many characters at a time.  Beyond so many known units, all but the most used are forgotten.
+#: Both bound a task's memory.
 CHARS_AT_ONCE = 4_000_000
-UNITS_KNOWN = 1_000_000
+UNITS_KNOWN = 400_000
+UNITS_KEPT = 100_000
 
 
 def spread(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -33,16 +34,20 @@ class UnitEncoder:
                  encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self.split = split
         self.encode = encode
-        self._forget()
-
-    def _forget(self) -> None:
         # A unit asked for the first time gets the next number.
         self.known: defaultdict[str, int] = defaultdict(count().__next__)
-        self.values, self.lengths = np.empty(0, np.uint32), np.empty(0, np.int64)
+        self.values, self.lengths, self.uses = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def _forget_rare(self) -> None:
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[:UNITS_KEPT])
+        self.values = spread(self.values, (np.cumsum(self.lengths) - self.lengths)[kept], self.lengths[kept])
+        self.lengths, self.uses = self.lengths[kept], self.uses[kept] // 2
+        units = list(self.known)
+        self.known = defaultdict(count(len(kept)).__next__, {units[i]: n for n, i in enumerate(kept.tolist())})
 
     def _slice(self, texts: Sequence[str]) -> list[np.ndarray]:
         if len(self.known) > UNITS_KNOWN:
-            self._forget()
+            self._forget_rare()
         before = len(self.known)
         picks, counts = array("i"), [0]
         for text in texts:
@@ -53,19 +58,19 @@ class UnitEncoder:
             self.values = np.concatenate((self.values, values.astype(np.uint32)))
             self.lengths = np.concatenate((self.lengths, lengths))
         places = np.frombuffer(picks, np.int32) if picks else np.empty(0, np.int32)
+        self.uses = np.bincount(places, minlength=len(self.known)) + np.pad(self.uses, (0, len(self.known) - before))
         lengths = self.lengths[places]
         ids = spread(self.values, (np.cumsum(self.lengths) - self.lengths)[places], lengths)
         ends = np.concatenate(([0], np.cumsum(lengths)))[counts]
         return [ids[a:b] for a, b in zip(ends[:-1], ends[1:])]
 
-    def __call__(self, texts: Sequence[str]) -> list[np.ndarray]:
-        found: list[np.ndarray] = []
+    def __call__(self, texts: Sequence[str]) -> Iterator[list[np.ndarray]]:
+        """The ids of some texts at a time, in turn."""
         start = 0
         while start < len(texts):
             stop, chars = start + 1, len(texts[start])
             while stop < len(texts) and chars + len(texts[stop]) <= CHARS_AT_ONCE:
                 chars += len(texts[stop])
                 stop += 1
-            found.extend(self._slice(texts[start:stop]))
+            yield self._slice(texts[start:stop])
             start = stop
-        return found
