@@ -22,9 +22,9 @@ import os
 import re
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 from itertools import chain
 
 import numpy as np
@@ -42,6 +42,7 @@ HEADER = struct.Struct("<QIIIIIIII")
 END_ID = 2
 BLOCK_IDS = 1 << 20
 PAIRS_PER_ROUND = 2048
+HASH_BITS = 20
 
 #: Characters with Unicode's White_Space property; byte-level BPE never joins what stands before and after the start
 #: of a run of them.
@@ -49,15 +50,17 @@ SPACES = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u30
 UNIT = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 #: Marks a unit that is to be encoded as it is; others follow a space.
 AS_IS = "\ufdd0"
-IRREGULAR = re.compile(f"[{SPACES}] |{AS_IS}")
+IRREGULAR = re.compile(f" (?<=[{SPACES}] )")
 #: How byte-level vocabularies write the byte of a space.
 SPACE_BYTE = "\u0120"
 WORDS_A_LINE = 2000
 
 
-def units_of(text: str) -> list[str]:
-    """Parts of a text that are encoded alike wherever they stand."""
-    if IRREGULAR.search(text):
+def units_of(text: str, special: Sequence[str] = ()) -> list[str]:
+    """Parts of a text that are encoded alike wherever they stand.  A text with a special token is one part."""
+    if any(token in text for token in special):
+        return [AS_IS + text]
+    if AS_IS in text or IRREGULAR.search(text):
         return [AS_IS + unit for unit in UNIT.findall(text)]
     parts = text.split(" ")
     parts[0] = AS_IS + parts[0]
@@ -98,10 +101,6 @@ class Grammar:
         return self.expand(self.sequence[first:last + 1])[skipped:skipped + count]
 
 
-def _short_hash(pairs: np.ndarray) -> np.ndarray:
-    return ((pairs ^ (pairs >> 23)) * 0x2545F491 >> 16) & 0xFFFF
-
-
 def symbol_bytes(symbols: int) -> int:
     return 2 if symbols <= 1 << 16 else 4
 
@@ -111,53 +110,60 @@ def compress(ids: np.ndarray, base: int) -> Grammar:
 
     It ends when no pair saves more than its rule takes, or when one more symbol would double the bytes of all others.
     """
-    sequence = ids.astype(np.int64)
+    width = symbol_bytes(base)
+    # A pair is one number: 32 bits hold it where symbols take two bytes, and sort in half the time.
+    bits, sequence = (16, ids.astype(np.uint32)) if width == 2 else (32, ids.astype(np.uint64))
+    factor = sequence.dtype.type(0x9E3779B1)
     left, right, lengths = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.ones(base, np.int64)]
     size, at_once = base, PAIRS_PER_ROUND
-    width = symbol_bytes(base)
     # A rule takes two symbols and a length of four bytes; each use of it saves one symbol.
     least = 2 + 4 // width + 1
     while len(sequence) > 1 and at_once:
         room = (1 << 16) - size if width == 2 else at_once
         if not room:
             break
-        pairs = (sequence[:-1] << 32) | sequence[1:]
+        pairs = (sequence[:-1] << bits) | sequence[1:]
         ordered = np.sort(pairs)
-        starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
-        counts = np.diff(np.r_[starts, len(ordered)])
-        often = np.flatnonzero(counts >= least)
-        often = np.sort(often[np.argsort(-counts[often], kind="stable")[:at_once]])
+        # Pairs seen often enough are equal to the one ``least - 1`` places on.
+        runs = np.flatnonzero(ordered[least - 1:] == ordered[:len(ordered) - least + 1])
+        first = np.flatnonzero(np.diff(ordered[runs], prepend=ordered[runs[:1]] + 1))
+        counts = np.diff(first, append=len(runs))
+        often = np.sort(np.argsort(-counts, kind="stable")[:at_once])
         if not len(often):
             break
-        chosen = ordered[starts[often]]
-        # A small table of hashes rules out most pairs before the exact search.
-        table = np.zeros(1 << 16, bool)
-        table[_short_hash(chosen)] = True
-        likely = np.flatnonzero(table[_short_hash(pairs)])
-        rule = np.zeros(len(pairs), np.int64)
-        rule[likely] = np.minimum(np.searchsorted(chosen, pairs[likely]), len(chosen) - 1)
-        fits = chosen[rule] == pairs
+        chosen = ordered[runs[first[often]]]
+        # A table of short hashes rules out nearly all other pairs before the exact search.
+        table = np.zeros(1 << HASH_BITS, bool)
+        table[(chosen * factor) >> (2 * bits - HASH_BITS)] = True
+        places = np.flatnonzero(table[(pairs * factor) >> (2 * bits - HASH_BITS)])
+        rule = np.minimum(np.searchsorted(chosen, pairs[places]), len(chosen) - 1)
+        fits = chosen[rule] == pairs[places]
+        places, rule = places[fits], rule[fits]
         # Of overlapping pairs in a row, every second one is replaced.
-        places = np.arange(len(pairs))
-        run_start = np.maximum.accumulate(np.where(fits, -1, places))
-        taken = np.flatnonzero(fits & ((places - run_start) % 2 == 1))
-        uses = np.bincount(rule[taken], minlength=len(chosen))
+        nth = np.arange(len(places))
+        run_start = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) == 1, 0, nth))
+        taken = (nth - run_start) % 2 == 0
+        places, rule = places[taken], rule[taken]
+        uses = np.bincount(rule, minlength=len(chosen))
         pays = uses >= least
         pays[np.argsort(-uses, kind="stable")[room:]] = False
         if not pays.any():
             # The pairs took each other's places: try fewer of them.
             at_once = min(at_once, len(chosen)) // 8
             continue
-        taken = taken[pays[rule[taken]]]
-        sequence[taken] = size + (np.cumsum(pays) - 1)[rule[taken]]
-        sequence = np.delete(sequence, taken + 1)
+        places, rule = places[pays[rule]], rule[pays[rule]]
+        sequence[places] = size + (np.cumsum(pays) - 1)[rule]
+        stays = np.ones(len(sequence), bool)
+        stays[places + 1] = False
+        sequence = sequence[stays]
         chosen = chosen[pays]
-        left.append(chosen >> 32)
-        right.append(chosen & 0xFFFFFFFF)
+        left.append((chosen >> bits).astype(np.int64))
+        right.append((chosen & ((1 << bits) - 1)).astype(np.int64))
         known = np.concatenate(lengths)
         lengths.append(known[left[-1]] + known[right[-1]])
         size += len(chosen)
-    return Grammar(base, np.concatenate(left), np.concatenate(right), np.concatenate(lengths)[base:], sequence)
+    return Grammar(base, np.concatenate(left), np.concatenate(right), np.concatenate(lengths)[base:],
+                   sequence.astype(np.int64))
 
 
 def pack_block(docs: list[int | None], ids: list[np.ndarray], base: int, partition: int, place: int) -> bytes:
@@ -244,8 +250,8 @@ def load(path: str) -> tuple[int, UnitEncoder]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer.get_vocab_size(), UnitEncoder(units_of, SpacedWords(tokenizer))
+    special = tuple(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    return tokenizer.get_vocab_size(), UnitEncoder(partial(units_of, special=special), SpacedWords(tokenizer))
 
 
 def _written_blocks(tokenizer_file: str, end_id: int):

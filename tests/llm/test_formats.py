@@ -3,30 +3,60 @@
 import io
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
 
-from campusdw.llm import neighbours, pieces, token_files, url_rules, warc
+from campusdw.llm import neighbours, pieces, token_files, url_rules, vocabulary, warc
 from campusdw.llm.common import scratch
 
 TEXTS = ["", " ", "  two  spaces ", "plain words, here.", "tab\tand\n\nlines \n x", "é漢字😀 mixed ▁ mark", "no" * 300,
          "http://www.example.com/a?b=1", "don't re-use 3.14..."]
 
 
-def test_pieces_equal_the_library():
-    model, encode = pieces.load(pieces.model_path())
-    found = encode(TEXTS)
-    assert [ids.tolist() for ids in found] == model.library.encode(TEXTS)
+@pytest.fixture(scope="module")
+def piece_library():
+    import sentencepiece
+    return sentencepiece.SentencePieceProcessor(model_file=pieces.model_path())
+
+
+def encoded(encoder, texts):
+    return [ids for some in encoder(texts) for ids in some]
+
+
+def test_pieces_equal_the_library(piece_library):
+    model, encoder = pieces.load(pieces.model_path())
+    found = encoded(encoder, TEXTS)
+    assert [ids.tolist() for ids in found] == piece_library.encode(TEXTS)
     assert [model.decode(ids) for ids in found] == [text.replace("▁", " ") for text in TEXTS]
 
 
-def test_indented_and_aligned_texts_need_no_library():
-    model = pieces.PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+def test_indented_and_aligned_texts(piece_library):
+    model = pieces.PieceModel(pieces.model_path())
     texts = ["    if x:\n        return  x", "a   b     1  ", " " * 33, "  é" * 9, *(" " * n + "word" for n in range(20))]
-    expected = model.library.encode(texts)
-    model.library = None
-    assert [model.encode_units(pieces.split(text))[0].tolist() for text in texts] == expected
+    assert [model.encode_units(pieces.split(text))[0].tolist() for text in texts] == piece_library.encode(texts)
+
+
+def test_ids_stay_right_when_rare_words_are_forgotten(piece_library, monkeypatch):
+    monkeypatch.setattr(vocabulary, "CHARS_AT_ONCE", 40)
+    monkeypatch.setattr(vocabulary, "UNITS_KNOWN", 12)
+    monkeypatch.setattr(vocabulary, "UNITS_KEPT", 5)
+    encoder = vocabulary.UnitEncoder(pieces.split, pieces.PieceModel(pieces.model_path()).encode_units)
+    texts = [f"the word{i % 7} and the é{i} 漢{i % 3}" for i in range(60)] + TEXTS
+    assert [ids.tolist() for ids in encoded(encoder, texts)] == piece_library.encode(texts)
+    assert "the" in encoder.known and len(encoder.known) < 60
+
+
+def test_documents_encode_and_decode(spark, piece_library):
+    rows = [(i, text, "a", 1) for i, text in enumerate(TEXTS)] + [(None, "no id", "b", 2), (3, None, "b", 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, piece_ids string, n_pieces int")
+    found = pieces.encode_documents(docs, pieces.model_path()).collect()
+    expected = [(row[0], piece_library.encode(row[1] or "")) for row in rows]
+    assert sorted(map(repr, expected)) == sorted(repr((r.doc_id, r.piece_ids)) for r in found)
+    assert all(r.n_pieces == len(r.piece_ids) for r in found)
+    assert [r.doc_id for r in found if not r.restored] == []
+    assert pieces.encode_documents(docs.limit(0), pieces.model_path()).count() == 0
 
 
 def test_token_files_round_trip(spark):
@@ -34,15 +64,18 @@ def test_token_files_round_trip(spark):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    docs = spark.createDataFrame([(9 - i, text) for i, text in enumerate(TEXTS)] + [(None, None)],
-                                 "doc_id long, text string")
+    texts = [*TEXTS, "a special token <|endoftext|> in a text", "<|endoftext|>", "line\n end", "<|endof text|>"]
+    docs = spark.createDataFrame([(len(texts) - i, text, i) for i, text in enumerate(texts)] + [(None, None, 1)],
+                                 "doc_id long, text string, n_tokens int")
     folder = scratch(spark, "test")
     token_files.write_tokens(docs, folder, path)
     rows = sorted(token_files.read_digests(spark, folder).collect(), key=lambda r: r.start)
-    assert [r.doc_id for r in rows] == [None, *range(1, 10)]
-    lengths = [1] + [len(plain.encode(text, add_special_tokens=False).ids) + 1 for text in reversed(TEXTS)]
-    assert [r.n_tokens for r in rows] == lengths
-    assert [r.start for r in rows] == [sum(lengths[:i]) for i in range(len(lengths))]
+    assert [r.doc_id for r in rows] == [None, *range(1, len(texts) + 1)]
+    ids = [[2]] + [plain.encode(text, add_special_tokens=False).ids + [2] for text in reversed(texts)]
+    assert 50256 in ids[3]
+    assert [r.n_tokens for r in rows] == [len(one) for one in ids]
+    assert [r.ids_crc32 for r in rows] == [zlib.crc32(np.array(one, "<u4").tobytes()) for one in ids]
+    assert [r.start for r in rows] == [sum(map(len, ids[:i])) for i in range(len(ids))]
 
 
 @pytest.mark.parametrize("length", [0, 1, 2, 999])
