@@ -4,7 +4,7 @@ Equal vectors are one point.  Points start with the nearest of those that fall o
 same side of many random planes; then, turn by turn, the neighbours of each point
 meet each other and every point keeps the nearest it has met, until few change.
 A search walks the graph from a point to its neighbours and theirs, always from the
-nearest points found that it has not left yet.
+nearest points found that it has not left yet, until it has left them all.
 
 Vectors that are NULL, zero, hold a NULL or non-finite component or have no id take
 no part, nor do those whose length is not the most frequent one.  An id repeated with
@@ -26,9 +26,7 @@ from campusdw.llm.common import materialised, read_table
 
 DEGREE = 24
 SETTLED = 0.01
-MOST_TURNS = 8
 BEAM = 192
-MOST_STEPS = 12
 NEAREST = 10
 PLANES = 24
 FIRST_GRAPHS = 3
@@ -135,14 +133,13 @@ def neighbour_graph(points: DataFrame) -> DataFrame:
             _first_edges, edge)
         first = near if first is None else first.unionByName(near)
     graph = materialised(_nearest(first), "graph")
-    for _ in range(MOST_TURNS):
+    changed, edges = 1, 1
+    while changed > SETTLED * edges:
         hosted = both_ways(graph).join(points.select(F.col("point").alias("b"), "embedding"), "b")
         met = hosted.repartition("a").sortWithinPartitions("a").select("a", "b", "embedding").mapInPandas(_met, edge)
         better = materialised(_nearest(graph.unionByName(met)), "graph")
         changed = better.join(graph, ["a", "b"], "left_anti").count()
-        graph = better
-        if changed <= SETTLED * graph.count():
-            break
+        graph, edges = better, better.count()
     return graph
 
 
@@ -161,10 +158,7 @@ def search(graph: DataFrame, points: DataFrame, queries: DataFrame, beam: int =
 
     best = Window.partitionBy("query").orderBy("apart", "point")
     held = materialised(measured(queries.select("query", F.col("start").alias("point"))), "beam")
-    for _ in range(MOST_STEPS):
-        ahead = held.where("not left")
-        if ahead.isEmpty():
-            break
+    while not (ahead := held.where("not left")).isEmpty():
         reached = ahead.join(links, ahead["point"] == links["a"]).select("query", F.col("b").alias("point")).distinct()
         fresh = measured(reached.join(held.select("query", "point"), ["query", "point"], "left_anti"))
         held = materialised(
