@@ -70,44 +70,57 @@ def _tier_rows(tiers: DataFrame) -> DataFrame:
     )
 
 
-def payment_summary(payments: DataFrame, tiers: DataFrame) -> DataFrame:
-    """Per (uid, dn) over every payment: total paid and the tiers those payments name.
+def payments_and_tiers(payments: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Each payment with the terms of its tier; an unknown tier leaves them, and ``vip_id``, NULL."""
+    lookup = _tier_rows(tiers).drop("vip_max_free", "vip_min_free", "vip_operator")
+    paid = payments.select("uid", "dn", F.col("paymoney").cast("decimal(20,4)").alias("paymoney"), "vip_id")
+    return paid.join(lookup, (F.col("vip_id") == F.col("tier_id")) & (F.col("dn") == F.col("tier_dn")), "left").select(
+        "uid", "dn", "paymoney", "vip_level", "vip_start_time", "vip_end_time", "vip_last_modify_time", "vip_next_level",
+        F.col("tier_id").alias("vip_id"))
 
-    Tier names and times are text maxima (start time the minimum); the
-    remaining tier columns come from the lowest matched ``vip_id``.
+
+def summed_payments(rows: DataFrame) -> DataFrame:
+    """One row per (uid, dn) from payments with tiers, or from such sums of several periods.
+
+    Tier names and times are text maxima (start time the minimum); ``vip_id`` is the lowest.
     """
-    lookup = _tier_rows(tiers)
-    joined = payments.select("uid", "dn", "paymoney", "vip_id").join(
-        lookup, (F.col("vip_id") == F.col("tier_id")) & (F.col("dn") == F.col("tier_dn")), "left")
-    summary = joined.groupBy("uid", "dn").agg(
+    return rows.groupBy("uid", "dn").agg(
         F.sum("paymoney").cast("decimal(20,4)").alias("paymoney"),
         F.max("vip_level").alias("vip_level"),
         F.min("vip_start_time").alias("vip_start_time"),
         F.max("vip_end_time").alias("vip_end_time"),
         F.max("vip_last_modify_time").alias("vip_last_modify_time"),
         F.max("vip_next_level").alias("vip_next_level"),
-        F.min("tier_id").alias("vip_id"),
+        F.min("vip_id").alias("vip_id"),
     )
-    lowest = lookup.select("tier_id", "tier_dn", "vip_max_free", "vip_min_free", "vip_operator")
-    return summary.join(
-        lowest, (F.col("vip_id") == F.col("tier_id")) & (F.col("dn") == F.col("tier_dn")), "left"
-    ).drop("tier_id", "tier_dn")
 
 
 def member_profiles(inputs: MemberInputs, day: str | None = None) -> DataFrame:
     """Wide profile rows: one per (uid, dn, dt) of the members, or of one day when ``day`` is given."""
     members = inputs.members if day is None else inputs.members.where(F.col("dt") == day)
+    return profile_rows(members, latest_registrations(inputs.registrations), inputs.ads, inputs.websites,
+                        summed_payments(payments_and_tiers(inputs.payments, inputs.tiers)), inputs.tiers)
+
+
+def profile_rows(members: DataFrame, registrations: DataFrame, ads: DataFrame, websites: DataFrame,
+                 paid: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Profiles of member rows; ``registrations`` and ``paid`` hold one row per (uid, dn).
+
+    The remaining tier columns come from the lowest tier that a member paid for.
+    """
     # One shuffle by (uid, dn) serves both the per-day dedup window and the joins on (uid, dn) below.
     members = members.repartition("uid", "dn")
     members = pick_one(members, ["uid", "dn", "dt"], text_order(members.columns)).drop("birthday", "email", "paymoney")
-    reg = latest_registrations(inputs.registrations).select(
+    reg = registrations.select(
         "uid", "dn", "appkey", "appregurl", "bdp_uuid", F.col("createtime").alias("reg_createtime"),
         "domain", "isranreg", "regsource", "regsourcename", "websiteid")
-    ads = pick_smallest_row(inputs.ads, ["adid", "dn"]).select("adid", F.col("dn").alias("ad_dn"), "adname")
-    sites = pick_smallest_row(inputs.websites, ["siteid", "dn"]).select(
+    ads = pick_smallest_row(ads, ["adid", "dn"]).select("adid", F.col("dn").alias("ad_dn"), "adname")
+    sites = pick_smallest_row(websites, ["siteid", "dn"]).select(
         "siteid", F.col("dn").alias("site_dn"), "sitename", "siteurl", F.col("delete").alias("site_delete"),
         F.col("createtime").alias("site_createtime"), F.col("creator").alias("site_creator"))
-    pay = payment_summary(inputs.payments, inputs.tiers)
+    lowest = _tier_rows(tiers).select("tier_id", "tier_dn", "vip_max_free", "vip_min_free", "vip_operator")
+    pay = paid.join(lowest, (F.col("vip_id") == F.col("tier_id")) & (F.col("dn") == F.col("tier_dn")), "left").drop(
+        "tier_id", "tier_dn")
     profile = (
         members.join(reg, ["uid", "dn"], "left")
         .join(ads, (F.col("ad_id") == F.col("adid")) & (F.col("dn") == F.col("ad_dn")), "left")
