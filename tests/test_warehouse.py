@@ -1,6 +1,7 @@
 """The warehouse in named tables: equal to one-pass results, and safe to stop and to repeat."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -78,3 +79,17 @@ def test_profiles_ignore_what_was_logged_later(spark, root):
     known = member.MemberInputs(raw.members, raw.registrations.where(f"dt <= '{day}'"), raw.ads, raw.websites,
                                 raw.payments.where(f"dt <= '{day}'"), raw.tiers)
     assert equal(found.where(found.dt == day), member.member_profiles(known, day))
+
+
+def test_steps_finished_at_the_same_time_are_all_listed(spark):
+    tables = warehouse.fresh_tables(spark)
+    steps = [f"step {i}" for i in range(8)]
+
+    def run(step):
+        assert warehouse.finished_days(tables, step) == set()
+        for day in ("20260301", "20260302"):
+            warehouse._finish(tables, step, day)
+
+    with ThreadPoolExecutor(len(steps)) as pool:
+        list(pool.map(run, steps))
+    assert all(warehouse.finished_days(tables, step) == {"20260301", "20260302"} for step in steps)
