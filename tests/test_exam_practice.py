@@ -7,6 +7,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from campusdw.operators.ranking import running_count
+from campusdw.plans import practice
 from campusdw.plans.calibration import fitted_values, marked_answers
 from campusdw.plans.integrity import shared_wrong
 from campusdw.plans.practice import practice_questions
@@ -59,3 +60,14 @@ def test_the_nearest_new_questions_of_the_bank(spark):
             expected |= {(user, site, place + 1): (q, round(chance, 9)) for place, (_, q, chance) in enumerate(sorted(new)[:10])}
     assert {(r.userid, r.dn, r["rank"]): (r.questionid, round(r.chance, 9)) for r in found} == expected
     assert len(found) == len(expected) and any(key[0] == 50 for key in expected)
+
+
+def test_who_tried_many_questions_meets_few_new_ones(spark, monkeypatch):
+    rng = random.Random(9)
+    rows = [(user, 1, question, "A", rng.choice("01"), "A") for user in range(4) for question in range(120) if question % 4 != user]
+    met, top_rows = [], practice.top_rows
+    monkeypatch.setattr(practice, "top_rows", lambda new, *args: met.append(new.groupBy("userid").count().collect()) or top_rows(new, *args))
+    bank = spark.createDataFrame([(question, "A") for question in range(120)], "questionid long, dn string")
+    found = practice_questions(spark.createDataFrame(rows, ANSWERS), bank, wanted=5).collect()
+    assert len(found) == 20 and all(r.questionid % 4 == r.userid for r in found)
+    assert len(met[0]) == 4 and all(r["count"] <= 10 for r in met[0])
