@@ -10,6 +10,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+TASKS_PER_SPLIT = 4
+
+
 def text_order(columns: Iterable[str]) -> list[Column]:
     """Ordering that compares whole rows column by column as text, NULL first."""
     return [F.col(c).cast("string").asc_nulls_first() for c in columns]
@@ -33,3 +36,11 @@ def pick_smallest_row(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def count_by(df: DataFrame, columns: Sequence[str], name: str = "num") -> DataFrame:
     """Row count per group; NULL is its own group."""
     return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(name))
+
+
+def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows out by key to several times as many tasks as read them.
+
+    Spark's own number of shuffle tasks is fixed, so the groups that one of them holds would grow with the input.
+    """
+    return df.repartition(TASKS_PER_SPLIT * df.rdd.getNumPartitions(), *keys)

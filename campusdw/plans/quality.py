@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusdw.functions import day_to_date, parse_decimal
+from campusdw.operators.relational import spread
 from campusdw.sources.tables import RawTables
 
 # Java regular expressions anchor with \z so a trailing line break never passes.
@@ -45,7 +46,7 @@ def member_quality(members: DataFrame, ads: DataFrame) -> DataFrame:
 
 def answer_quality(answers: DataFrame) -> DataFrame:
     """Per (dt, dn): rows, repeats, unscorable, out-of-range, anonymous and late rows."""
-    distinct_rows = answers.groupBy(*answers.columns).agg(F.count(F.lit(1)).alias("_n"))
+    distinct_rows = spread(answers, answers.columns).groupBy(*answers.columns).agg(F.count(F.lit(1)).alias("_n"))
     score = parse_decimal(F.col("score"), 10, 1)
     return distinct_rows.groupBy("dt", "dn").agg(
         F.sum("_n").cast("long").alias("rows"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from campusdw.operators.ranking import attach_dense_rank, top_rows
 from campusdw.operators.relational import pick_smallest_row
 from campusdw.operators.text import join_sorted_text
+from campusdw.plans.quality import answer_quality
 
 
 def test_join_sorted_text_matches_brute_force(spark):
@@ -50,3 +51,10 @@ def test_top_rows_breaks_ties_and_puts_nulls_last(spark):
 def test_pick_smallest_row_prefers_nulls(spark):
     df = spark.createDataFrame([(1, "b"), (1, None), (1, "a"), (2, "z")], "k long, v string")
     assert sorted(map(tuple, pick_smallest_row(df, ["k"]).collect()), key=str) == [(1, None), (2, "z")]
+
+
+def test_more_input_is_dealt_out_to_more_tasks(spark):
+    tasks = [answer_quality(spark.range(100).repartition(splits).selectExpr(
+        "id userid", "'1' score", "timestamp_ntz'2026-03-01 10:00:00' lasttime", "'20260301' dt", "'A' dn"))
+        ._jdf.queryExecution().executedPlan().toString() for splits in (3, 30)]
+    assert ", 12), REPARTITION_BY_NUM" in tasks[0] and ", 120), REPARTITION_BY_NUM" in tasks[1]
