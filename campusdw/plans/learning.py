@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusdw.functions import day_to_date, rounded_share
+from campusdw.operators.relational import spread
 from campusdw.sources.tables import RawTables
 
 
@@ -20,9 +21,11 @@ def point_mastery(answers: DataFrame, point_questions: DataFrame, points: DataFr
 
     An answer counts once for each distinct point linked to its question on its load day.
     Answers are counted per examinee and question before they meet the links, so the join
-    sees one row for a question that someone answered many times.
+    sees one row for a question that someone answered many times.  An examinee's answers stay together,
+    so that their points are added up where they are.
     """
-    tried = marked_answers(answers).groupBy("userid", "questionid", "dt", "dn").agg(
+    marked = marked_answers(answers).select("userid", "questionid", "dt", "dn", "correct")
+    tried = spread(marked, ["userid", "dn"]).groupBy("userid", "questionid", "dt", "dn").agg(
         F.count(F.lit(1)).alias("answers"), F.sum("correct").alias("correct"))
     links = point_questions.select("pointid", "questionid", "dt", "dn").distinct()
     totals = tried.join(links, ["questionid", "dt", "dn"]).groupBy("userid", "pointid", "dn").agg(

@@ -41,3 +41,15 @@ def test_cohorts_count_members_by_days_since_their_first_registration(spark):
             (1, at(2), "webB"), (9, at(3), "webA"), (None, at(3), "webA")]])
     found = {tuple(r) for r in learning.cohort_activity(registrations, answers).collect()}
     assert found == {("20260302", "webA", 0, 2, 1, 0.5), ("20260302", "webA", 2, 2, 2, 1.0)}
+
+
+def test_an_examinees_answers_are_dealt_out_once(spark, tmp_path):
+    def written(log, *given):
+        rows(spark, log, *given).write.parquet(f"{tmp_path}/{log}")
+        return spark.read.parquet(f"{tmp_path}/{log}")
+
+    day = "20260302"
+    found = learning.point_mastery(written("answers", {"userid": 1, "questionid": 50, "question_answer": "1", "dt": day}),
+                                   written("point_questions", {"pointid": 7, "questionid": 50, "dt": day}),
+                                   written("points", {"pointid": 7, "pointname": "p", "dt": day}))
+    assert found._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(userid") == 1
