@@ -8,6 +8,8 @@ threshold and shuffle-joins larger ones, with AQE splitting the hot paper view.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,25 +40,29 @@ CATALOGS = {
 }
 
 
-def _catalog_side(catalog: DataFrame, name: str, keys: list[str]) -> DataFrame:
+def _catalog_side(catalog: DataFrame, name: str, keys: list[str | Column]) -> DataFrame:
     """A deduplicated catalog cut to the columns the detail needs."""
     id_col, cols, renames = CATALOGS[name]
     return catalog.select(id_col, *keys, *[F.col(c).alias(renames.get(c, c)) for c in cols])
 
 
-def answer_detail(answers: DataFrame, catalogs: dict[str, DataFrame]) -> DataFrame:
+def answer_detail(answers: DataFrame, catalogs: dict[str, DataFrame], flag: str | None = None) -> DataFrame:
     """Star-join cleaned answers to the five deduplicated catalogs on id + dn + dt.
 
     An answer without a match in any catalog is dropped; a match to several
-    distinct rows yields one row per combination.
+    distinct rows yields one row per combination.  ``flag`` names a boolean column of
+    every catalog; the detail then has it too, true where any of the matched rows has it true.
     """
     keys = ["dn", "dt"]
     detail = answers.select(
         "userid", "paperviewid", "chapterid", "sitecourseid", "questionid", "majorid", "useranswer", "istrue",
         F.col("question_answer").alias("user_question_answer"), "score", "spendtime", "lasttime", "dt", "dn")
     for name, (id_col, _, _) in CATALOGS.items():
-        detail = detail.join(_catalog_side(catalogs[name], name, keys), [id_col, *keys], "inner")
-    return detail.select(*DETAIL_COLUMNS)
+        flags = [F.col(flag).alias(f"{flag}_{name}")] if flag else []
+        detail = detail.join(_catalog_side(catalogs[name], name, [*keys, *flags]), [id_col, *keys], "inner")
+    if not flag:
+        return detail.select(*DETAIL_COLUMNS)
+    return detail.select(*DETAIL_COLUMNS, reduce(Column.__or__, [F.col(f"{flag}_{name}") for name in CATALOGS]).alias(flag))
 
 
 def quiz_day_inputs(spark: SparkSession, root: str, day: str | None) -> tuple[DataFrame, dict[str, DataFrame]]:

@@ -16,30 +16,30 @@ from campusdw.sources.tables import RawTables
 
 
 def nearest_dumps(catalog: DataFrame, key: str, days: list[str]) -> DataFrame:
-    """The catalog as if every one of ``days`` had a full dump; ``dt`` is the day that a row stands for."""
+    """The catalog as if every one of ``days`` had a full dump; ``dt`` is the day that a row stands for.
+
+    ``recovered`` is true where the row is from another day's dump.
+    """
     day = F.col("day")
     dumps = catalog.groupBy(key, "dn").agg(F.collect_set("dt").alias("dumps")).withColumn(
         "day", F.explode(F.array(*map(F.lit, days)).cast("array<string>")))
     nearest = F.coalesce(F.array_max(F.filter("dumps", lambda dump: dump <= day)), F.array_min("dumps"))
     chosen = dumps.select(key, "dn", "day", nearest.alias("dt"))
-    return catalog.join(chosen, [key, "dn", "dt"]).drop("dt").withColumnRenamed("day", "dt")
+    return (catalog.join(chosen, [key, "dn", "dt"]).withColumn("recovered", F.col("dt") != day)
+            .drop("dt").withColumnRenamed("day", "dt"))
 
 
-def dropped_answers(answers: DataFrame, catalogs: dict[str, DataFrame]) -> DataFrame:
-    """Answers without a row of their own day and site in at least one catalog, all columns and repeats kept."""
-    found, marks = answers, []
-    for name, (key, _, _) in quiz.CATALOGS.items():
-        marks.append(f"in_{name}")
-        present = catalogs[name].select(key, "dn", "dt").distinct().withColumn(marks[-1], F.lit(True))
-        found = found.join(present, [key, "dn", "dt"], "left")
-    whole = F.forall(F.array(*marks), lambda mark: mark.isNotNull())
-    return found.where(~whole).select(*answers.columns)
+def whole_detail(answers: DataFrame, catalogs: dict[str, DataFrame], days: list[str]) -> DataFrame:
+    """Detail rows of all answers; ``recovered`` tells those that their own day's dumps would drop.
 
-
-def recovered_answers(answers: DataFrame, catalogs: dict[str, DataFrame], days: list[str]) -> DataFrame:
-    """Detail rows of dropped answers; those with an id that no dump of their site has stay out."""
-    stand_ins = {name: nearest_dumps(catalogs[name], key, days) for name, (key, _, _) in quiz.CATALOGS.items()}
-    return quiz.answer_detail(dropped_answers(answers, catalogs), stand_ins)
+    A day's own dump comes before all others, so one pass over the answers gives both kinds.
+    Answers with an id that no dump of their site has stay out.
+    """
+    # Stored first: Spark then knows how small most of them are and need not shuffle the answers for these.
+    folder = work_folder(answers.sparkSession, "stand-ins")
+    stand_ins = {name: stage(answers.sparkSession, nearest_dumps(catalogs[name], key, days), folder)
+                 for name, (key, _, _) in quiz.CATALOGS.items()}
+    return quiz.answer_detail(answers, stand_ins, "recovered")
 
 
 def write_whole_detail(spark: SparkSession, root: str, path: str) -> DataFrame:
@@ -49,9 +49,9 @@ def write_whole_detail(spark: SparkSession, root: str, path: str) -> DataFrame:
     """
     answers, catalogs = quiz.quiz_day_inputs(spark, root, None)
     days = [day for (day,) in RawTables(spark, root).load_days("answers").where("dt is not null").collect()]
-    recovered = stage(spark, recovered_answers(answers, catalogs, days), work_folder(spark, "recovered-answers"))
-    overwrite_partitions(quiz.answer_detail(answers, catalogs).unionByName(recovered), path, ["dt", "dn"])
-    return recovered
+    detail = stage(spark, whole_detail(answers, catalogs, days), work_folder(spark, "whole-answers"))
+    overwrite_partitions(detail.drop("recovered"), path, ["dt", "dn"])
+    return detail.where("recovered").drop("recovered")
 
 
 def orphan_answer_recovery(spark: SparkSession, root: str) -> DataFrame:

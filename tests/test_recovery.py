@@ -32,3 +32,14 @@ def test_the_latest_earlier_dump_stands_in_before_later_ones(spark):
     assert {r.dt: r.name for r in found.where("id = 1").collect()} == {
         "1": "two", "2": "two", "3": "two", "4": "four", "5": "four"}
     assert {r.name for r in found.where("id = 2").collect()} == {"x"}
+
+
+def test_answers_are_joined_to_each_catalog_once(spark, data_dir):
+    answers, catalogs = quiz.quiz_day_inputs(spark, os.path.join(data_dir, "sf0.001"), None)
+    days = [row.dt for row in answers.select("dt").distinct().collect()]
+    detail = recovery.whole_detail(answers, catalogs, days)
+    plan = detail._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line and "useranswer" in line for line in plan.splitlines()) == 1
+    own = quiz.answer_detail(answers, catalogs)
+    kept = detail.where("not recovered").drop("recovered")
+    assert kept.exceptAll(own).isEmpty() and own.exceptAll(kept).isEmpty()
