@@ -60,12 +60,17 @@ def as_points(vectors: DataFrame, keep: int) -> DataFrame:
     return few.groupBy("embedding").agg(F.min("vec_id").alias("point"), F.collect_list("vec_id").alias("ids"))
 
 
-def _nearest_in(vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each of n sets of vectors (n, m, d): the places and distances of the nearest others of each vector."""
+def _nearest_in(vectors: np.ndarray, count: int, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """For each of n sets of vectors (n, m, d): the places and distances of the nearest others of each vector.
+
+    Two vectors that are both ``known`` (n, m) are infinitely far apart.
+    """
     squares = np.einsum("nmd,nmd->nm", vectors, vectors)
     apart = squares[:, :, None] + squares[:, None, :] - 2 * vectors @ vectors.transpose(0, 2, 1)
     apart[:, np.arange(vectors.shape[1]), np.arange(vectors.shape[1])] = np.inf
     apart = np.where(np.isnan(apart), np.inf, np.maximum(apart, 0))
+    if known is not None:
+        apart[known[:, :, None] & known[:, None, :]] = np.inf
     count = min(count, vectors.shape[1] - 1)
     places = np.argpartition(apart, count - 1, axis=2)[:, :, :count]
     return places, np.sqrt(np.take_along_axis(apart, places, axis=2))
@@ -106,21 +111,25 @@ def both_ways(graph: DataFrame, degree: int = DEGREE) -> DataFrame:
 
 
 def _met(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Let the neighbours of each point meet; every one keeps the nearest of the others."""
+    """Let the neighbours of each point meet; every one keeps the nearest of the others.
+
+    Those that are both ``known`` met there before, and none farther than ``reach`` can become a neighbour.
+    """
     for rows in batches:
         if not len(rows):
             continue
         hosts, points = rows["a"].to_numpy(), rows["b"].to_numpy()
+        known, reach = rows["known"].to_numpy(), rows["reach"].to_numpy()
         vectors = np.stack(rows["embedding"].to_numpy()).astype(np.float32)
         starts = np.flatnonzero(np.r_[True, hosts[1:] != hosts[:-1]])
         sizes = np.diff(np.r_[starts, len(hosts)])
         for size in np.unique(sizes[sizes > 1]):
             rows_of = starts[sizes == size][:, None] + np.arange(size)
-            places, apart = _nearest_in(vectors[rows_of], DEGREE // 2)
-            yield pd.DataFrame({
-                "a": np.repeat(points[rows_of], places.shape[2]),
-                "b": np.take_along_axis(points[rows_of][:, None, :], places, axis=2).ravel(),
-                "apart": apart.ravel()}).drop_duplicates(["a", "b"])
+            places, apart = _nearest_in(vectors[rows_of], DEGREE // 2, known[rows_of])
+            near = (apart <= reach[rows_of][:, :, None]) & np.isfinite(apart)
+            ones, others = np.broadcast_to(points[rows_of][:, :, None], near.shape), np.take_along_axis(
+                points[rows_of][:, None, :], places, axis=2)
+            yield pd.DataFrame({"a": ones[near], "b": others[near], "apart": apart[near]}).drop_duplicates(["a", "b"])
 
 
 def neighbour_graph(points: DataFrame) -> DataFrame:
@@ -133,10 +142,18 @@ def neighbour_graph(points: DataFrame) -> DataFrame:
             _first_edges, edge)
         first = near if first is None else first.unionByName(near)
     graph = materialised(_nearest(first), "graph")
-    changed, edges = 1, 1
+    changed, edges, links = 1, 1, None
     while changed > SETTLED * edges:
-        hosted = both_ways(graph).join(points.select(F.col("point").alias("b"), "embedding"), "b")
-        met = hosted.repartition("a").sortWithinPartitions("a").select("a", "b", "embedding").mapInPandas(_met, edge)
+        now = both_ways(graph)
+        links = materialised(now.withColumn("known", F.lit(False)) if links is None else now.join(
+            links.select("a", "b", F.lit(True).alias("known")), ["a", "b"], "left").fillna(False, ["known"]), "links")
+        # Where no neighbour is new, all have met.
+        hosts = links.join(links.where("not known").select("a").distinct(), "a", "left_semi")
+        reach = graph.groupBy("a").agg(F.when(F.count("*") == DEGREE, F.max("apart")).otherwise(float("inf")).alias("reach"))
+        hosted = hosts.join(points.select(F.col("point").alias("b"), "embedding").join(
+            reach.withColumnRenamed("a", "b"), "b", "left").fillna(float("inf"), ["reach"]), "b")
+        met = hosted.repartition("a").sortWithinPartitions("a").select("a", "b", "embedding", "known", "reach").mapInPandas(
+            _met, edge)
         better = materialised(_nearest(graph.unionByName(met)), "graph")
         changed = better.join(graph, ["a", "b"], "left_anti").count()
         graph, edges = better, better.count()

@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from campusdw.llm import neighbours, pieces, token_files, url_rules, vocabulary, warc
@@ -138,3 +139,10 @@ def test_neighbours_of_few_and_equal_vectors(spark):
         best = np.lexsort((np.arange(340), apart))[:10]
         hits += len(set(best) & set(found[found.query_id == query].vec_id))
     assert sorted(set(found.query_id)) == [0, 100, 200, 300] and len(found) == 40 and hits >= 36
+
+
+def test_neighbours_meet_once_and_only_within_reach():
+    rows = pd.DataFrame({"a": 9, "b": [1, 2, 3, 4], "embedding": [np.array([x], np.float32) for x in (0, 1, 2, 10)],
+                         "known": [True, True, False, False], "reach": [5.0, 5.0, 1.5, np.inf]})
+    met = pd.concat(neighbours._met(iter([rows])))
+    assert set(zip(met["a"], met["b"])) == {(1, 3), (2, 3), (3, 2), (4, 1), (4, 2), (4, 3)}
