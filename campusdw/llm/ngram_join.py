@@ -104,13 +104,14 @@ def range_keys(grams: np.ndarray, bands: SizeBands, band: int) -> tuple[np.ndarr
 
 def _keyed(percent: int):
     def key(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Keys of each set in its own band and in the next."""
-        bands = SizeBands(percent)
+        """Keys of each set in its own band and in the next; of equal sets only a task's first one has any."""
+        bands, seen = SizeBands(percent), set()
         for rows in batches:
             found = []
-            for grams in rows.pop("grams"):
-                band = int(bands.of(len(grams)))
-                both = [range_keys(np.asarray(grams), bands, one) for one in (band, band + 1)] if len(grams) else []
+            for node, grams in zip(rows["node"], rows.pop("grams")):
+                band, new = int(bands.of(len(grams))), len(grams) and node not in seen
+                seen.add(node)
+                both = [range_keys(np.asarray(grams), bands, one) for one in (band, band + 1)] if new else []
                 found.append([{"shared": shared, "keys": keys} for keys, shared in both if len(keys)])
             yield rows.assign(bands=found)
 
@@ -118,7 +119,7 @@ def _keyed(percent: int):
 
 
 def _held_by_several(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The rows of a sorted partition whose key comes twice or more, with their number as ``holders``.
+    """The rows of a sorted partition whose key several nodes hold, each node once, with their number as ``holders``.
 
     The first and the last key may go on in other partitions: they stay and count as the most common.
     """
@@ -128,6 +129,8 @@ def _held_by_several(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             continue
         first = rows["key"].iloc[0] if first is None else first
         rows = rows if held is None else pd.concat([held, rows], ignore_index=True)
+        key, node = rows["key"].to_numpy(), rows["node"].to_numpy()
+        rows = rows[np.r_[True, (key[1:] != key[:-1]) | (node[1:] != node[:-1])]]
         open_key = rows["key"].to_numpy() == rows["key"].iloc[-1]
         held, rows = rows[open_key], rows[~open_key]
         holders = rows.groupby("key")["key"].transform("size").where(rows["key"] != first, MOST)
@@ -162,10 +165,10 @@ def _candidate_edges(sets: DataFrame) -> DataFrame:
     most common ones and still meets the other.  So passages that many documents quote
     do not make candidates of them.
     """
-    nodes = sets.where(F.size("bands") > 0).groupBy("node").agg(F.first("bands").alias("bands"))
-    keys = nodes.select("node", F.posexplode("bands").alias("band", "of")).select(
+    # Equal sets from several tasks meet key by key: bringing them together first would move all keys once more.
+    keys = sets.select("node", F.posexplode("bands").alias("band", "of")).select(
         "node", "band", "of.shared", F.explode("of.keys").alias("key"))
-    several = keys.repartitionByRange("key", "node").sortWithinPartitions("key").mapInPandas(
+    several = keys.repartitionByRange("key", "node").sortWithinPartitions("key", "node").mapInPandas(
         _held_by_several, "node long, band int, shared int, key long, holders long")
     ordered = materialised(several, "ngram-shared").groupBy("node", "band", "shared").agg(
         F.sort_array(F.collect_list(F.struct("holders", "key"))).alias("keys"))

@@ -3,12 +3,14 @@
 import hashlib
 import random
 import re
+import time
 from collections import defaultdict
 
 import pandas as pd
 import pytest
 
 from campusdw.llm import lines, mixing, ngram_join, quality, substrings
+from campusdw.llm.common import materialised
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -100,6 +102,29 @@ def test_a_family_of_several_tiles_loses_no_link(documents, monkeypatch):
     assert found == components(pairs(docs), 3, 90)
 
 
+def test_equal_sets_give_their_keys_once():
+    grams = list(range(0, 1 << 62, 1 << 56))
+    batches = [pd.DataFrame({"node": [1, 1, 2], "grams": [grams, grams, grams[1:]]}), pd.DataFrame({"node": [1], "grams": [grams]})]
+    keyed = pd.concat(ngram_join._keyed(80)(iter(batches)))
+    assert [len(bands) > 0 for bands in keyed["bands"]] == [True, False, True, False]
+    # Equal sets of several tasks count as one holder of a key: only the middle keys can tell.
+    rows = pd.DataFrame({"node": [1, 5, 5, 5, 6, 1], "band": 0, "shared": 1, "key": [1, 2, 3, 3, 3, 4]})
+    held = pd.concat(ngram_join._held_by_several(iter([rows])))
+    assert held[held["key"] == 3][["node", "holders"]].to_numpy().tolist() == [[5, 2], [6, 2]]
+
+
+def test_work_tables_leave_no_shuffle_files(spark):
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {name for name in str(files.getAllFiles().mkString(" ")).split() if name.endswith(".data")}
+    before = shuffled()
+    materialised(spark.range(1000).repartition(5, "id"), "numbers")
+    # Spark deletes them in the background.
+    deadline = time.monotonic() + 20
+    while (left := shuffled() - before) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not left
+
+
 def without_repeats_by_hand(rows):
     seen, expected = set(), set()
     for row in rows:
