@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
@@ -32,6 +32,8 @@ PLANES = 24
 FIRST_GRAPHS = 3
 TOGETHER = 512
 QUERY_STEP = 100
+#: So many pairs of numbers take about a megabyte and can be broadcast.
+FEW_AHEAD = 1 << 16
 
 
 @F.pandas_udf(DoubleType())
@@ -97,17 +99,34 @@ def _side_codes(seed: int):
     return F.pandas_udf(code, LongType())
 
 
-def _nearest(edges: DataFrame, degree: int = DEGREE) -> DataFrame:
-    """The nearest neighbours ``b`` of every point ``a``, each once."""
+def _nearest(edges: DataFrame, *more: Column, degree: int = DEGREE) -> DataFrame:
+    """The nearest neighbours ``b`` of every point ``a``, each once; ``more`` sums up the edge's other columns."""
     order = Window.partitionBy("a").orderBy("apart", "b")
-    each = edges.groupBy("a", "b").agg(F.min("apart").alias("apart"))
+    # One shuffle, by ``a``, serves the sums and the order.
+    each = edges.repartition("a").groupBy("a", "b").agg(F.min("apart").alias("apart"), *more)
     return each.withColumn("place", F.row_number().over(order)).where(F.col("place") <= degree).drop("place")
 
 
+def _named_or_naming(graph: DataFrame, degree: int = DEGREE) -> DataFrame:
+    back = _nearest(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "apart"), degree=degree)
+    return graph.select("a", "b").unionByName(back.select("a", "b"))
+
+
 def both_ways(graph: DataFrame, degree: int = DEGREE) -> DataFrame:
     """Neighbours ``b`` of every ``a`` and, of the points that name ``a``, the nearest."""
-    back = _nearest(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "apart"), degree)
-    return graph.select("a", "b").unionByName(back.select("a", "b")).distinct()
+    return _named_or_naming(graph, degree).distinct()
+
+
+def _meetings(graph: DataFrame, before: DataFrame | None) -> DataFrame:
+    """``both_ways`` of the graph, with those ``known`` that were among the links ``before``.
+
+    ``meets`` tells the points with a new neighbour; those of the others have all met.
+    """
+    links = _named_or_naming(graph).select("a", "b", F.lit(False).alias("known"), F.lit(True).alias("now"))
+    if before is not None:
+        links = links.unionByName(before.select("a", "b", F.lit(True).alias("known"), F.lit(False).alias("now")))
+    links = links.repartition("a").groupBy("a", "b").agg(F.bool_or("known").alias("known"), F.bool_or("now").alias("now"))
+    return links.where("now").select("a", "b", "known", F.bool_or(~F.col("known")).over(Window.partitionBy("a")).alias("meets"))
 
 
 def _met(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -144,19 +163,15 @@ def neighbour_graph(points: DataFrame) -> DataFrame:
     graph = materialised(_nearest(first), "graph")
     changed, edges, links = 1, 1, None
     while changed > SETTLED * edges:
-        now = both_ways(graph)
-        links = materialised(now.withColumn("known", F.lit(False)) if links is None else now.join(
-            links.select("a", "b", F.lit(True).alias("known")), ["a", "b"], "left").fillna(False, ["known"]), "links")
-        # Where no neighbour is new, all have met.
-        hosts = links.join(links.where("not known").select("a").distinct(), "a", "left_semi")
+        links = materialised(_meetings(graph, links), "links")
         reach = graph.groupBy("a").agg(F.when(F.count("*") == DEGREE, F.max("apart")).otherwise(float("inf")).alias("reach"))
-        hosted = hosts.join(points.select(F.col("point").alias("b"), "embedding").join(
+        hosted = links.where("meets").join(points.select(F.col("point").alias("b"), "embedding").join(
             reach.withColumnRenamed("a", "b"), "b", "left").fillna(float("inf"), ["reach"]), "b")
         met = hosted.repartition("a").sortWithinPartitions("a").select("a", "b", "embedding", "known", "reach").mapInPandas(
             _met, edge)
-        better = materialised(_nearest(graph.unionByName(met)), "graph")
-        changed = better.join(graph, ["a", "b"], "left_anti").count()
-        graph, edges = better, better.count()
+        both = graph.select("a", "b", "apart", F.lit(False).alias("new")).unionByName(met.withColumn("new", F.lit(True)))
+        graph = materialised(_nearest(both, F.bool_and("new").alias("new")), "graph")
+        changed, edges = graph.agg(F.count_if("new"), F.count("*")).first()
     return graph
 
 
@@ -175,9 +190,13 @@ def search(graph: DataFrame, points: DataFrame, queries: DataFrame, beam: int =
 
     best = Window.partitionBy("query").orderBy("apart", "point")
     held = materialised(measured(queries.select("query", F.col("start").alias("point"))), "beam")
-    while not (ahead := held.where("not left")).isEmpty():
-        reached = ahead.join(links, ahead["point"] == links["a"]).select("query", F.col("b").alias("point")).distinct()
-        fresh = measured(reached.join(held.select("query", "point"), ["query", "point"], "left_anti"))
+    while count := (ahead := held.where("not left").select("query", "point")).count():
+        # Few points go to the links where those lie, instead of moving all links.
+        ahead = F.broadcast(ahead) if count <= FEW_AHEAD else ahead
+        reached = ahead.join(links, ahead["point"] == links["a"]).select("query", F.col("b").alias("point"))
+        both = reached.withColumn("new", F.lit(True)).unionByName(held.select("query", "point", F.lit(False).alias("new")))
+        # Dealt by point, as the vectors are joined next.
+        fresh = measured(both.repartition("point").groupBy("query", "point").agg(F.bool_and("new").alias("new")).where("new"))
         held = materialised(
             held.withColumn("left", F.lit(True)).unionByName(fresh).withColumn("place", F.row_number().over(best))
             .where(F.col("place") <= beam).drop("place"), "beam")

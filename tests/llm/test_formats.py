@@ -146,3 +146,19 @@ def test_neighbours_meet_once_and_only_within_reach():
                          "known": [True, True, False, False], "reach": [5.0, 5.0, 1.5, np.inf]})
     met = pd.concat(neighbours._met(iter([rows])))
     assert set(zip(met["a"], met["b"])) == {(1, 3), (2, 3), (3, 2), (4, 1), (4, 2), (4, 3)}
+
+
+def test_nearest_edges_take_one_shuffle(spark):
+    edges = spark.createDataFrame([(1, 2, 3.0), (1, 2, 2.0), (1, 3, 1.0), (1, 4, 5.0), (2, 1, 2.0)], "a long, b long, apart double")
+    kept = neighbours._nearest(edges, degree=2)
+    assert sorted(map(tuple, kept.collect())) == [(1, 2, 2.0), (1, 3, 1.0), (2, 1, 2.0)]
+    plan = kept._jdf.queryExecution().executedPlan().initialPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_links_tell_who_met_before(spark):
+    graph = spark.createDataFrame([(1, 2, 1.0), (3, 4, 1.0)], "a long, b long, apart double")
+    before = spark.createDataFrame([(1, 2), (2, 1), (3, 1)], "a long, b long")
+    links = neighbours._meetings(graph, before).select("a", "b", "known", "meets").collect()
+    assert sorted(map(tuple, links)) == [
+        (1, 2, True, False), (2, 1, True, False), (3, 4, False, True), (4, 3, False, True)]
