@@ -53,7 +53,8 @@ AS_IS = "\ufdd0"
 IRREGULAR = re.compile(f" (?<=[{SPACES}] )")
 #: How byte-level vocabularies write the byte of a space.
 SPACE_BYTE = "\u0120"
-WORDS_A_LINE = 2000
+#: The library takes more time a word the longer the line is.
+WORDS_A_LINE = 64
 
 
 def units_of(text: str, special: Sequence[str] = ()) -> list[str]:

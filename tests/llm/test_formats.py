@@ -79,6 +79,19 @@ def test_token_files_round_trip(spark):
     assert [r.start for r in rows] == [sum(map(len, ids[:i])) for i in range(len(ids))]
 
 
+def test_words_are_encoded_in_short_lines(monkeypatch):
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder, sizes = token_files.SpacedWords(plain), []
+    line = encoder.line
+    monkeypatch.setattr(encoder, "line", lambda words: sizes.append(len(words)) or line(words))
+    words = [f"w{i}ord" for i in range(500)]
+    ids, lengths = encoder(words)
+    assert max(sizes) <= 100 and sum(sizes) == 500
+    assert ids.tolist() == plain.encode(" " + " ".join(words), add_special_tokens=False).ids and len(lengths) == 500
+
+
 @pytest.mark.parametrize("length", [0, 1, 2, 999])
 def test_grammar_reads_any_stretch(length):
     ids = np.random.default_rng(length).integers(0, 4, length)
