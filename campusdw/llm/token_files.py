@@ -42,7 +42,7 @@ HEADER = struct.Struct("<QIIIIIIII")
 END_ID = 2
 BLOCK_IDS = 1 << 20
 PAIRS_PER_ROUND = 2048
-HASH_BITS = 20
+HASH_BITS = 16
 
 #: Characters with Unicode's White_Space property; byte-level BPE never joins what stands before and after the start
 #: of a run of them.
@@ -55,17 +55,20 @@ IRREGULAR = re.compile(f" (?<=[{SPACES}] )")
 SPACE_BYTE = "\u0120"
 #: The library takes more time a word the longer the line is.
 WORDS_A_LINE = 64
+#: Lines are encoded so many at a time, which bounds the memory that the library's results take.
+LINES_AT_ONCE = 256
 
 
-def units_of(text: str, special: Sequence[str] = ()) -> list[str]:
-    """Parts of a text that are encoded alike wherever they stand.  A text with a special token is one part."""
+def units_of(text: str, special: Sequence[str] = ()) -> str | list[str]:
+    """Parts of a text that are encoded alike wherever they stand, or a text to part at its spaces.
+
+    A text with a special token is one part.
+    """
     if any(token in text for token in special):
         return [AS_IS + text]
     if AS_IS in text or IRREGULAR.search(text):
         return [AS_IS + unit for unit in UNIT.findall(text)]
-    parts = text.split(" ")
-    parts[0] = AS_IS + parts[0]
-    return parts
+    return AS_IS + text
 
 
 @dataclass
@@ -79,15 +82,18 @@ class Grammar:
     sequence: np.ndarray
 
     def expand(self, symbols: np.ndarray) -> np.ndarray:
-        while len(symbols) and symbols.max() >= self.base:
-            paired = symbols >= self.base
-            places = np.cumsum(paired + 1) - 1
-            out = np.empty(int(places[-1]) + 1, np.uint32)
+        sizes = np.concatenate((np.ones(self.base, np.int64), self.lengths))
+        ends = np.cumsum(sizes[symbols])
+        out = np.empty(int(ends[-1]) if len(ends) else 0, np.uint32)
+        places = ends - sizes[symbols]
+        while len(symbols):
             out[places] = symbols
-            rule = symbols[paired] - self.base
-            out[places[paired] - 1], out[places[paired]] = self.left[rule], self.right[rule]
-            symbols = out
-        return symbols.astype(np.uint32)
+            # The two parts of a pair take its place; single ids stay.
+            paired = symbols >= self.base
+            rule, places = symbols[paired] - self.base, places[paired]
+            left = self.left[rule]
+            symbols, places = np.concatenate((left, self.right[rule])), np.concatenate((places, places + sizes[left]))
+        return out
 
     def read(self, start: int, count: int) -> np.ndarray:
         """``count`` ids from ``start`` on, expanding only the symbols that cover them."""
@@ -133,17 +139,20 @@ def compress(ids: np.ndarray, base: int) -> Grammar:
         if not len(often):
             break
         chosen = ordered[runs[first[often]]]
-        # A table of short hashes rules out nearly all other pairs before the exact search.
-        table = np.zeros(1 << HASH_BITS, bool)
-        table[(chosen * factor) >> (2 * bits - HASH_BITS)] = True
-        places = np.flatnonzero(table[(pairs * factor) >> (2 * bits - HASH_BITS)])
-        rule = np.minimum(np.searchsorted(chosen, pairs[places]), len(chosen) - 1)
-        fits = chosen[rule] == pairs[places]
+        # A table of short hashes names the rule of nearly every pair; only the others need a search.
+        table = np.full(1 << HASH_BITS, -1, np.int16)
+        table[(chosen * factor) >> (2 * bits - HASH_BITS)] = np.arange(len(chosen))
+        rule = table.take((pairs * factor) >> (2 * bits - HASH_BITS), mode="clip")
+        places = np.flatnonzero(rule >= 0)
+        rule, wanted = rule[places].astype(np.int64), pairs[places]
+        unsure = np.flatnonzero(chosen[rule] != wanted)
+        rule[unsure] = np.minimum(np.searchsorted(chosen, wanted[unsure]), len(chosen) - 1)
+        fits = chosen[rule] == wanted
         places, rule = places[fits], rule[fits]
         # Of overlapping pairs in a row, every second one is replaced.
         nth = np.arange(len(places))
         run_start = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) == 1, 0, nth))
-        taken = (nth - run_start) % 2 == 0
+        taken = ((nth - run_start) & 1) == 0
         places, rule = places[taken], rule[taken]
         uses = np.bincount(rule, minlength=len(chosen))
         pays = uses >= least
@@ -216,19 +225,27 @@ class SpacedWords:
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens[[number for token, number in vocabulary.items() if token[0] == SPACE_BYTE]] = True
 
-    def one_by_one(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        plain = [unit[1:] if unit[:1] == AS_IS else " " + unit for unit in units]
-        ids = [one.ids for one in self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [one.ids for one in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths
 
-    def line(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        text = " " + " ".join(words)
-        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-        starts = np.flatnonzero(self.opens[ids])
-        if len(starts) != len(words) or starts[0]:
+    def one_by_one(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return self._encode([unit[1:] if unit[:1] == AS_IS else " " + unit for unit in units])
+
+    def line(self, words: list[str]) -> str:
+        return " " + " ".join(words)
+
+    def in_lines(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        firsts = range(0, len(words), WORDS_A_LINE)
+        ids, lengths = self._encode([self.line(words[i:i + WORDS_A_LINE]) for i in firsts])
+        opens = self.opens[ids]
+        ends = np.cumsum(lengths)
+        found = np.diff(np.concatenate(([0], np.cumsum(opens)))[np.concatenate(([0], ends))])
+        # Each line must begin with a word and hold as many as were put in.
+        if not opens[ends - lengths].all() or (found != np.diff([*firsts, len(words)])).any():
             return self.one_by_one(words)
-        return ids, np.diff(starts, append=len(ids))
+        return ids, np.diff(np.flatnonzero(opens), append=len(ids))
 
     def __call__(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all units in turn and the number of ids of each."""
@@ -236,7 +253,8 @@ class SpacedWords:
         alone = np.fromiter((unit[:1] == AS_IS or not unit or unit != unit.strip() for unit in units), bool, len(units))
         order = np.argsort(alone, kind="stable")
         words, rest = ([units[i] for i in places] for places in np.split(order, [len(units) - alone.sum()]))
-        parts = [self.line(words[i:i + WORDS_A_LINE]) for i in range(0, len(words), WORDS_A_LINE)]
+        at_once = WORDS_A_LINE * LINES_AT_ONCE
+        parts = [self.in_lines(words[i:i + at_once]) for i in range(0, len(words), at_once)]
         parts.append(self.one_by_one(rest))
         values, found = (np.concatenate(one) for one in zip(*parts))
         lengths, starts = np.empty(len(units), np.int64), np.empty(len(units), np.int64)
@@ -292,12 +310,12 @@ def _read_documents(files: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in files:
         for content in rows["content"]:
             for partition, place, docs, counts, grammar in blocks(content):
-                ids = grammar.expand(grammar.sequence)
+                ids = memoryview(grammar.expand(grammar.sequence).astype("<u4", copy=False))
                 ends = np.cumsum(counts)
                 yield pd.DataFrame({
                     "partition": partition, "place": place, "block_ids": int(ends[-1]),
                     "doc": pd.Series(docs, dtype="Int64"), "within": ends - counts, "n_tokens": counts,
-                    "ids_crc32": [zlib.crc32(ids[b - n:b].astype("<u4").tobytes()) for b, n in zip(ends, counts)]})
+                    "ids_crc32": [zlib.crc32(ids[b - n:b]) for b, n in zip(ends, counts)]})
 
 
 def with_starts(docs: DataFrame) -> DataFrame:

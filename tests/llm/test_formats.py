@@ -92,6 +92,24 @@ def test_words_are_encoded_in_short_lines(monkeypatch):
     assert ids.tolist() == plain.encode(" " + " ".join(words), add_special_tokens=False).ids and len(lengths) == 500
 
 
+def test_lines_of_words_are_encoded_many_at_a_time():
+    from tokenizers import Tokenizer
+
+    plain, calls = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            calls.append(len(texts))
+            return plain.encode_batch_fast(texts, **options)
+
+    encoder = token_files.SpacedWords(plain)
+    encoder.tokenizer = Counted()
+    words = [f"w{i}ord" for i in range(2000)]
+    ids, lengths = encoder(words)
+    assert ids.tolist() == plain.encode(" " + " ".join(words), add_special_tokens=False).ids and len(lengths) == 2000
+    assert len(calls) <= 2
+
+
 @pytest.mark.parametrize("length", [0, 1, 2, 999])
 def test_grammar_reads_any_stretch(length):
     ids = np.random.default_rng(length).integers(0, 4, length)
