@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from campusdw.llm.common import materialised, read_table, text_of, words_of
+from campusdw.llm.common import materialised, read_table, text_of, without_work_tables, words_of
 from campusdw.llm.components import connected_components
 
 WORDS = 3
@@ -34,6 +35,8 @@ PERCENT = 90
 NEAR_WORDS = 5
 NEAR_PERCENT = 80
 TILE = 256
+#: The keys of all sets are compared in so many turns, each with its share of the keys, to save disk.
+KEY_TURNS = 4
 BITMAP_BITS = 4096
 #: Rows of 64 bits that mark the texts to read again; there are never more, so they can be broadcast.
 MARK_ROWS = 1 << 18
@@ -168,9 +171,13 @@ def _candidate_edges(sets: DataFrame) -> DataFrame:
     # Equal sets from several tasks meet key by key: bringing them together first would move all keys once more.
     keys = sets.select("node", F.posexplode("bands").alias("band", "of")).select(
         "node", "band", "of.shared", F.explode("of.keys").alias("key"))
-    several = keys.repartitionByRange("key", "node").sortWithinPartitions("key", "node").mapInPandas(
-        _held_by_several, "node long, band int, shared int, key long, holders long")
-    ordered = materialised(several, "ngram-shared").groupBy("node", "band", "shared").agg(
+    # Most keys have one holder and go at once, so only a share of all keys is ever on its way.
+    turns = [materialised(
+        keys.where(F.pmod("key", F.lit(KEY_TURNS)) == turn).repartitionByRange("key", "node")
+        .sortWithinPartitions("key", "node").mapInPandas(
+            _held_by_several, "node long, band int, shared int, key long, holders long"), "ngram-shared")
+        for turn in range(KEY_TURNS)]
+    ordered = reduce(DataFrame.unionByName, turns).groupBy("node", "band", "shared").agg(
         F.sort_array(F.collect_list(F.struct("holders", "key"))).alias("keys"))
     telling = materialised(ordered.where(F.size("keys") >= F.col("shared")).select(
         "node", F.explode(F.slice("keys.key", F.lit(1), F.size("keys") - F.col("shared") + 1)).alias("key")), "ngram-telling")
@@ -300,9 +307,13 @@ def one_of_each(docs: DataFrame, words: int = NEAR_WORDS, percent: int = NEAR_PE
 
     Documents without words or without an id all stay, as do rows that share the smallest id.
     """
-    copies = link_documents(docs, words, percent).where("n_shingles > 0 and doc_id != component_id")
-    return docs.join(materialised(copies.select("doc_id").distinct(), "near-copies"), "doc_id", "left_anti").select(
-        *docs.columns)
+    def copies() -> DataFrame:
+        linked_ids = link_documents(docs, words, percent).where("n_shingles > 0 and doc_id != component_id")
+        return linked_ids.select("doc_id").distinct()
+
+    # The sets and their keys take more room than the texts, and later steps need only the ids.
+    found = without_work_tables(docs.sparkSession, copies, "near-copies")
+    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
 
 
 def document_links(spark: SparkSession, root: str) -> DataFrame:

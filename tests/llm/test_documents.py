@@ -1,6 +1,7 @@
 """Document operators against plain Python versions, over small rows with odd cases."""
 
 import hashlib
+import os
 import random
 import re
 import time
@@ -10,7 +11,7 @@ import pandas as pd
 import pytest
 
 from campusdw.llm import lines, mixing, ngram_join, quality, substrings
-from campusdw.llm.common import materialised
+from campusdw.llm.common import materialised, shared_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -189,3 +190,29 @@ def test_mix_meets_its_targets(spark, documents):
     assert taken["taken_copies"].max() <= 2
     assert mixing.mix(docs).count() == mixing.mix(docs).count() == taken["taken_copies"].sum()
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_near_copies_leave_only_their_ids_behind(spark, documents):
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = documents(text, text + " more", "another text of a few words")
+    folder = shared_folder(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    kept = ngram_join.one_of_each(docs)
+    assert [name.split("-")[1:3] for name in set(os.listdir(folder)) - before] == [["near", "copies"]]
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2]
+
+
+def test_keys_are_compared_in_turns(documents, monkeypatch):
+    text = " ".join(f"w{i}" for i in range(200))
+    tables = []
+
+    def noted(df, purpose):
+        table = materialised(df, purpose)
+        if purpose == "ngram-shared":
+            tables.append({row.key % ngram_join.KEY_TURNS for row in table.select("key").distinct().collect()})
+        return table
+
+    monkeypatch.setattr(ngram_join, "materialised", noted)
+    linked = ngram_join.link_documents(documents(text, text + " more", "another text of a few words"))
+    assert sorted(row.component_id for row in linked.collect()) == [0, 0, 2]
+    assert len(tables) == ngram_join.KEY_TURNS > 1 and all(len(turns) <= 1 for turns in tables)
