examinee_summary: collect each examinee's days and papers instead of copying the answers

Symptom: examinee_summary spilled to disk on large answer tables.
Evidence: Two distinct counts made Spark copy every answer three times, and the first and last day, being text, made it sort all the copies in each task. Over 44 million answers (6 cores, 5.4 GB heap) it spilled 11,778 MB of memory, 1,547 MB on disk, and used 690 CPU seconds.
Fix: One aggregation collects the distinct days and papers of an examinee and takes counts, first and last day from them. No copies, one shuffle instead of two.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 853 -> 296 s, shuffle 2.29 -> 0.70 GB, spill 1.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 43 -> 17 s, peak JVM execution memory of a task 906 -> 0 MB; at 6 GB of input CPU 3997 -> 1113 s, shuffle 16.02 -> 4.35 GB, spill 6.71 -> 0.00 GB, read 1.70 -> 1.70 GB, longest task 40 -> 18 s, peak JVM execution memory of a task 1040 -> 0 MB; with hot keys, at 1 GB of input CPU 819 -> 375 s, shuffle 2.25 -> 0.69 GB, spill 0.99 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 42 -> 25 s, peak JVM execution memory of a task 906 -> 0 MB.

@@ -49,14 +49,19 @@ def lateness(answers: DataFrame) -> DataFrame:
 
 
 def examinee_totals(answers: DataFrame) -> DataFrame:
-    """Per examinee and site over all days: active days, papers, rows, mean score, first and last day."""
+    """Per examinee and site over all days: active days, papers, rows, mean score, first and last day.
+
+    An examinee's distinct days and papers are collected and then measured.  Counted apart, they would make Spark
+    copy every answer for each count, and the first and last day, being text, would make it sort all the copies.
+    """
     rows = answers.where(F.col("userid").isNotNull())
     agg = rows.groupBy("userid", "dn").agg(
-        F.countDistinct("dt").alias("days"), F.countDistinct("paperviewid").alias("papers"),
-        F.count(F.lit(1)).alias("answers"), F.sum("score").alias("_ssum"), F.count("score").alias("_sn"),
-        F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"))
+        F.collect_set("dt").alias("_days"), F.collect_set("paperviewid").alias("_papers"),
+        F.count(F.lit(1)).alias("answers"), F.sum("score").alias("_ssum"), F.count("score").alias("_sn"))
     avg = F.when(F.col("_sn") > 0, F.col("_ssum").cast("double") / F.col("_sn"))
-    return agg.select("userid", "dn", "days", "papers", "answers", avg.alias("avg_score"), "first_dt", "last_dt")
+    return agg.select("userid", "dn", F.size("_days").cast("long").alias("days"),
+                      F.size("_papers").cast("long").alias("papers"), "answers", avg.alias("avg_score"),
+                      F.array_min("_days").alias("first_dt"), F.array_max("_days").alias("last_dt"))
 
 
 def hardest(answers: DataFrame, day: str, k: int = 10) -> DataFrame:

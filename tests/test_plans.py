@@ -99,3 +99,15 @@ def test_history_versions_chain_without_gap_or_overlap(spark, data_dir):
         spans = r.spans
         assert all(a.end_time == b.start_time for a, b in zip(spans, spans[1:]))
         assert all(s.start_time < s.end_time for s in spans)
+
+
+def test_examinee_totals_neither_copy_nor_sort_the_answers(spark):
+    answers = spark.createDataFrame(
+        [(1, "A", "20260302", 7, 5.0), (1, "A", "20260302", 7, 5.0), (1, "A", "20260301", None, None),
+         (1, "B", None, 7, None), (None, "A", "20260301", 7, 1.0)],
+        "userid long, dn string, dt string, paperviewid long, score double")
+    totals = examinees.examinee_totals(answers)
+    assert {tuple(row) for row in totals.collect()} == {
+        (1, "A", 2, 1, 3, 5.0, "20260301", "20260302"), (1, "B", 0, 1, 1, None, None, None)}
+    plan = plan_text(totals)
+    assert "Expand" not in plan and "SortAggregate" not in plan
