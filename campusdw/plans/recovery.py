orphan_answer_recovery: write the answer detail without sorting it

Symptom: orphan_answer_recovery spilled to disk while it wrote the stored detail.
Evidence: For a partitioned write Spark sorts all rows of a task by load day and site, here with all 26 columns. Over 17.8 million answers (6 cores, 5.4 GB heap) that sort alone spilled 5,838 MB of memory, 2,542 MB on disk; no other stage spilled.
Fix: Each task keeps a file open per load day and site, so it need not sort. Only where its rows fall into more than 64 of them does it sort the rest.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1260 -> 1284 s, shuffle 6.60 -> 6.60 GB, spill 4.17 -> 0.00 GB, read 3.58 -> 3.57 GB, longest task 27 -> 30 s, peak JVM execution memory of a task 1074 -> 252 MB; at 6 GB of input CPU 6316 -> 6292 s, shuffle 39.56 -> 39.56 GB, spill 28.30 -> 0.00 GB, read 25.66 -> 25.66 GB, longest task 55 -> 40 s, peak JVM execution memory of a task 1040 -> 679 MB; with hot keys, at 1 GB of input CPU 1240 -> 1322 s, shuffle 6.43 -> 6.43 GB, spill 3.76 -> 0.00 GB, read 3.53 -> 3.53 GB, longest task 30 -> 35 s, peak JVM execution memory of a task 1107 -> 252 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from campusdw.plans import quiz
 from campusdw.session import work_folder
-from campusdw.sources.sinks import overwrite_partitions, stage
+from campusdw.sources.sinks import overwrite_partitions, stage, unsorted_writes
 from campusdw.sources.tables import RawTables
 
 
@@ -50,7 +50,8 @@ def write_whole_detail(spark: SparkSession, root: str, path: str) -> DataFrame:
     answers, catalogs = quiz.quiz_day_inputs(spark, root, None)
     days = [day for (day,) in RawTables(spark, root).load_days("answers").where("dt is not null").collect()]
     detail = stage(spark, whole_detail(answers, catalogs, days), work_folder(spark, "whole-answers"))
-    overwrite_partitions(detail.drop("recovered"), path, ["dt", "dn"])
+    with unsorted_writes(spark):
+        overwrite_partitions(detail.drop("recovered"), path, ["dt", "dn"])
     return detail.where("recovered").drop("recovered")
 
 

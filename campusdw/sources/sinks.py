@@ -9,6 +9,8 @@ reads and rewrites in the same run goes through a staging copy first.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,24 @@ from campusdw.session import work_folder
 
 REWRITES_DDL = "staged string, done boolean"
 
+#: Of each task; where its rows fall into more partitions, Spark sorts the rest of them.
+OPEN_FILES = 64
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task keep a file open for each partition, so that partitioned writes need not sort whole rows first.
+
+    This suits wide rows that fall into few partitions in each task.
+    """
+    before = spark.conf.get(OPEN_FILES_SETTING)
+    spark.conf.set(OPEN_FILES_SETTING, str(OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FILES_SETTING, before)
+
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str],
                          compression: str = "snappy") -> None:

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from campusdw.plans import quiz, recovery
+from campusdw.plans import quiz, recovery, warehouse
 from campusdw.session import work_folder
 
 
@@ -43,3 +43,17 @@ def test_answers_are_joined_to_each_catalog_once(spark, data_dir):
     own = quiz.answer_detail(answers, catalogs)
     kept = detail.where("not recovered").drop("recovered")
     assert kept.exceptAll(own).isEmpty() and own.exceptAll(kept).isEmpty()
+
+
+def test_the_detail_is_written_without_sorting_it(spark, data_dir, monkeypatch):
+    table = warehouse.fresh_tables(spark)
+    write, plans = recovery.overwrite_partitions, []
+
+    def explained(rows, path, parts):
+        name = table.create("tests.detail", rows.schema, tuple(parts))
+        plans.append(spark.sql(f"EXPLAIN INSERT INTO {name} SELECT * FROM {{rows}}", rows=rows).first()[0])
+        write(rows, path, parts)
+
+    monkeypatch.setattr(recovery, "overwrite_partitions", explained)
+    recovery.write_whole_detail(spark, os.path.join(data_dir, "sf0.001"), work_folder(spark, "test-detail"))
+    assert len(plans) == 1 and "WriteFiles" in plans[0] and "Sort" not in plans[0]
