@@ -74,13 +74,22 @@ def quiz_day_inputs(spark: SparkSession, root: str, day: str | None) -> tuple[Da
     return answers, {name: cleaned(spark, root, name, day, distinct=True) for name in CATALOGS}
 
 
-def paper_stats(detail: DataFrame, by: list[str]) -> DataFrame:
-    """Means (exact, half away from zero), extremes and counts of score per group."""
+def paper_sums(detail: DataFrame, by: list[str]) -> DataFrame:
+    """What the reports by paper view add up per group; each takes the columns it needs.
+
+    Reports of the same detail can share it: they take it, grouped by ``PAPER``, as ``sums``.
+    """
+    s = F.col("score")
     return detail.groupBy(*by).agg(
         F.sum("score").alias("_ssum"), F.count("score").alias("_sn"),
         F.sum("spendtime").alias("_tsum"), F.count("spendtime").alias("_tn"),
         F.max("score").alias("maxscore"), F.min("score").alias("minscore"),
-    ).select(
+        _count_if((s >= 0) & (s <= 60)).alias("unpass"), _count_if(s >= 60).alias("_pass_name"))
+
+
+def paper_stats(detail: DataFrame, by: list[str], sums: DataFrame | None = None) -> DataFrame:
+    """Means (exact, half away from zero), extremes and counts of score per group."""
+    return (paper_sums(detail, by) if sums is None else sums).select(
         *by,
         rounded_mean(F.col("_ssum"), F.col("_sn"), 1, 4, 1).alias("avgscore"),
         rounded_mean(F.col("_tsum"), F.col("_tn"), 2, 10, 1).alias("avgspendtime"),
@@ -91,12 +100,12 @@ def paper_stats(detail: DataFrame, by: list[str]) -> DataFrame:
 PAPER = ["paperviewid", "paperviewname", "dn"]
 
 
-def paper_averages(detail: DataFrame, day: str) -> DataFrame:
-    return paper_stats(detail, PAPER).select(*PAPER[:2], "avgscore", "avgspendtime", F.lit(day).alias("dt"), "dn")
+def paper_averages(detail: DataFrame, day: str, sums: DataFrame | None = None) -> DataFrame:
+    return paper_stats(detail, PAPER, sums).select(*PAPER[:2], "avgscore", "avgspendtime", F.lit(day).alias("dt"), "dn")
 
 
-def paper_score_range(detail: DataFrame, day: str) -> DataFrame:
-    return paper_stats(detail, PAPER).select(*PAPER[:2], "maxscore", "minscore", F.lit(day).alias("dt"), "dn")
+def paper_score_range(detail: DataFrame, day: str, sums: DataFrame | None = None) -> DataFrame:
+    return paper_stats(detail, PAPER, sums).select(*PAPER[:2], "maxscore", "minscore", F.lit(day).alias("dt"), "dn")
 
 
 def exam_report(detail: DataFrame, day: str) -> DataFrame:
@@ -124,12 +133,10 @@ def _count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def paper_pass_rate(detail: DataFrame, day: str) -> DataFrame:
+def paper_pass_rate(detail: DataFrame, day: str, sums: DataFrame | None = None) -> DataFrame:
     """Failing rows (0..60) per name and passing rows (>= 60, all names) per view; both must be present."""
-    s = F.col("score")
-    per_name = detail.groupBy(*PAPER).agg(_count_if((s >= 0) & (s <= 60)).alias("unpass"),
-                                          _count_if(s >= 60).alias("_pass_name"))
     w = Window.partitionBy("paperviewid", "dn")
+    per_name = paper_sums(detail, PAPER) if sums is None else sums
     both = per_name.withColumn("pass", F.sum("_pass_name").over(w)).where((F.col("unpass") > 0) & (F.col("pass") > 0))
     return both.select(*PAPER[:2], "unpass", "pass",
                        rounded_share(F.col("pass"), F.col("pass") + F.col("unpass")).alias("rate"),

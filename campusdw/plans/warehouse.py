@@ -25,6 +25,7 @@ from campusdw.plans.loads import cleaned
 from campusdw.plans.runs import MEMBER_LOGS, QUIZ_LOGS
 from campusdw.session import work_folder
 from campusdw.sources.named import NamedTables
+from campusdw.sources.sinks import stage
 from campusdw.sources.specs import LOOKUP_LOGS, raw_schema
 from campusdw.sources.tables import RawTables
 
@@ -74,6 +75,8 @@ EXAM_REPORTS = {
     "ads.ads_user_paper_detail": quiz.paper_pass_rate,
     "ads.ads_user_question_detail": quiz.question_accuracy,
 }
+#: Reports that start from the sums per paper view.
+SUMMED = (quiz.paper_averages, quiz.paper_score_range, quiz.paper_pass_rate)
 TOP_PAYERS = "ads.ads_register_top3memberpay"
 
 #: Running state by the load day ``after`` which it holds.
@@ -176,6 +179,18 @@ def run_member_day(tables: NamedTables, root: str, day: str) -> None:
     _together([lambda: merge_history_day(tables, day), lambda: write_registration_reports(tables, day)])
 
 
+def write_exam_reports(tables: NamedTables, day: str) -> None:
+    """Write the seven exam reports of a day from its stored detail.
+
+    Three of them start from the same sums, a row per paper view name and site, which are stored first and shared.
+    """
+    detail = _of_day(tables, DETAIL, day)
+    sums = stage(tables.spark, quiz.paper_sums(detail, quiz.PAPER), work_folder(tables.spark, "paper-sums"))
+    reports = {table: report(detail, day, sums) if report in SUMMED else report(detail, day)
+               for table, report in EXAM_REPORTS.items()}
+    _together([lambda table=table, rows=rows: tables.replace_day(table, rows, day) for table, rows in reports.items()])
+
+
 def run_quiz_day(tables: NamedTables, root: str, day: str) -> None:
     """Load a day's quiz logs; write the five dimensions, the answer detail and the seven exam reports."""
     load_day(tables, root, [*QUIZ_LOGS, *LOOKUP_LOGS], day)
@@ -184,9 +199,7 @@ def run_quiz_day(tables: NamedTables, root: str, day: str) -> None:
               for name, rows in dimensions.quiz_dimensions(catalogs).items()]
     detail = quiz.answer_detail(_of_day(tables, LOADED["answers"], day), catalogs)
     _together([lambda: tables.replace_day(DETAIL, detail, day), *writes])
-    written = _of_day(tables, DETAIL, day)
-    _together([lambda table=table, report=report: tables.replace_day(table, report(written, day), day)
-               for table, report in EXAM_REPORTS.items()])
+    write_exam_reports(tables, day)
 
 
 def run_days(tables: NamedTables, root: str, logs: list[str], step: str, run: Callable[[NamedTables, str, str], None]) -> None:

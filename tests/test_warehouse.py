@@ -4,6 +4,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from campusdw.plans import member, warehouse
 from campusdw.plans.history import payment_history_daily_merge
@@ -93,3 +94,27 @@ def test_steps_finished_at_the_same_time_are_all_listed(spark):
     with ThreadPoolExecutor(len(steps)) as pool:
         list(pool.map(run, steps))
     assert all(warehouse.finished_days(tables, step) == {"20260301", "20260302"} for step in steps)
+
+
+def test_exam_reports_share_what_they_read_of_the_detail(spark, monkeypatch):
+    tables, day = warehouse.fresh_tables(spark), "20260301"
+    rows = spark.createDataFrame(
+        [(1, 7, "x", "A", "60.0", "2.00"), (1, 7, "x", "A", "60.0", "2.00"), (2, 7, None, "B", None, None),
+         (None, 7, "x", "A", "10.5", None)],
+        "userid long, paperviewid long, paperviewname string, dn string, score string, spendtime string").selectExpr(
+        "*", "cast(7 as long) questionid", "'1' user_question_answer", "'c' chaptername", "'s' sitecoursename",
+        "'m' majorname", "'n' shortname", f"'{day}' dt").withColumns(
+        {"score": F.col("score").cast("decimal(10,1)"), "spendtime": F.col("spendtime").cast("decimal(12,2)")})
+    tables.replace_day(warehouse.DETAIL, rows, day)
+    scans, replace = {}, tables.replace_day
+
+    def counting(table, report, day):
+        plan = report._jdf.queryExecution().optimizedPlan().toString()
+        scans[table] = sum("user_paper_detail" in line and "Relation" in line for line in plan.splitlines())
+        replace(table, report, day)
+
+    monkeypatch.setattr(tables, "replace_day", counting)
+    warehouse.write_exam_reports(tables, day)
+    assert [scans[f"ads.ads_{name}"] for name in ("paper_avgtimeandscore", "paper_maxdetail", "user_paper_detail")] == [0, 0, 0]
+    for table, report in warehouse.EXAM_REPORTS.items():
+        assert equal(tables.read(table), report(rows, day)), table
